@@ -1,0 +1,217 @@
+"""Ingredient questions over expanded modifier rows (``mods``) and recipes.
+
+``mods`` has one row per (exclusion, extra) pair of a line, so an extra is counted once per
+exclusion of its line and vice versa; the questions count those rows as they are. Topping
+names are joined through ``pizza_toppings`` (30 rows, a fixed dimension that Spark's size
+check broadcasts), and name lists are joined with ',' in binary ascending order, so
+upper-case names sort before lower-case ones and ``2x...`` entries before letters.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ovenbird.functions.columns import id_list, is_completed
+from ovenbird.operators.cleaning import STAGES_CTE
+from ovenbird.operators.relational import top_one
+
+
+def sorted_list(column: str, alias: str) -> Column:
+    """Non-NULL values joined with ',' in binary ascending order, repeats kept; NULL if none."""
+    return F.expr(f"listagg({column}, ',') WITHIN GROUP (ORDER BY {column})").alias(alias)
+
+
+def _names_of(toppings: DataFrame, id_alias: str, name_alias: str) -> DataFrame:
+    return toppings.select(F.col("topping_id").alias(id_alias), F.col("topping_name").alias(name_alias))
+
+
+def standard_ingredients(names: DataFrame, recipe: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Each recipe's topping names joined by ','; unknown ids left out; sorted by pizza."""
+    return (
+        names.join(recipe, "pizza_id")
+        .join(_names_of(toppings, "topping", "topping_name"), "topping")
+        .groupBy("pizza_id", "pizza_name")
+        .agg(sorted_list("topping_name", "standard_ingredients"))
+        .orderBy("pizza_id")
+    )
+
+
+def _top_modifier(mods: DataFrame, toppings: DataFrame, column: str) -> DataFrame:
+    counts = (
+        mods.join(_names_of(toppings, column, "topping_name"), column)
+        .groupBy("topping_name")
+        .agg(F.count(F.lit(1)).alias("purchase_count"))
+    )
+    return top_one(counts, "purchase_count", "topping_name")
+
+
+def top_extra(mods: DataFrame, toppings: DataFrame) -> DataFrame:
+    """The topping name added as an extra on the most modifier rows; ties to the smallest name."""
+    return _top_modifier(mods, toppings, "extra")
+
+
+def top_exclusion(mods: DataFrame, toppings: DataFrame) -> DataFrame:
+    """The topping name excluded on the most modifier rows; ties to the smallest name."""
+    return _top_modifier(mods, toppings, "exclusion")
+
+
+def order_item_labels(mods: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
+    """One label per (order, pizza name, customer): ``Name - Exclude a,b - Include c,d``.
+
+    A part is left out when its list is NULL; lines of one pizza name in an order share a
+    label, and names repeat once per modifier row that carries them.
+    """
+    labelled = (
+        mods.join(_names_of(toppings, "exclusion", "exclusion_name"), "exclusion", "left")
+        .join(_names_of(toppings, "extra", "extra_name"), "extra", "left")
+        .join(names, "pizza_id", "left")
+        .groupBy("order_id", "pizza_name", "customer_id")
+        .agg(sorted_list("exclusion_name", "excluded"), sorted_list("extra_name", "included"))
+    )
+    parts = [
+        F.col("pizza_name"),
+        F.when(F.col("excluded").isNotNull(), F.concat(F.lit(" - Exclude "), "excluded")),
+        F.when(F.col("included").isNotNull(), F.concat(F.lit(" - Include "), "included")),
+    ]
+    empty = F.col("pizza_name").isNull() & F.col("excluded").isNull() & F.col("included").isNull()
+    return labelled.select(
+        "order_id", "customer_id", F.when(~empty, F.concat_ws("", *parts)).alias("order_item")
+    )
+
+
+def order_extra_labels(mods: DataFrame, recipe: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
+    """Per (order, pizza name): ``Name : list`` of its distinct extras, each written
+    ``2xName`` when the recipe already holds it. Base toppings and exclusions are ignored,
+    and no extras gives ``'Name : '``."""
+    doubled = recipe.join(_names_of(toppings, "topping", "topping_name"), "topping").select(
+        "pizza_id", F.col("topping").alias("extra"), F.concat(F.lit("2x"), "topping_name").alias("rel")
+    )
+    rows = (
+        mods.select("order_id", "pizza_id", "extra")
+        .join(_names_of(toppings, "extra", "ext_name"), "extra", "left")
+        .join(names, "pizza_id", "left")
+        .join(doubled, ["pizza_id", "extra"], "left")
+        .select("order_id", "pizza_name", "extra", "ext_name", "rel")
+        .distinct()
+        .withColumn("label", F.coalesce("rel", "ext_name"))
+    )
+    return (
+        rows.groupBy("order_id", "pizza_name")
+        .agg(sorted_list("label", "ing"))
+        .select("order_id", F.concat_ws("", "pizza_name", F.lit(" : "), "ing").alias("ingredients"))
+    )
+
+
+def order_extra_counts(mods: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct extra ids per (order, pizza name, extra name); a line without extras gives
+    ``qty`` 0 under a NULL name. Sorted by ``qty`` descending."""
+    rows = (
+        mods.select("order_id", "pizza_id", "extra")
+        .join(_names_of(toppings, "extra", "ext_name"), "extra", "left")
+        .join(names, "pizza_id", "left")
+        .select("order_id", "pizza_name", "extra", "ext_name")
+        .distinct()
+    )
+    return (
+        rows.groupBy("order_id", "pizza_name", "ext_name")
+        .agg(F.count("extra").alias("qty"))
+        .select("order_id", "pizza_name", "qty", "ext_name")
+        .orderBy(F.desc("qty"))
+    )
+
+
+def ingredient_usage_totals(lines: DataFrame, runs: DataFrame, recipe: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Use of each topping on completed pizzas: recipe toppings not excluded, plus extras.
+
+    A line counts once when its order has any completed run (a semi join, so repeated runs
+    do not multiply it). The recipe arrives as one small array per pizza type; each line's
+    used toppings are computed as array expressions and exploded map-side, so the only
+    shuffles are the semi join and a partial aggregation keyed by topping id.
+    """
+    empty = F.array().cast("array<int>")
+    counted = lines.join(runs.where(is_completed("cancellation")).select("order_id"), "order_id", "left_semi")
+    base = recipe.groupBy("pizza_id").agg(F.collect_list("topping").alias("base"))
+    excluded = F.coalesce(id_list("exclusions"), empty)
+    used = F.concat(
+        F.filter(F.coalesce("base", empty), lambda t: ~F.array_contains(excluded, t)),
+        F.coalesce(id_list("extras"), empty),
+    )
+    totals = (
+        counted.join(base, "pizza_id", "left")
+        .select(F.explode(used).alias("topping"))
+        .groupBy(F.col("topping").cast("long").alias("topping_id"))
+        .agg(F.count(F.lit(1)).alias("qty"))
+    )
+    return (
+        totals.join(toppings, "topping_id", "left")
+        .select("topping_id", "topping_name", "qty")
+        .orderBy(F.desc("qty"), "topping_id")
+    )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+STANDARD_INGREDIENTS_SQL = STAGES_CTE + """
+SELECT n.pizza_id, n.pizza_name, string_agg(t.topping_name, ',' ORDER BY t.topping_name) AS standard_ingredients
+FROM pizza_names n JOIN recipe r ON n.pizza_id = r.pizza_id JOIN pizza_toppings t ON r.topping = t.topping_id
+GROUP BY n.pizza_id, n.pizza_name ORDER BY n.pizza_id
+"""
+
+
+def _top_modifier_sql(column: str) -> str:
+    return STAGES_CTE + f"""
+SELECT t.topping_name, COUNT(*) AS purchase_count FROM mods m JOIN pizza_toppings t ON m.{column} = t.topping_id
+GROUP BY t.topping_name ORDER BY purchase_count DESC, t.topping_name LIMIT 1
+"""
+
+
+TOP_EXTRA_SQL = _top_modifier_sql("extra")
+TOP_EXCLUSION_SQL = _top_modifier_sql("exclusion")
+
+ORDER_ITEM_LABELS_SQL = STAGES_CTE + """
+, g AS (SELECT m.order_id, n.pizza_name, m.customer_id,
+               string_agg(e.topping_name, ',' ORDER BY e.topping_name) AS ex,
+               string_agg(x.topping_name, ',' ORDER BY x.topping_name) AS inc
+        FROM mods m LEFT JOIN pizza_toppings e ON m.exclusion = e.topping_id
+        LEFT JOIN pizza_toppings x ON m.extra = x.topping_id
+        LEFT JOIN pizza_names n ON m.pizza_id = n.pizza_id
+        GROUP BY m.order_id, n.pizza_name, m.customer_id)
+SELECT order_id, customer_id,
+       CASE WHEN pizza_name IS NULL AND ex IS NULL AND inc IS NULL THEN NULL
+            ELSE concat(pizza_name, CASE WHEN ex IS NOT NULL THEN ' - Exclude ' || ex END,
+                        CASE WHEN inc IS NOT NULL THEN ' - Include ' || inc END) END AS order_item
+FROM g
+"""
+
+ORDER_EXTRA_LABELS_SQL = STAGES_CTE + """
+, rel AS (SELECT r.pizza_id, t.topping_id, '2x' || t.topping_name AS rel
+          FROM recipe r JOIN pizza_toppings t ON r.topping = t.topping_id),
+d AS (SELECT DISTINCT m.order_id, n.pizza_name, m.extra, t.topping_name AS ext_name, rel.rel
+      FROM mods m LEFT JOIN pizza_toppings t ON m.extra = t.topping_id
+      LEFT JOIN pizza_names n ON m.pizza_id = n.pizza_id
+      LEFT JOIN rel ON m.pizza_id = rel.pizza_id AND m.extra = rel.topping_id)
+SELECT order_id, concat(pizza_name, ' : ', string_agg(COALESCE(rel, ext_name), ',' ORDER BY COALESCE(rel, ext_name)))
+       AS ingredients
+FROM d GROUP BY order_id, pizza_name
+"""
+
+ORDER_EXTRA_COUNTS_SQL = STAGES_CTE + """
+, d AS (SELECT DISTINCT m.order_id, n.pizza_name, m.extra, t.topping_name AS ext_name
+        FROM mods m LEFT JOIN pizza_toppings t ON m.extra = t.topping_id
+        LEFT JOIN pizza_names n ON m.pizza_id = n.pizza_id)
+SELECT order_id, pizza_name, COUNT(extra) AS qty, ext_name FROM d
+GROUP BY order_id, pizza_name, ext_name ORDER BY qty DESC
+"""
+
+INGREDIENT_USAGE_TOTALS_SQL = STAGES_CTE + """
+, counted AS (SELECT * FROM lines WHERE order_id IN (SELECT order_id FROM runs WHERE cancellation IS NULL)),
+numbered AS (SELECT row_number() OVER () AS line_no, * FROM counted),
+excl AS (SELECT line_no, CAST(unnest(string_split(exclusions, ',')) AS INTEGER) AS id FROM numbered
+         WHERE exclusions IS NOT NULL),
+base AS (SELECT r.topping AS id FROM numbered l JOIN recipe r ON l.pizza_id = r.pizza_id
+         WHERE NOT EXISTS (SELECT 1 FROM excl e WHERE e.line_no = l.line_no AND e.id = r.topping)),
+extra AS (SELECT CAST(unnest(string_split(extras, ',')) AS INTEGER) AS id FROM numbered WHERE extras IS NOT NULL),
+used AS (SELECT id FROM base UNION ALL SELECT id FROM extra)
+SELECT CAST(u.id AS BIGINT) AS topping_id, t.topping_name, COUNT(*) AS qty
+FROM used u LEFT JOIN pizza_toppings t ON u.id = t.topping_id GROUP BY u.id, t.topping_name ORDER BY qty DESC
+"""

@@ -162,3 +162,76 @@ def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivered_line_facts(lines(spark, data_dir), runs(spark, data_dir), names(spark, data_dir))
+
+
+# Ingredients.
+def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.standard_ingredients(names(spark, data_dir), recipe(spark, data_dir), toppings(spark, data_dir))
+
+
+def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.top_extra(mods(spark, data_dir), toppings(spark, data_dir))
+
+
+def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.top_exclusion(mods(spark, data_dir), toppings(spark, data_dir))
+
+
+def order_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.order_item_labels(mods(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir))
+
+
+def order_extra_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.order_extra_labels(
+        mods(spark, data_dir), recipe(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir)
+    )
+
+
+def order_extra_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.order_extra_counts(mods(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir))
+
+
+def ingredient_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.ingredient_usage_totals(
+        lines(spark, data_dir), runs(spark, data_dir), recipe(spark, data_dir), toppings(spark, data_dir)
+    )
+
+
+# Pricing.
+def runner_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.runner_revenue(mods(spark, data_dir), runs(spark, data_dir), names(spark, data_dir))
+
+
+def runner_revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.runner_revenue_with_extras(
+        mods(spark, data_dir), runs(spark, data_dir), names(spark, data_dir), toppings(spark, data_dir)
+    )
+
+
+def runner_revenue_with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.runner_revenue_with_distance(mods(spark, data_dir), names(spark, data_dir), runs(spark, data_dir))
+
+
+def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ovenbird.operators import ratings as rating_ops
+    from ovenbird.operators.scorecard import runner_scorecard as scorecard
+
+    accepted = rating_ops.accepted_ratings(read_table(spark, data_dir, "rating_submissions"))
+    return scorecard(
+        read_table(spark, data_dir, "runners"),
+        runs(spark, data_dir),
+        lines(spark, data_dir),
+        mods(spark, data_dir),
+        names(spark, data_dir),
+        accepted,
+    )
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the delivery staging and the ratings load, then report from the stored tables."""
+    from ovenbird.plans import ratings as rating_jobs
+    from ovenbird.plans import staging
+
+    store = staging.run_delivery_staging(spark, data_dir)
+    stored_ratings = rating_jobs.load_ratings(spark, data_dir)
+    return pricing.delivery_report(store.read("mods"), store.read("runs"), stored_ratings)
