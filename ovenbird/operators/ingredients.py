@@ -117,7 +117,9 @@ def order_extra_counts(mods: DataFrame, toppings: DataFrame, names: DataFrame) -
         rows.groupBy("order_id", "pizza_name", "ext_name")
         .agg(F.count("extra").alias("qty"))
         .select("order_id", "pizza_name", "qty", "ext_name")
-        .orderBy(F.desc("qty"))
+        # qty takes very few values; the group columns as further sort keys let the range
+        # partitioning of the sort split each qty value over many tasks.
+        .orderBy(F.desc("qty"), "order_id", F.asc_nulls_last("pizza_name"), F.asc_nulls_last("ext_name"))
     )
 
 
