@@ -36,21 +36,30 @@ def strip_first_lowercase_run(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"^([^a-z]*)[a-z]+", "$1")
 
 
-def measurement(c: str | Column) -> Column:
+def parse_or_fail(text: str | Column, dtype: str, what: str) -> Column:
+    """Cast text to ``dtype`` (surrounding spaces ignored); a non-NULL value that does not
+    parse fails the job with a message naming it, whatever the session's ANSI setting."""
+    text = col(text)
+    parsed = text.try_cast(dtype)
+    message = F.concat(F.lit(f"unparsable {what}: '"), text, F.lit("'"))
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+def measurement(c: str | Column, what: str = "measurement") -> Column:
     """Parse a measurement such as ``'6.2 km'`` or ``'25mins'`` into a double.
 
     ``'null'`` becomes NULL. The first run of lower-case letters is dropped and the rest
-    is cast; with ANSI casts a value that still does not parse fails the job.
+    is read as a number; a value that still does not parse fails the job.
     """
-    return strip_first_lowercase_run(nullify(c, ("null",))).cast("double")
+    return parse_or_fail(strip_first_lowercase_run(nullify(c, ("null",))), "double", what)
 
 
 def id_list(c: str | Column) -> Column:
     """Split a comma-separated id list into ``array<int>``, trimming each piece.
 
-    NULL stays NULL. An empty or non-integer piece fails the job under ANSI casts.
+    NULL stays NULL. An empty or non-integer piece fails the job.
     """
-    return F.transform(F.split(col(c), ","), lambda piece: piece.cast("int"))
+    return F.transform(F.split(col(c), ","), lambda piece: parse_or_fail(piece, "int", "topping id"))
 
 
 def token_list(c: str | Column) -> Column:

@@ -56,8 +56,8 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
         "order_id",
         "runner_id",
         nullify("pickup_time", ("null",)).alias("pickup_time"),
-        measurement("distance").alias("distance"),
-        measurement("duration").alias("duration"),
+        measurement("distance", "distance").alias("distance"),
+        measurement("duration", "duration").alias("duration"),
         nullify("cancellation").alias("cancellation"),
     )
 

@@ -51,6 +51,10 @@ def repeat_rows(df: DataFrame, times: str | Column) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), t.cast("int")))).drop("_copy")
 
 
+# Rows per range partition when numbering rows; sizes the partition count to the data.
+ROWS_PER_ID_PARTITION = 2_000_000
+
+
 def assign_consecutive_ids(
     df: DataFrame,
     order: Sequence[Column],
@@ -64,16 +68,19 @@ def assign_consecutive_ids(
     over many tasks; each task numbers its sorted rows, and a running total of the per-task
     counts (one row per partition, a proven bound) gives each task's offset. Rows equal in
     every sort column may take each other's numbers, which is harmless as they are equal.
+
+    The partitioned rows are checkpointed to the session's checkpoint folder before they
+    are counted and numbered, so both uses read the very same partitions even if a task
+    is recomputed after an executor loss.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(1, -(-df.count() // ROWS_PER_ID_PARTITION))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
-    ranged = ranged.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    ranged = ranged.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

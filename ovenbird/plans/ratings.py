@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.operators import ratings as rating_ops
 from ovenbird.sources.stages import RatingsTable
-from ovenbird.sources.tables import output_dir, read_table
+from ovenbird.sources.tables import output_dir, read_table, shared_dir
 
 
 def ratings_table(spark: SparkSession, data_dir: str) -> RatingsTable:
@@ -28,6 +28,7 @@ def load_submissions(
 ) -> DataFrame:
     """Validate and append ``submissions``; return the stored table read back."""
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
+    shared_dir(spark)  # numbering checkpoints its partitions into the shared folder
     stored = table.stored()
     accepted = rating_ops.accepted_ratings(submissions)
     rejected = rating_ops.rejected_batches(submissions)
