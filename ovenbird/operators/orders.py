@@ -152,29 +152,46 @@ def pizza_hour_volume(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(lines: DataFrame, names: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per customer: orders, lines, delivered and changed lines, mean duration."""
-    from ovenbird.operators.delivery import customer_avg_duration
+    """One row per customer: orders, lines, delivered and changed lines, mean duration.
 
-    base = lines.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines")
+    Computed in one pass: deduplicated lines meet per-order delivery statistics (not
+    cancelled run count, duration sum and count) and the pizza names once, then a single
+    per-customer aggregation yields every column. The change counts follow
+    ``customer_change_counts`` (known pizzas, not-cancelled runs) and ``avg_dist`` follows
+    ``customer_avg_duration`` (every line, every run, ties to even).
+    """
+    from ovenbird.functions.columns import micro_units, rounded_ratio_half_even
+
+    per_order = runs.groupBy("order_id").agg(
+        F.count_if(is_not_cancelled("cancellation")).alias("k"),
+        F.sum(micro_units("duration").cast("decimal(38,0)")).alias("dur_sum"),
+        F.count("duration").alias("dur_n"),
     )
-    changes = customer_change_counts(lines, names, runs)
-    durations = customer_avg_duration(lines, runs)
-    change = F.coalesce("change_in_pizza", F.lit(0)).cast("long")
-    no_change = F.coalesce("no_change_in_pizza", F.lit(0)).cast("long")
-    return (
-        base.join(changes, "customer_id", "left")
-        .join(durations, "customer_id", "left")
-        .select(
-            "customer_id",
-            "orders",
-            "lines",
-            (change + no_change).alias("delivered_lines"),
-            change.alias("change_in_pizza"),
-            no_change.alias("no_change_in_pizza"),
-            "avg_dist",
+    known = names.select("pizza_id", F.lit(True).alias("_known"))
+    changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
+    delivered = F.when(F.col("_known").isNotNull(), F.coalesce("k", F.lit(0))).otherwise(F.lit(0))
+    agg = (
+        lines.join(per_order, "order_id", "left")
+        .join(known, "pizza_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.when(changed, delivered).otherwise(0)).cast("long").alias("change_in_pizza"),
+            F.sum(F.when(~changed, delivered).otherwise(0)).cast("long").alias("no_change_in_pizza"),
+            F.sum("dur_sum").alias("s"),
+            F.sum("dur_n").alias("c"),
         )
     )
+    return agg.select(
+        "customer_id",
+        "orders",
+        "lines",
+        (F.col("change_in_pizza") + F.col("no_change_in_pizza")).alias("delivered_lines"),
+        "change_in_pizza",
+        "no_change_in_pizza",
+        F.when(F.col("c") > 0, rounded_ratio_half_even("s", F.col("c") * F.lit(1_000_000))).alias("avg_dist"),
+    )
 
 
 # Reference SQL (DuckDB) over the raw tables.

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.functions.columns import is_completed, percent, rounded_ratio
+from ovenbird.functions.columns import id_list, is_completed, percent, rounded_ratio, wait_micros
 from ovenbird.operators.cleaning import STAGES_CTE, round2_sql
-from ovenbird.operators.delivery import runner_pickup_minutes
-from ovenbird.operators.pricing import runner_revenue_amounts
+from ovenbird.operators.pricing import PREMIUM_PIZZA, PREMIUM_PRICE, STANDARD_PRICE
 from ovenbird.operators.ratings import ACCEPTED_RATINGS_SQL, runner_rating_stats
 
 
@@ -16,29 +15,50 @@ def runner_scorecard(
     runners: DataFrame,
     runs: DataFrame,
     lines: DataFrame,
-    mods: DataFrame,
     names: DataFrame,
     ratings: DataFrame,
 ) -> DataFrame:
     """Every runner with deliveries, completed runs, success percent, mean pickup wait,
     revenue (as in ``runner_revenue``) and the count and mean of their scored ratings.
 
-    Each part is aggregated to one row per runner before the joins, so the final joins
-    are between per-runner tables whatever the size of the feeds.
+    The order lines are read and deduplicated once. Each line is priced as its pizza price
+    times its modifier-row count, max(1, exclusions) x max(1, extras), which is what
+    ``runner_revenue`` sums over the expanded rows, and lines are reduced to one row per
+    (order, order time) before meeting the delivery rows. Every part is aggregated to one
+    row per runner before the final joins.
     """
+    price = F.when(F.col("pizza_name") == F.lit(PREMIUM_PIZZA), F.lit(PREMIUM_PRICE)).otherwise(F.lit(STANDARD_PRICE))
+    pairs = F.greatest(F.coalesce(F.size(id_list("exclusions")), F.lit(1)), F.lit(1)) * F.greatest(
+        F.coalesce(F.size(id_list("extras")), F.lit(1)), F.lit(1)
+    )
+    per_order = (
+        lines.join(names, "pizza_id", "left")
+        .groupBy("order_id", "order_time")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(price * pairs).alias("amount"))
+    )
+    joined = per_order.join(runs.select("order_id", "runner_id", "pickup_time", "cancellation"), "order_id", "left")
+    wait = wait_micros("pickup_time", "order_time").cast("decimal(38,0)")
+    completed_run = F.col("runner_id").isNotNull() & is_completed("cancellation")
+    per_runner = (
+        joined.where(is_completed("cancellation"))
+        .groupBy("runner_id")
+        .agg(
+            F.sum("amount").cast("long").alias("revenue"),
+            F.sum(F.when(completed_run, wait * F.col("n"))).alias("wait_sum"),
+            F.sum(F.when(completed_run & wait.isNotNull(), F.col("n"))).alias("wait_n"),
+        )
+        .where(F.col("runner_id").isNotNull())
+    )
     stats = runs.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_if(is_completed("cancellation")).alias("completed")
     )
-    pickup = runner_pickup_minutes(lines, runs)
-    revenue = runner_revenue_amounts(mods, runs, names).withColumnRenamed("amount", "revenue")
     rated = runner_rating_stats(ratings)
     deliveries = F.coalesce("deliveries", F.lit(0)).cast("long")
     rating_count = F.coalesce("ratings", F.lit(0)).cast("long")
     return (
         runners.select("runner_id", "registration_date")
         .join(stats, "runner_id", "left")
-        .join(pickup, "runner_id", "left")
-        .join(revenue, "runner_id", "left")
+        .join(per_runner, "runner_id", "left")
         .join(rated, "runner_id", "left")
         .select(
             "runner_id",
@@ -46,7 +66,9 @@ def runner_scorecard(
             deliveries.alias("deliveries"),
             F.coalesce("completed", F.lit(0)).cast("long").alias("completed"),
             F.when(F.col("deliveries") > 0, percent("completed", "deliveries")).alias("percentage_success"),
-            "avg_runner_pickup_time",
+            F.when(F.col("wait_n") > 0, rounded_ratio("wait_sum", F.col("wait_n") * F.lit(60_000_000))).alias(
+                "avg_runner_pickup_time"
+            ),
             "revenue",
             rating_count.alias("ratings"),
             F.when(F.col("ratings") > 0, rounded_ratio("rating_sum", "ratings")).alias("avg_rating"),

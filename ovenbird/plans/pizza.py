@@ -221,7 +221,6 @@ def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "runners"),
         runs(spark, data_dir),
         lines(spark, data_dir),
-        mods(spark, data_dir),
         names(spark, data_dir),
         accepted,
     )
