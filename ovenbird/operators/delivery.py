@@ -242,3 +242,48 @@ SELECT l.order_id, l.customer_id, l.pizza_id, n.pizza_name, l.exclusions, l.extr
          AS not_cancelled
 FROM lines l LEFT JOIN runs r ON l.order_id = r.order_id LEFT JOIN pizza_names n ON l.pizza_id = n.pizza_id
 """
+
+
+def runner_weekly_deliveries(runs: DataFrame) -> DataFrame:
+    """Per runner and week of pickup (weeks start on Monday): delivery rows, completed rows,
+    km of completed rows and their average speed, to follow runner performance over time.
+
+    Rows without a pickup time (cancelled before pickup) have no week and are left out.
+    ``avg_speed`` is total distance x 60 / total duration over completed rows with both
+    measurements, exact and rounded half away from zero to 2 places.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("pickup_time").cast("timestamp_ntz"))).alias("week_start")
+    done = is_completed("cancellation")
+    both = done & F.col("distance").isNotNull() & F.col("duration").isNotNull()
+    agg = (
+        runs.where(F.col("pickup_time").isNotNull())
+        .groupBy("runner_id", week)
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count_if(done).alias("completed"),
+            F.sum(F.when(done, micro_units("distance"))).alias("km_micro"),
+            F.sum(F.when(both, micro_units("distance"))).alias("d"),
+            F.sum(F.when(both, micro_units("duration"))).alias("t"),
+        )
+    )
+    return agg.select(
+        "runner_id",
+        "week_start",
+        "runs",
+        "completed",
+        rounded_ratio("km_micro", F.lit(1_000_000)).alias("completed_km"),
+        F.when(F.col("t") > 0, rounded_ratio(F.col("d").cast("decimal(38,0)") * F.lit(60), "t")).alias("avg_speed"),
+    )
+
+
+RUNNER_WEEKLY_DELIVERIES_SQL = STAGES_CTE + f"""
+, w AS (SELECT runner_id, CAST(date_trunc('week', CAST(pickup_time AS TIMESTAMP)) AS DATE) AS week_start,
+               cancellation IS NULL AS done,
+               CAST(round(distance * 1000000) AS HUGEINT) AS dm, CAST(round(duration * 1000000) AS HUGEINT) AS tm
+        FROM runs WHERE pickup_time IS NOT NULL)
+SELECT runner_id, week_start, COUNT(*) AS runs, COUNT(CASE WHEN done THEN 1 END) AS completed,
+       {round2_sql("SUM(CASE WHEN done THEN dm END)", "1000000")} AS completed_km,
+       {round2_sql("SUM(CASE WHEN done AND dm IS NOT NULL AND tm IS NOT NULL THEN dm END) * 60",
+                   "NULLIF(SUM(CASE WHEN done AND dm IS NOT NULL AND tm IS NOT NULL THEN tm END), 0)")} AS avg_speed
+FROM w GROUP BY runner_id, week_start
+"""

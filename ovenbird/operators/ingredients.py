@@ -217,3 +217,33 @@ used AS (SELECT id FROM base UNION ALL SELECT id FROM extra)
 SELECT CAST(u.id AS BIGINT) AS topping_id, t.topping_name, COUNT(*) AS qty
 FROM used u LEFT JOIN pizza_toppings t ON u.id = t.topping_id GROUP BY u.id, t.topping_name ORDER BY qty DESC
 """
+
+
+def topping_demand_by_hour(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+    """How often each topping is excluded and added per hour of day, for kitchen planning.
+
+    Unlike the modifier-row questions, each list entry of a deduplicated line counts once:
+    a line excluding 3 and adding 5 and 7 adds one exclusion of 3 and one use each of 5
+    and 7, whatever the list lengths. Entries are exploded map-side and combined by a
+    partial aggregation keyed by (topping, hour).
+    """
+    hr = F.hour("order_time").cast("long").alias("hr")
+    excluded = lines.select(hr, F.explode(id_list("exclusions")).alias("id"), F.lit(1).alias("ex"), F.lit(0).alias("ad"))
+    added = lines.select(hr, F.explode(id_list("extras")).alias("id"), F.lit(0).alias("ex"), F.lit(1).alias("ad"))
+    counts = (
+        excluded.unionByName(added)
+        .groupBy(F.col("id").cast("long").alias("topping_id"), "hr")
+        .agg(F.sum("ex").cast("long").alias("excluded"), F.sum("ad").cast("long").alias("added"))
+    )
+    return counts.join(toppings, "topping_id", "left").select("topping_id", "topping_name", "hr", "excluded", "added")
+
+
+TOPPING_DEMAND_BY_HOUR_SQL = STAGES_CTE + """
+, e AS (SELECT CAST(hour(order_time) AS BIGINT) AS hr, CAST(unnest(string_split(exclusions, ',')) AS BIGINT) AS id,
+               1 AS ex, 0 AS ad FROM lines WHERE exclusions IS NOT NULL
+        UNION ALL
+        SELECT CAST(hour(order_time) AS BIGINT), CAST(unnest(string_split(extras, ',')) AS BIGINT), 0, 1
+        FROM lines WHERE extras IS NOT NULL)
+SELECT e.id AS topping_id, t.topping_name, e.hr, SUM(e.ex) AS excluded, SUM(e.ad) AS added
+FROM e LEFT JOIN pizza_toppings t ON e.id = t.topping_id GROUP BY e.id, t.topping_name, e.hr
+"""

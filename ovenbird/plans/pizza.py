@@ -234,3 +234,11 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = staging.run_delivery_staging(spark, data_dir)
     stored_ratings = rating_jobs.load_ratings(spark, data_dir)
     return pricing.delivery_report(store.read("mods"), store.read("runs"), stored_ratings)
+
+
+def topping_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.topping_demand_by_hour(lines(spark, data_dir), toppings(spark, data_dir))
+
+
+def runner_weekly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.runner_weekly_deliveries(runs(spark, data_dir))

@@ -19,6 +19,7 @@ CASES = [
     ("order_extra_labels", pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
     ("order_extra_counts", pizza.order_extra_counts, ingredients.ORDER_EXTRA_COUNTS_SQL),
     ("ingredient_usage_totals", pizza.ingredient_usage_totals, ingredients.INGREDIENT_USAGE_TOTALS_SQL),
+    ("topping_demand_by_hour", pizza.topping_demand_by_hour, ingredients.TOPPING_DEMAND_BY_HOUR_SQL),
     ("runner_revenue", pizza.runner_revenue, pricing.RUNNER_REVENUE_SQL),
     ("runner_revenue_with_extras", pizza.runner_revenue_with_extras, pricing.RUNNER_REVENUE_WITH_EXTRAS_SQL),
     ("runner_revenue_with_distance", pizza.runner_revenue_with_distance, pricing.RUNNER_REVENUE_WITH_DISTANCE_SQL),

@@ -37,6 +37,7 @@ CASES = [
     ("runner_success_rate", pizza.runner_success_rate, delivery.RUNNER_SUCCESS_RATE_SQL),
     ("cancellation_breakdown", pizza.cancellation_breakdown, delivery.CANCELLATION_BREAKDOWN_SQL),
     ("delivered_line_facts", pizza.delivered_line_facts, delivery.DELIVERED_LINE_FACTS_SQL),
+    ("runner_weekly_deliveries", pizza.runner_weekly_deliveries, delivery.RUNNER_WEEKLY_DELIVERIES_SQL),
 ]
 
 
