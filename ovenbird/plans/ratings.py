@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.operators import ratings as rating_ops
-from ovenbird.sources.stages import RatingsTable
+from ovenbird.sources.stages import RatingsTable, read_parquet_or_none
 from ovenbird.sources.tables import output_dir, read_table, shared_dir
 
 
@@ -37,7 +37,7 @@ def load_submissions(
         done = stored.select("batch_id").distinct()
         accepted = accepted.join(done, "batch_id", "left_anti")
         after_id = stored.agg(F.max("rating_id")).first()[0] or 0
-        reported = spark.read.parquet(table.rejections) if _exists(spark, table.rejections) else None
+        reported = read_parquet_or_none(spark, table.rejections)
         if reported is not None:
             rejected = rejected.join(reported, "batch_id", "left_anti")
     numbered = rating_ops.number_ratings(accepted, after_id).withColumn(
@@ -48,12 +48,6 @@ def load_submissions(
     return table.read()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from ovenbird.sources.stages import read_parquet_or_none
-
-    return read_parquet_or_none(spark, path) is not None
-
-
 def load_ratings(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Load every submission batch of ``data_dir`` into its ratings table and read it back."""
     subs = read_table(spark, data_dir, "rating_submissions")

@@ -25,7 +25,7 @@ from ovenbird.operators import cleaning
 from ovenbird.operators.pricing import PREMIUM_PIZZA, PREMIUM_PRICE, STANDARD_PRICE
 from ovenbird.operators.relational import with_total
 from ovenbird.plans import ratings as rating_jobs
-from ovenbird.sources.schemas import CUSTOMER_ORDERS
+from ovenbird.sources.schemas import CUSTOMER_ORDERS, RATING_SUBMISSIONS
 from ovenbird.sources.stages import RatingsTable, read_parquet_or_none
 from ovenbird.sources.tables import output_dir, read_table
 from ovenbird.streaming.io import Changelog, read_stream, run_to_end
@@ -210,7 +210,7 @@ def run_ratings_load(
     the next run.
     """
     table = RatingsTable(spark, f"{root}/table")
-    landed = Changelog(spark, f"{root}/landing", [], read_stream(spark, data_dir, "rating_submissions").schema)
+    landed = Changelog(spark, f"{root}/landing", [], RATING_SUBMISSIONS)
 
     def handled_up_to() -> int | None:
         marks = [
