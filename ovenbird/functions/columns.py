@@ -118,14 +118,16 @@ def rounded_units(num: str | Column, den: str | Column, places: int = 2) -> Colu
     """``num / den`` in units of ``10**-places``, rounded half away from zero, exactly.
 
     Integer arithmetic on decimal(38,0): no double is ever rounded, so 1.005 rounds to
-    1.01 exactly as a decimal engine does. ``den`` must be positive.
+    1.01 exactly as a decimal engine does. ``den`` must be positive; a zero ``den`` (such
+    as a zero delivery duration) fails the job whatever the session's ANSI setting.
     """
     n = col(num).cast("decimal(38,0)")
     d = col(den).cast("decimal(38,0)")
     scaled = F.abs(n) * F.lit(2 * 10**places) + d
     two_d = d * F.lit(2)
     quotient = ((scaled - F.pmod(scaled, two_d)) / two_d).cast("decimal(38,0)")
-    return F.when(n < 0, -quotient).otherwise(quotient).cast("long")
+    signed = F.when(n < 0, -quotient).otherwise(quotient).cast("long")
+    return F.when(d == 0, F.raise_error(F.lit("division by zero in a rounded ratio"))).otherwise(signed)
 
 
 def rounded_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column:

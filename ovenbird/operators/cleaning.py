@@ -94,7 +94,8 @@ def order_modifiers_all(clean_lines: DataFrame) -> DataFrame:
     return order_modifiers(clean_lines)
 
 
-# Reference SQL (DuckDB) for the stages, also used as building blocks by other questions.
+# Check SQL (DuckDB) for the stages, stating the same rows for the tests; also the
+# building blocks of the other questions' check SQL.
 CLEAN_ORDER_LINES_SQL = """
 SELECT order_id, customer_id, pizza_id,
        CASE WHEN exclusions IN ('', 'null') THEN NULL ELSE exclusions END AS exclusions,
@@ -141,7 +142,7 @@ FROM x
 ORDER_MODIFIERS_SQL = _modifiers_sql(DEDUPE_ORDER_LINES_SQL)
 ORDER_MODIFIERS_ALL_SQL = _modifiers_sql(CLEAN_ORDER_LINES_SQL)
 
-# CTE prefix giving the three stages the questions read, for composing reference SQL.
+# CTE prefix giving the three stages the questions read, for composing check SQL.
 STAGES_CTE = f"""
 WITH lines AS ({DEDUPE_ORDER_LINES_SQL}),
 runs AS ({CLEAN_DELIVERIES_SQL}),
@@ -151,14 +152,14 @@ mods AS ({ORDER_MODIFIERS_SQL})
 
 
 def round2_sql(num: str, den: str) -> str:
-    """Reference SQL for ``num / den`` rounded half away from zero to 2 places, exactly."""
+    """Check SQL for ``num / den`` rounded half away from zero to 2 places, exactly."""
     n = f"CAST({num} AS HUGEINT)"
     d = f"CAST({den} AS HUGEINT)"
     return f"(sign({n}) * ((200 * abs({n}) + {d}) // (2 * {d})) / 100.0)"
 
 
 def units2_sql(num: str, den: str) -> str:
-    """Reference SQL for ``num / den`` in hundredths, rounded half away from zero."""
+    """Check SQL for ``num / den`` in hundredths, rounded half away from zero."""
     n = f"CAST({num} AS HUGEINT)"
     d = f"CAST({den} AS HUGEINT)"
     return f"(sign({n}) * ((200 * abs({n}) + {d}) // (2 * {d})))"

@@ -170,7 +170,7 @@ def delivered_line_facts(lines: DataFrame, runs: DataFrame, names: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Check SQL (DuckDB) over the raw tables: the same result, for the tests.
 _WAIT = "(epoch_us(CAST(r.pickup_time AS TIMESTAMP)) - epoch_us(l.order_time))"
 _COMPLETED_WAITS = f"""(SELECT l.order_id, r.runner_id, {_WAIT} AS w
   FROM lines l JOIN runs r ON l.order_id = r.order_id WHERE r.cancellation IS NULL)"""

@@ -152,7 +152,7 @@ def ingredient_usage_totals(lines: DataFrame, runs: DataFrame, recipe: DataFrame
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Check SQL (DuckDB) over the raw tables: the same result, for the tests.
 STANDARD_INGREDIENTS_SQL = STAGES_CTE + """
 SELECT n.pizza_id, n.pizza_name, string_agg(t.topping_name, ',' ORDER BY t.topping_name) AS standard_ingredients
 FROM pizza_names n JOIN recipe r ON n.pizza_id = r.pizza_id JOIN pizza_toppings t ON r.topping = t.topping_id

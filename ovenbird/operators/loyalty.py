@@ -245,7 +245,7 @@ def member_purchase_split(sales: DataFrame, menu: DataFrame, members: DataFrame)
     )
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views, used by the tests.
+# Check SQL (DuckDB) over the raw tables registered as views: the same result, for the tests.
 _SALES_MENU = "diner_sales s JOIN menu m ON s.product_id = m.product_id"
 _MEMBER_SALES = f"{_SALES_MENU} JOIN members mem ON s.customer_id = mem.customer_id"
 

@@ -194,7 +194,7 @@ def customer_order_summary(lines: DataFrame, names: DataFrame, runs: DataFrame)
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Check SQL (DuckDB) over the raw tables: the same result, for the tests.
 _NOT_CANCELLED = "(r.cancellation IS NULL OR r.cancellation NOT LIKE '%Cancellation')"
 _DELIVERED = f"""lines l JOIN pizza_names n ON l.pizza_id = n.pizza_id
   JOIN runs r ON l.order_id = r.order_id WHERE {_NOT_CANCELLED}"""

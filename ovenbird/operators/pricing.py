@@ -172,7 +172,7 @@ def delivery_report(mods: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Check SQL (DuckDB) over the raw tables: the same result, for the tests.
 _REVENUE_ROWS = """mods m LEFT JOIN runs r ON m.order_id = r.order_id LEFT JOIN pizza_names n ON m.pizza_id = n.pizza_id"""
 
 RUNNER_REVENUE_SQL = STAGES_CTE + f"""

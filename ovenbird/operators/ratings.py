@@ -70,7 +70,7 @@ def runner_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): violations, and the accepted rows of a whole load.
+# Check SQL (DuckDB) for the tests: violations, and the accepted rows of a whole load.
 RATING_BATCH_VIOLATIONS_SQL = """
 SELECT batch_id, order_id, runner_id, rating, submitted_at, rule FROM (
   SELECT *, 'order_id_null' AS rule FROM rating_submissions WHERE order_id IS NULL

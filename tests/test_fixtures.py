@@ -1,6 +1,6 @@
 """Small invented feeds with answers worked out by hand.
 
-The rows below are made up for the test. They pin behaviour that a reference query could
+The rows below are made up for the test. They pin behaviour that a check query could
 share by mistake: duplicates after cleaning, the two success tests, half-to-even rounding,
 NULL-skipping labels, per-row pricing of modifier pairs.
 """

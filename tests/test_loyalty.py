@@ -1,4 +1,4 @@
-"""Restaurant questions against their reference SQL, on the shared tables and odd rows."""
+"""Restaurant questions against their DuckDB check SQL, on the shared tables and odd rows."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Ingredient, pricing, ratings and scorecard questions against their reference SQL."""
+"""Ingredient, pricing, ratings and scorecard questions against their DuckDB check SQL."""
 
 import datetime as dt
 

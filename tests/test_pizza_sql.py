@@ -1,4 +1,4 @@
-"""Pizza delivery questions against their reference SQL, on the shared tables and odd rows."""
+"""Pizza delivery questions against their DuckDB check SQL, on the shared tables and odd rows."""
 
 import pytest
 
