@@ -70,3 +70,27 @@ def test_results_do_not_depend_on_input_partitioning(spark, odd_dir):
     ]
     for a, b in pairs:
         assert normalise(tuple(r) for r in a.collect()) == normalise(tuple(r) for r in b.collect())
+
+
+WINDOWED = [
+    restaurant.first_purchases,
+    restaurant.customer_product_rank,
+    restaurant.first_member_purchases,
+    restaurant.last_premember_purchases,
+]
+
+
+@pytest.mark.parametrize("job", WINDOWED, ids=[j.__name__ for j in WINDOWED])
+def test_per_customer_windows_only_see_aggregated_rows(spark, sf_dir, job):
+    """A hot customer must reach a window as pre-aggregated rows, never as raw sales."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, sf_dir).explain(mode="simple")
+    plan = buf.getvalue().split("== Physical Plan ==")[-1]
+    lines = plan.splitlines()
+    window_at = [i for i, line in enumerate(lines) if "Window [" in line or line.strip().startswith("+- Window")]
+    assert window_at, "expected a window in the plan"
+    below = "\n".join(lines[window_at[0] + 1 :])
+    first_aggregate = below.find("HashAggregate")
+    first_scan = below.find("FileScan")
+    assert 0 <= first_aggregate < first_scan
