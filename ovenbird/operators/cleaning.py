@@ -62,6 +62,14 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def run_copies(runs: DataFrame, *columns: str) -> DataFrame:
+    """Delivery rows collapsed to one row per distinct (order_id, *columns) with a
+    ``copies`` count. Repeated delivery rows weigh their order's lines without being
+    joined row by row, so even an order delivered in a huge number of copies reaches a
+    join as one row; the count is combined map-side before any shuffle."""
+    return runs.groupBy("order_id", *columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def recipe_toppings(pizza_recipes: DataFrame) -> DataFrame:
     """The ``recipe`` stage: one integer topping row per recipe entry, repeats kept."""
     return pizza_recipes.where(F.col("toppings").isNotNull()).select(

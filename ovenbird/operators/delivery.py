@@ -26,7 +26,7 @@ from ovenbird.functions.columns import (
     rounded_units,
     wait_micros,
 )
-from ovenbird.operators.cleaning import STAGES_CTE, round2_sql, units2_sql
+from ovenbird.operators.cleaning import STAGES_CTE, round2_sql, run_copies, units2_sql
 
 # Week buckets of runner sign-ups are counted from this first-of-month anchor.
 SIGNUP_ANCHOR = dt.date(2021, 1, 1)
@@ -39,10 +39,11 @@ def _completed(runs: DataFrame) -> DataFrame:
 
 
 def _completed_waits(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each line joined to each completed run of its order, with the wait in microseconds."""
+    """Each line joined to each distinct completed run of its order, with the wait in
+    microseconds and ``copies``, the number of identical delivery rows it stands for."""
     return (
         lines.select("order_id", "order_time")
-        .join(_completed(runs).select("order_id", "runner_id", "pickup_time"), "order_id")
+        .join(run_copies(_completed(runs), "runner_id", "pickup_time"), "order_id")
         .withColumn("wait_us", wait_micros("pickup_time", "order_time").cast("decimal(38,0)"))
     )
 
@@ -62,7 +63,8 @@ def runner_pickup_minutes(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean minutes from order to pickup per runner over completed deliveries, weighted by
     lines (an order counts once per line), rounded half away from zero to 2 places."""
     agg = _completed_waits(lines, runs).groupBy("runner_id").agg(
-        F.sum("wait_us").alias("s"), F.count("wait_us").alias("c")
+        F.sum(F.col("wait_us") * F.col("copies")).alias("s"),
+        F.sum(F.when(F.col("wait_us").isNotNull(), F.col("copies"))).alias("c"),
     )
     return agg.select(
         "runner_id",
@@ -79,7 +81,11 @@ def prep_time_by_size(lines: DataFrame, runs: DataFrame) -> DataFrame:
     per_order = (
         _completed_waits(lines, runs)
         .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("pizza_count"), F.sum("wait_us").alias("s"), F.count("wait_us").alias("c"))
+        .agg(
+            F.sum("copies").cast("long").alias("pizza_count"),
+            F.sum(F.col("wait_us") * F.col("copies")).alias("s"),
+            F.sum(F.when(F.col("wait_us").isNotNull(), F.col("copies"))).alias("c"),
+        )
         .withColumn("prep", F.when(F.col("c") > 0, rounded_units("s", F.col("c") * F.lit(_MINUTE_MICROS))))
     )
     agg = per_order.groupBy("pizza_count").agg(F.sum("prep").alias("s"), F.count("prep").alias("c"))
@@ -92,11 +98,14 @@ def prep_time_by_size(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def customer_avg_duration(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per customer, the mean *duration* (the column is named ``avg_dist``) over every line
     joined to its runs, no cancellation filter, rounded to a whole number, ties to even."""
+    per_order = runs.groupBy("order_id").agg(
+        F.sum(micro_units("duration").cast("decimal(38,0)")).alias("s"), F.count("duration").alias("c")
+    )
     agg = (
         lines.select("order_id", "customer_id")
-        .join(runs.select("order_id", "duration"), "order_id")
+        .join(per_order, "order_id")
         .groupBy("customer_id")
-        .agg(F.sum(micro_units("duration").cast("decimal(38,0)")).alias("s"), F.count("duration").alias("c"))
+        .agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
     )
     return agg.select(
         "customer_id",

@@ -24,7 +24,7 @@ from ovenbird.functions.columns import (
     rounded_ratio,
     wait_micros,
 )
-from ovenbird.operators.cleaning import STAGES_CTE, round2_sql
+from ovenbird.operators.cleaning import STAGES_CTE, round2_sql, run_copies
 
 # Pizza prices: the named pizza earns the first price, every other pizza the second.
 PREMIUM_PIZZA = "Meatlovers"
@@ -44,11 +44,12 @@ def _premium_price(pizza_name, premium: str, premium_price: int, standard_price:
 
 def _amount_by_runner(per_order: DataFrame, runs: DataFrame) -> DataFrame:
     """Per-order amounts joined to each delivery row of the order; completed or missing runs kept."""
+    copies = F.coalesce(F.col("copies"), F.lit(1))
     return (
-        per_order.join(runs.select("order_id", "runner_id", "cancellation"), "order_id", "left")
+        per_order.join(run_copies(runs, "runner_id", "cancellation"), "order_id", "left")
         .where(is_completed("cancellation"))
         .groupBy("runner_id")
-        .agg(F.sum("amount").cast("long").alias("amount"))
+        .agg(F.sum(F.col("amount") * copies).cast("long").alias("amount"))
     )
 
 
@@ -134,9 +135,9 @@ def runner_revenue_with_distance(
     amount = (
         F.col("price").cast("decimal(20,0)")
         + decimal_lit(rate_per_km) * exact_decimal("distance") * F.col("rows").cast("decimal(20,0)")
-    )
+    ) * F.col("copies").cast("decimal(20,0)")
     return (
-        per_order.join(runs.where(is_completed("cancellation")), "order_id")
+        per_order.join(run_copies(runs.where(is_completed("cancellation")), "runner_id", "distance"), "order_id")
         .groupBy("runner_id")
         .agg(F.sum(amount).alias("amount"))
         .select("runner_id", money_text_2dp("amount").alias("earnings"))
@@ -152,10 +153,11 @@ def delivery_report(mods: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
     (NULL ratings included) and drops unrated orders.
     """
     per_order = mods.groupBy("order_id", "customer_id", "order_time").agg(F.count(F.lit(1)).alias("n"))
+    done = run_copies(runs.where(is_completed("cancellation")), "runner_id", "pickup_time", "duration", "distance")
     grouped = (
-        per_order.join(runs.where(is_completed("cancellation")), "order_id")
+        per_order.join(done, "order_id")
         .groupBy("order_id", "customer_id", "order_time", "runner_id", "pickup_time", "duration", "distance")
-        .agg(F.sum("n").cast("long").alias("pizzas"))
+        .agg(F.sum(F.col("n") * F.col("copies")).cast("long").alias("pizzas"))
     )
     speed = rounded_ratio(micro_units("distance").cast("decimal(38,0)") * F.lit(60), micro_units("duration"))
     return grouped.join(ratings.select("order_id", "runner_id", "rating"), ["order_id", "runner_id"]).select(

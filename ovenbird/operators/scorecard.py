@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import id_list, is_completed, percent, rounded_ratio, wait_micros
-from ovenbird.operators.cleaning import STAGES_CTE, round2_sql
+from ovenbird.operators.cleaning import STAGES_CTE, round2_sql, run_copies
 from ovenbird.operators.pricing import PREMIUM_PIZZA, PREMIUM_PRICE, STANDARD_PRICE
 from ovenbird.operators.ratings import ACCEPTED_RATINGS_SQL, runner_rating_stats
 
@@ -36,16 +36,17 @@ def runner_scorecard(
         .groupBy("order_id", "order_time")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(price * pairs).alias("amount"))
     )
-    joined = per_order.join(runs.select("order_id", "runner_id", "pickup_time", "cancellation"), "order_id", "left")
+    joined = per_order.join(run_copies(runs, "runner_id", "pickup_time", "cancellation"), "order_id", "left")
     wait = wait_micros("pickup_time", "order_time").cast("decimal(38,0)")
     completed_run = F.col("runner_id").isNotNull() & is_completed("cancellation")
+    copies = F.coalesce(F.col("copies"), F.lit(1))
     per_runner = (
         joined.where(is_completed("cancellation"))
         .groupBy("runner_id")
         .agg(
-            F.sum("amount").cast("long").alias("revenue"),
-            F.sum(F.when(completed_run, wait * F.col("n"))).alias("wait_sum"),
-            F.sum(F.when(completed_run & wait.isNotNull(), F.col("n"))).alias("wait_n"),
+            F.sum(F.col("amount") * copies).cast("long").alias("revenue"),
+            F.sum(F.when(completed_run, wait * F.col("n") * copies)).alias("wait_sum"),
+            F.sum(F.when(completed_run & wait.isNotNull(), F.col("n") * copies)).alias("wait_n"),
         )
         .where(F.col("runner_id").isNotNull())
     )

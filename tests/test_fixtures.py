@@ -189,3 +189,16 @@ def test_rating_rules(spark):
     assert sorted(r[0] for r in rows(ratings.rejected_batches(subs))) == [2, 3, 4, 5]
     rules = sorted(r.rule for r in ratings.rating_batch_violations(subs).collect())
     assert rules == ["order_id_null", "rating_range", "rating_range", "runner_id_null"]
+
+
+def test_heavily_copied_delivery_weighs_its_lines(spark, feeds):
+    """One delivery row repeated 500 times counts 500 times, without changing the answer's form."""
+    runs = feeds["runs"]
+    copied = runs.where("order_id = 1").withColumn("_c", F.explode(F.sequence(F.lit(1), F.lit(499)))).drop("_c")
+    many = runs.unionByName(copied)
+    mods, names, lines = feeds["mods"], feeds["names"], feeds["lines"]
+    revenue = dict(rows(pricing.runner_revenue(mods, many, names)))
+    assert revenue[1] == f"${22 * 500 + 48}"
+    pickup = dict(rows(delivery.runner_pickup_minutes(lines, many)))
+    assert pickup[1] == round((10.5 * 2 * 500 + 15) / 1001, 2)
+    assert dict(rows(orders.runner_deliveries(many)))[1] == 501
