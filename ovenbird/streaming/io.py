@@ -41,32 +41,61 @@ def run_to_end(query: StreamingQuery) -> None:
 class Changelog:
     """Per-key results of a streaming aggregation, appended once per micro-batch.
 
-    ``latest()`` returns, for each key, its row from the latest micro-batch that updated it:
-    the current value of an ``update``-mode aggregation.
+    Changes land in ``changes/epoch=N``. Every ``compact_every`` micro-batches the current
+    value of every key is written once as ``snapshots/upto=N``, so ``latest()`` reads the
+    newest snapshot plus only the later changes (pruned by the epoch folder) instead of
+    the whole history. Snapshots are new folders too: nothing is overwritten or deleted.
+
+    ``latest()`` returns, for each key, its row from the latest micro-batch that updated
+    it: the current value of an ``update``-mode aggregation.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType, compact_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        target = f"{self.path}/epoch={epoch_id}"
-        if read_parquet_or_none(self.spark, target) is not None:
-            return
-        batch.write.mode("errorifexists").parquet(target)
+        target = f"{self.path}/changes/epoch={epoch_id}"
+        if read_parquet_or_none(self.spark, target) is None:
+            batch.write.mode("errorifexists").parquet(target)
+        if self.keys and self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self.compact(epoch_id)
 
     def history(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self.path)
-
-    def latest(self) -> DataFrame:
-        hist = self.history()
-        if hist is None:
-            return self.spark.createDataFrame([], self.schema)
+        """Every change row with its ``epoch``."""
+        return read_parquet_or_none(self.spark, f"{self.path}/changes")
+
+    def _snapshot_epoch(self) -> int | None:
+        snaps = read_parquet_or_none(self.spark, f"{self.path}/snapshots")
+        return None if snaps is None else snaps.agg(F.max("upto")).first()[0]
+
+    def compact(self, upto: int) -> None:
+        target = f"{self.path}/snapshots/upto={upto}"
+        if read_parquet_or_none(self.spark, target) is None:
+            self._current(upto).drop("epoch").write.mode("errorifexists").parquet(target)
+
+    def _current(self, upto: int | None = None) -> DataFrame | None:
+        changes = self.history()
+        if changes is None:
+            return None
+        if upto is not None:
+            changes = changes.where(F.col("epoch") <= upto)
+        base = self._snapshot_epoch()
+        if base is not None and (upto is None or base <= upto):
+            snapshot = self.spark.read.parquet(f"{self.path}/snapshots/upto={base}").withColumn("epoch", F.lit(base))
+            changes = snapshot.unionByName(changes.where(F.col("epoch") > base))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         return (
-            hist.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
-            .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+            changes.groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("_v"))
+            .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.epoch").alias("epoch"))
         )
+
+    def latest(self) -> DataFrame:
+        current = self._current()
+        if current is None:
+            return self.spark.createDataFrame([], self.schema)
+        return current.drop("epoch")
