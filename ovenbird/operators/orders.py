@@ -15,7 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.functions.columns import is_cancelled, is_completed, is_not_cancelled, padded_weekday, percent
+from ovenbird.functions.columns import (
+    is_cancelled,
+    is_completed,
+    is_not_cancelled,
+    micro_units,
+    padded_weekday,
+    percent,
+    rounded_ratio_half_even,
+)
 from ovenbird.operators.cleaning import STAGES_CTE, round2_sql
 from ovenbird.operators.relational import top_one, with_total
 
@@ -160,8 +168,6 @@ def customer_order_summary(lines: DataFrame, names: DataFrame, runs: DataFrame)
     ``customer_change_counts`` (known pizzas, not-cancelled runs) and ``avg_dist`` follows
     ``customer_avg_duration`` (every line, every run, ties to even).
     """
-    from ovenbird.functions.columns import micro_units, rounded_ratio_half_even
-
     per_order = runs.groupBy("order_id").agg(
         F.count_if(is_not_cancelled("cancellation")).alias("k"),
         F.sum(micro_units("duration").cast("decimal(38,0)")).alias("dur_sum"),

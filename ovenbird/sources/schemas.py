@@ -1,7 +1,6 @@
 """Declared schemas of the raw feeds and of the tables this library stores."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -86,4 +85,3 @@ RATINGS = _schema(
     ("batch_id", LongType()),
 )
 
-BOOLEAN = BooleanType()
