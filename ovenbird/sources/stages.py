@@ -77,6 +77,15 @@ class StageStore:
             raise FileNotFoundError(f"no committed stages under {self.root}")
         return self.spark.read.parquet(self.path(run_id, name))
 
+    def register_views(self, *names: str) -> None:
+        """Name stages of the current set as temporary views, replacing older views of the
+        same name, so SQL users can query them (``SELECT ... FROM lines``)."""
+        run_id = self.current_run()
+        if run_id is None:
+            raise FileNotFoundError(f"no committed stages under {self.root}")
+        for name in names:
+            self.spark.read.parquet(self.path(run_id, name)).createOrReplaceTempView(name)
+
 
 class RatingsTable:
     """The append-only ratings table with its rejected-batch report beside it."""

@@ -69,3 +69,14 @@ def test_resumed_ratings_load_matches_one_load(spark, odd_dir, tmp_path):
     assert rerun.count() == whole.count()
     ids = sorted(r[0] for r in whole.select("rating_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_stages_can_be_queried_as_views(spark, odd_dir, tmp_path):
+    store = StageStore(spark, str(tmp_path / "views"))
+    staging.run_delivery_staging(spark, odd_dir, store)
+    store.register_views("lines", "runs", "mods")
+    n = spark.sql("SELECT COUNT(*) FROM lines").first()[0]
+    assert n == pizza.lines(spark, odd_dir).count()
+    staging.run_delivery_staging(spark, odd_dir, store)
+    store.register_views("lines")
+    assert spark.sql("SELECT COUNT(*) FROM lines").first()[0] == n
