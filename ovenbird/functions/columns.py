@@ -117,17 +117,28 @@ def exact_decimal(x: str | Column) -> Column:
 def rounded_units(num: str | Column, den: str | Column, places: int = 2) -> Column:
     """``num / den`` in units of ``10**-places``, rounded half away from zero, exactly.
 
-    Integer arithmetic on decimal(38,0): no double is ever rounded, so 1.005 rounds to
-    1.01 exactly as a decimal engine does. ``den`` must be positive; a zero ``den`` (such
-    as a zero delivery duration) fails the job whatever the session's ANSI setting.
+    Integer arithmetic only: no double is ever rounded, so 1.005 rounds to 1.01 exactly
+    as a decimal engine does. Values that fit comfortably in a long (the per-row case:
+    speeds, waits) take a long-integer path that stays in generated code; larger values
+    (sums over many rows) take a decimal(38,0) path. The rounded result itself must fit
+    a long. ``den`` must be positive; a zero ``den`` (such as a zero delivery duration)
+    fails the job whatever the ANSI setting.
     """
-    n = col(num).cast("decimal(38,0)")
-    d = col(den).cast("decimal(38,0)")
-    scaled = F.abs(n) * F.lit(2 * 10**places) + d
-    two_d = d * F.lit(2)
+    n, d = col(num), col(den)
+    limit = 2**53 // (4 * 10**places)
+    n_long, d_long = n.try_cast("long"), d.try_cast("long")
+    small = n_long.isNotNull() & d_long.isNotNull() & (F.abs(n_long) < limit) & (d_long < limit)
+    scaled_l = F.abs(n_long) * F.lit(2 * 10**places) + d_long
+    two_l = d_long * F.lit(2)
+    quotient_l = ((scaled_l - F.pmod(scaled_l, two_l)) / two_l).cast("long")
+    fast = F.when(n_long < 0, -quotient_l).otherwise(quotient_l)
+    n_dec, d_dec = n.cast("decimal(38,0)"), d.cast("decimal(38,0)")
+    scaled = F.abs(n_dec) * F.lit(2 * 10**places) + d_dec
+    two_d = d_dec * F.lit(2)
     quotient = ((scaled - F.pmod(scaled, two_d)) / two_d).cast("decimal(38,0)")
-    signed = F.when(n < 0, -quotient).otherwise(quotient).cast("long")
-    return F.when(d == 0, F.raise_error(F.lit("division by zero in a rounded ratio"))).otherwise(signed)
+    exact = F.when(n_dec < 0, -quotient).otherwise(quotient).cast("long")
+    zero = F.raise_error(F.lit("division by zero in a rounded ratio"))
+    return F.when(d == 0, zero).when(small, fast).otherwise(exact)
 
 
 def rounded_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column:

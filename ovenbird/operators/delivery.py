@@ -120,7 +120,7 @@ def delivery_duration_range(runs: DataFrame) -> DataFrame:
 
 def delivery_speeds(runs: DataFrame) -> DataFrame:
     """km/h of each completed run, one row per run (not averaged), sorted by runner."""
-    speed = rounded_ratio(micro_units("distance").cast("decimal(38,0)") * F.lit(60), micro_units("duration"))
+    speed = rounded_ratio(micro_units("distance") * F.lit(60), micro_units("duration"))
     # The speed is a second sort key so a runner with a large share of all deliveries is
     # spread over several range partitions instead of landing in one sort task.
     return (

@@ -159,7 +159,7 @@ def delivery_report(mods: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
         .groupBy("order_id", "customer_id", "order_time", "runner_id", "pickup_time", "duration", "distance")
         .agg(F.sum(F.col("n") * F.col("copies")).cast("long").alias("pizzas"))
     )
-    speed = rounded_ratio(micro_units("distance").cast("decimal(38,0)") * F.lit(60), micro_units("duration"))
+    speed = rounded_ratio(micro_units("distance") * F.lit(60), micro_units("duration"))
     return grouped.join(ratings.select("order_id", "runner_id", "rating"), ["order_id", "runner_id"]).select(
         "order_id",
         "customer_id",

@@ -202,3 +202,18 @@ def test_heavily_copied_delivery_weighs_its_lines(spark, feeds):
     pickup = dict(rows(delivery.runner_pickup_minutes(lines, many)))
     assert pickup[1] == round((10.5 * 2 * 500 + 15) / 1001, 2)
     assert dict(rows(orders.runner_deliveries(many)))[1] == 501
+
+
+def test_rounding_agrees_on_long_and_decimal_paths(spark):
+    """Small values take the long path, huge ones the decimal path; both round the same way."""
+    from ovenbird.functions.columns import rounded_units
+
+    # The 2**60 numerators exceed the long path's bound; their results still fit a long.
+    cases = [(1005, 1000), (-1005, 1000), (2**60 + 5, 2**20), (-(2**60) - 5, 2**20), (7, 3), (2, 3)]
+    df = spark.createDataFrame(cases, "n long, d long")
+    got = [r[0] for r in df.select(rounded_units("n", "d")).collect()]
+    want = []
+    for n, d in cases:
+        q = (200 * abs(n) + d) // (2 * d)
+        want.append(q if n >= 0 else -q)
+    assert got == want
