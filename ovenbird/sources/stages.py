@@ -105,6 +105,13 @@ class RatingsTable:
     def report_rejections(self, batch_ids: DataFrame) -> None:
         batch_ids.select("batch_id").write.mode("append").parquet(self.rejections)
 
+    def rejected(self) -> DataFrame:
+        """Distinct ids of the submission batches rejected so far."""
+        reported = read_parquet_or_none(self.spark, self.rejections)
+        if reported is None:
+            return self.spark.createDataFrame([], "batch_id bigint")
+        return reported.select("batch_id").distinct()
+
     def read(self) -> DataFrame:
         stored = self.stored()
         if stored is None:
