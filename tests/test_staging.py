@@ -80,3 +80,16 @@ def test_stages_can_be_queried_as_views(spark, odd_dir, tmp_path):
     staging.run_delivery_staging(spark, odd_dir, store)
     store.register_views("lines")
     assert spark.sql("SELECT COUNT(*) FROM lines").first()[0] == n
+
+
+def test_rejected_batches_are_reported_once(spark, odd_dir, tmp_path):
+    subs = spark.read.parquet(f"{odd_dir}/rating_submissions.parquet")
+    table = RatingsTable(spark, str(tmp_path / "rejects"))
+    rating_jobs.load_submissions(spark, subs, table, dt.datetime(2022, 1, 1))
+    rating_jobs.load_submissions(spark, subs, table, dt.datetime(2022, 1, 2))
+    violating = {r[0] for r in rating_jobs.rating_batch_violations(spark, odd_dir).select("batch_id").collect()}
+    reported = [r[0] for r in spark.read.parquet(table.rejections).collect()]
+    assert sorted(reported) == sorted(violating)
+    assert {r[0] for r in table.rejected().collect()} == violating
+    stored = {r[0] for r in table.stored().select("batch_id").distinct().collect()}
+    assert not stored & violating
