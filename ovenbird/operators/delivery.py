@@ -296,3 +296,35 @@ SELECT runner_id, week_start, COUNT(*) AS runs, COUNT(CASE WHEN done THEN 1 END)
                    "NULLIF(SUM(CASE WHEN done AND dm IS NOT NULL AND tm IS NOT NULL THEN tm END), 0)")} AS avg_speed
 FROM w GROUP BY runner_id, week_start
 """
+
+
+# Rank accuracy of the lead-time percentiles: the returned value's rank is within
+# 1 / PERCENTILE_ACCURACY of the requested fraction of deliveries.
+PERCENTILE_ACCURACY = 10_000
+
+
+def order_lead_time_percentiles(lines: DataFrame, runs: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Per hour of day the order was placed: completed deliveries, and the median and 90th
+    percentile of minutes from order to pickup, rounded to 2 places.
+
+    Each completed delivery of an order counts once (repeated delivery rows are copies).
+    Percentiles come from ``percentile_approx`` - a fixed-size sketch per hour, merged
+    map-side - so an hour holding a large share of all orders never gathers its values in
+    one task; each result is an observed wait.
+    """
+    orders_placed = lines.select("order_id", "order_time").distinct()
+    deliveries = (
+        orders_placed.join(_completed(runs).select("order_id", "runner_id", "pickup_time").distinct(), "order_id")
+        .withColumn("wait_us", wait_micros("pickup_time", "order_time"))
+        .where(F.col("wait_us").isNotNull())
+    )
+    agg = deliveries.groupBy(F.hour("order_time").cast("long").alias("hr")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.percentile_approx("wait_us", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return agg.select(
+        "hr",
+        "deliveries",
+        rounded_ratio(F.col("q")[0], F.lit(_MINUTE_MICROS)).alias("p50_minutes"),
+        rounded_ratio(F.col("q")[1], F.lit(_MINUTE_MICROS)).alias("p90_minutes"),
+    ).orderBy("hr")

@@ -240,3 +240,7 @@ def topping_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runner_weekly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.runner_weekly_deliveries(runs(spark, data_dir))
+
+
+def order_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.order_lead_time_percentiles(lines(spark, data_dir), runs(spark, data_dir))
