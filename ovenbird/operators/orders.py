@@ -12,7 +12,7 @@ and the join needs one exchange per side on ``order_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import (
@@ -22,6 +22,7 @@ from ovenbird.functions.columns import (
     micro_units,
     padded_weekday,
     percent,
+    rounded_ratio,
     rounded_ratio_half_even,
 )
 from ovenbird.operators.cleaning import STAGES_CTE, round2_sql
@@ -285,3 +286,45 @@ SELECT b.customer_id, b.orders, b.lines,
        q.avg_dist
 FROM base b LEFT JOIN ch ON b.customer_id = ch.customer_id LEFT JOIN q ON b.customer_id = q.customer_id
 """
+
+
+def customer_repeat_orders(lines: DataFrame) -> DataFrame:
+    """Per delivery customer: days with orders, first and last order date, and the mean,
+    shortest and longest gap in days between consecutive order days (NULL with one day).
+
+    Lines are first reduced to distinct (customer, order day) pairs, so the per-customer
+    window that measures gaps holds at most one row per calendar day, however many orders
+    a house account places. The mean gap needs no window: (last - first) / (days - 1).
+    """
+    days = lines.select("customer_id", F.to_date("order_time").alias("order_date")).distinct()
+    gaps = days.withColumn(
+        "gap", F.datediff("order_date", F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
+    )
+    agg = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.min("gap").cast("long").alias("min_gap_days"),
+        F.max("gap").cast("long").alias("max_gap_days"),
+    )
+    span = F.datediff("last_order_date", "first_order_date")
+    return agg.select(
+        "customer_id",
+        "order_days",
+        "first_order_date",
+        "last_order_date",
+        F.when(F.col("order_days") > 1, rounded_ratio(span, F.col("order_days") - 1)).alias("avg_gap_days"),
+        "min_gap_days",
+        "max_gap_days",
+    )
+
+
+CUSTOMER_REPEAT_ORDERS_SQL = STAGES_CTE + f"""
+, d AS (SELECT DISTINCT customer_id, CAST(order_time AS DATE) AS order_date FROM lines),
+g AS (SELECT customer_id, order_date,
+             order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM d)
+SELECT customer_id, COUNT(*) AS order_days, MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date,
+       CASE WHEN COUNT(*) > 1 THEN {round2_sql("MAX(order_date) - MIN(order_date)", "COUNT(*) - 1")} END AS avg_gap_days,
+       CAST(MIN(gap) AS BIGINT) AS min_gap_days, CAST(MAX(gap) AS BIGINT) AS max_gap_days
+FROM g GROUP BY customer_id
+"""

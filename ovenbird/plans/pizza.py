@@ -244,3 +244,7 @@ def runner_weekly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.order_lead_time_percentiles(lines(spark, data_dir), runs(spark, data_dir))
+
+
+def customer_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_repeat_orders(lines(spark, data_dir))

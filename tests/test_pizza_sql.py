@@ -38,6 +38,7 @@ CASES = [
     ("cancellation_breakdown", pizza.cancellation_breakdown, delivery.CANCELLATION_BREAKDOWN_SQL),
     ("delivered_line_facts", pizza.delivered_line_facts, delivery.DELIVERED_LINE_FACTS_SQL),
     ("runner_weekly_deliveries", pizza.runner_weekly_deliveries, delivery.RUNNER_WEEKLY_DELIVERIES_SQL),
+    ("customer_repeat_orders", pizza.customer_repeat_orders, orders.CUSTOMER_REPEAT_ORDERS_SQL),
 ]
 
 
