@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.operators.relational import assign_consecutive_ids
+from ovenbird.operators.relational import ROWS_PER_ID_PARTITION, assign_consecutive_ids
 
 # Rules of the ratings table, in the order they are reported.
 RULE_ORDER_ID_NULL = "order_id_null"
@@ -55,10 +55,12 @@ def rating_order():
     return [F.asc("batch_id"), F.asc("order_id"), F.asc("runner_id"), F.asc_nulls_last("rating")]
 
 
-def number_ratings(accepted: DataFrame, after_id: int = 0) -> DataFrame:
+def number_ratings(accepted: DataFrame, after_id: int = 0, rows: int | None = None) -> DataFrame:
     """Give accepted rows consecutive ``rating_id`` after ``after_id``, in batch, order,
-    runner and rating order (NULL ratings last)."""
-    return assign_consecutive_ids(accepted, rating_order(), "rating_id", start=after_id)
+    runner and rating order (NULL ratings last). ``rows``, when known, sizes the
+    partitioning without counting again."""
+    partitions = None if rows is None else max(1, -(-rows // ROWS_PER_ID_PARTITION))
+    return assign_consecutive_ids(accepted, rating_order(), "rating_id", start=after_id, num_partitions=partitions)
 
 
 def runner_rating_stats(ratings: DataFrame) -> DataFrame:

@@ -40,10 +40,12 @@ def load_submissions(
         reported = read_parquet_or_none(spark, table.rejections)
         if reported is not None:
             rejected = rejected.join(reported, "batch_id", "left_anti")
-    numbered = rating_ops.number_ratings(accepted, after_id).withColumn(
-        "rating_time", F.lit(load_time).cast("timestamp_ntz")
-    )
-    table.append(numbered)
+    new_rows = accepted.count()
+    if new_rows:
+        numbered = rating_ops.number_ratings(accepted, after_id, new_rows).withColumn(
+            "rating_time", F.lit(load_time).cast("timestamp_ntz")
+        )
+        table.append(numbered)
     table.report_rejections(rejected)
     return table.read()
 
