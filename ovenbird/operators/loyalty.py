@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.functions.columns import money_text
+from ovenbird.functions.columns import money_text, percent
+from ovenbird.operators.cleaning import round2_sql
 from ovenbird.operators.relational import keep_extreme_per_group, repeat_rows, top_one
 
 # Loyalty rules: the bonus product, the points per currency unit, the promotion length
@@ -330,3 +331,49 @@ SELECT j.customer_id, j.join_date,
        CAST(SUM(CASE WHEN s.order_date >= j.join_date THEN s.price END) AS BIGINT) AS spent_after
 FROM j LEFT JOIN s ON j.customer_id = s.customer_id GROUP BY j.customer_id, j.join_date
 """
+
+
+# Windows, in days after joining, in which a member counts as having bought again.
+RETENTION_DAYS = (30, 60, 90)
+
+
+def member_retention(sales: DataFrame, members: DataFrame, windows: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Per join month: members, and the percent of them who bought anything 1 to N days after
+    their earliest join date, for each N in ``windows``.
+
+    Sales are reduced to distinct (customer, day) pairs before they meet the members, so a
+    catering account with a large share of all sales reaches the join as at most one row
+    per day; each member then keeps only its first purchase day after joining.
+    """
+    joined = members.where(F.col("join_date").isNotNull()).groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
+    days = sales.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    first_after = (
+        days.join(joined, "customer_id")
+        .where(F.col("order_date") > F.col("join_date"))
+        .groupBy("customer_id")
+        .agg(F.min(F.datediff("order_date", "join_date")).alias("gap"))
+    )
+    per_member = joined.join(first_after, "customer_id", "left").withColumn(
+        "join_month", F.trunc("join_date", "month")
+    )
+    counts = [F.count_if(F.col("gap") <= n).alias(f"_within_{n}") for n in windows]
+    agg = per_member.groupBy("join_month").agg(F.count(F.lit(1)).alias("members"), *counts)
+    return agg.select(
+        "join_month",
+        "members",
+        *[percent(f"_within_{n}", "members").alias(f"bought_within_{n}_days_pct") for n in windows],
+    ).orderBy("join_month")
+
+
+MEMBER_RETENTION_SQL = f"""
+WITH j AS (SELECT customer_id, MIN(join_date) AS join_date FROM members WHERE join_date IS NOT NULL GROUP BY customer_id),
+f AS (SELECT j.customer_id, MIN(s.order_date - j.join_date) AS gap
+      FROM j JOIN diner_sales s ON s.customer_id = j.customer_id
+      WHERE s.order_date > j.join_date GROUP BY j.customer_id),
+m AS (SELECT CAST(date_trunc('month', j.join_date) AS DATE) AS join_month, f.gap FROM j LEFT JOIN f ON j.customer_id = f.customer_id)
+SELECT join_month, COUNT(*) AS members,
+       {round2_sql("100 * COUNT(CASE WHEN gap <= 30 THEN 1 END)", "COUNT(*)")} AS bought_within_30_days_pct,
+       {round2_sql("100 * COUNT(CASE WHEN gap <= 60 THEN 1 END)", "COUNT(*)")} AS bought_within_60_days_pct,
+       {round2_sql("100 * COUNT(CASE WHEN gap <= 90 THEN 1 END)", "COUNT(*)")} AS bought_within_90_days_pct
+FROM m GROUP BY join_month ORDER BY join_month
+"""

@@ -68,6 +68,10 @@ def member_purchase_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.member_purchase_split(_sales(spark, data_dir), _menu(spark, data_dir), _members(spark, data_dir))
 
 
+def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.member_retention(_sales(spark, data_dir), _members(spark, data_dir))
+
+
 def approx_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customer_visit_days(_sales(spark, data_dir))
 
