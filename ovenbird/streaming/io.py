@@ -8,8 +8,6 @@ nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,15 +18,16 @@ from ovenbird.sources.stages import read_parquet_or_none
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw feed as a stream. ``<data_dir>/<name>.parquet`` may be a folder of part files,
-    or a single file, in which case the folder is listed with a file-name filter."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    """A raw feed as a stream. ``<data_dir>/<name>.parquet`` may be a single file or a
+    folder of part files: the path is given as a one-character glob (``...parque[t]``),
+    which the file source resolves to the file itself or to the folder's files on any
+    file system, with no local check."""
+    table = f"{name}.parquet"
+    pattern = f"{data_dir.rstrip('/')}/{table[:-1]}[{table[-1]}]"
     reader = spark.readStream.schema(RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-    return reader.parquet(path)
+    return reader.parquet(pattern)
 
 
 def run_to_end(query: StreamingQuery) -> None:
