@@ -46,5 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A folder for ``job``'s stored tables, one per input folder, under the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/ovenbird/{job}/{tag}"
