@@ -43,7 +43,8 @@ def load_submissions(
     new_rows = accepted.count()
     if new_rows:
         numbered = rating_ops.number_ratings(accepted, after_id, new_rows).withColumn(
-            "rating_time", F.lit(load_time).cast("timestamp_ntz")
+            # Written as text so the zoneless load time never passes through a time zone.
+            "rating_time", F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
         )
         table.append(numbered)
     table.report_rejections(rejected)
