@@ -94,3 +94,26 @@ def test_per_customer_windows_only_see_aggregated_rows(spark, sf_dir, job):
     first_aggregate = below.find("HashAggregate")
     first_scan = below.find("FileScan")
     assert 0 <= first_aggregate < first_scan
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    """Parsing failures and exact rounding are explicit, so a session without ANSI casts
+    gives the same rows."""
+    from compare import assert_same_rows
+    from conftest import duck_for
+    from ovenbird.operators import delivery, ingredients, pricing
+
+    checks = [
+        (pizza.delivery_speeds, delivery.DELIVERY_SPEEDS_SQL),
+        (pizza.runner_pickup_minutes, delivery.RUNNER_PICKUP_MINUTES_SQL),
+        (pizza.order_modifiers, cleaning.ORDER_MODIFIERS_SQL),
+        (pizza.runner_revenue_with_distance, pricing.RUNNER_REVENUE_WITH_DISTANCE_SQL),
+        (pizza.ingredient_usage_totals, ingredients.INGREDIENT_USAGE_TOTALS_SQL),
+    ]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for job, sql in checks:
+            assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
