@@ -77,12 +77,13 @@ WINDOWED = [
     restaurant.customer_product_rank,
     restaurant.first_member_purchases,
     restaurant.last_premember_purchases,
+    pizza.customer_repeat_orders,
 ]
 
 
 @pytest.mark.parametrize("job", WINDOWED, ids=[j.__name__ for j in WINDOWED])
 def test_per_customer_windows_only_see_aggregated_rows(spark, sf_dir, job):
-    """A hot customer must reach a window as pre-aggregated rows, never as raw sales."""
+    """A hot customer must reach a window as pre-aggregated rows, never as raw rows."""
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         job(spark, sf_dir).explain(mode="simple")
