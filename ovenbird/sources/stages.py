@@ -88,7 +88,13 @@ class StageStore:
 
 
 class RatingsTable:
-    """The append-only ratings table with its rejected-batch report beside it."""
+    """The append-only ratings table with its rejected-batch report beside it.
+
+    Each load writes its rows to a folder of its own and is published by appending one
+    row to ``_loads``; readers read only published loads. A load interrupted while Spark
+    commits its files is therefore never half visible, and the next run reloads its
+    batches in full.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -96,11 +102,22 @@ class RatingsTable:
         self.table = f"{self.root}/ratings"
         self.rejections = f"{self.root}/rejected_batches"
 
+    def _published(self) -> list[str]:
+        # One row per load run (not per rating), so listing the folders stays small.
+        loads = read_parquet_or_none(self.spark, f"{self.table}/_loads", _COMMITS)
+        if loads is None:
+            return []
+        return [f"{self.table}/loads/{r[0]}" for r in loads.select("run_id").distinct().orderBy("run_id").collect()]
+
     def stored(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self.table, RATINGS)
+        paths = self._published()
+        return self.spark.read.schema(RATINGS).parquet(*paths) if paths else None
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*RATINGS.fieldNames()).write.mode("append").parquet(self.table)
+        load_id = StageStore(self.spark, self.table).new_run()
+        rows.select(*RATINGS.fieldNames()).write.mode("errorifexists").parquet(f"{self.table}/loads/{load_id}")
+        row = [(load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.table}/_loads")
 
     def report_rejections(self, batch_ids: DataFrame) -> None:
         batch_ids.select("batch_id").write.mode("append").parquet(self.rejections)
