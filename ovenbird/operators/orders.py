@@ -328,3 +328,42 @@ SELECT customer_id, COUNT(*) AS order_days, MIN(order_date) AS first_order_date,
        CAST(MIN(gap) AS BIGINT) AS min_gap_days, CAST(MAX(gap) AS BIGINT) AS max_gap_days
 FROM g GROUP BY customer_id
 """
+
+
+def cancellation_rate_by_hour(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per hour of day an order was placed (its earliest line): orders, orders handed to a
+    runner, orders with a note ending in ``Cancellation``, and that share of handed-over
+    orders, rounded half away from zero to 2 places (NULL when none was handed over).
+
+    Orders and their delivery flags are each reduced to one row per order before the join,
+    so repeated delivery rows and large orders never multiply rows.
+    """
+    per_order = lines.groupBy("order_id").agg(F.hour(F.min("order_time")).cast("long").alias("hr"))
+    flags = runs.groupBy("order_id").agg(F.max(is_cancelled("cancellation").cast("int")).alias("cancelled"))
+    agg = (
+        per_order.join(flags, "order_id", "left")
+        .groupBy("hr")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("cancelled").alias("handed_over"),
+            F.count_if(F.col("cancelled") == 1).alias("cancelled_orders"),
+        )
+    )
+    return agg.select(
+        "hr",
+        "orders",
+        "handed_over",
+        "cancelled_orders",
+        F.when(F.col("handed_over") > 0, percent("cancelled_orders", "handed_over")).alias("cancelled_pct"),
+    ).orderBy("hr")
+
+
+CANCELLATION_RATE_BY_HOUR_SQL = STAGES_CTE + f"""
+, o AS (SELECT order_id, CAST(hour(MIN(order_time)) AS BIGINT) AS hr FROM lines GROUP BY order_id),
+f AS (SELECT order_id, MAX(CASE WHEN cancellation LIKE '%Cancellation' THEN 1 ELSE 0 END) AS cancelled
+      FROM runs GROUP BY order_id)
+SELECT o.hr, COUNT(*) AS orders, COUNT(f.cancelled) AS handed_over,
+       COUNT(CASE WHEN f.cancelled = 1 THEN 1 END) AS cancelled_orders,
+       {round2_sql("100 * COUNT(CASE WHEN f.cancelled = 1 THEN 1 END)", "NULLIF(COUNT(f.cancelled), 0)")} AS cancelled_pct
+FROM o LEFT JOIN f ON o.order_id = f.order_id GROUP BY o.hr ORDER BY o.hr
+"""

@@ -248,3 +248,7 @@ def order_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_repeat_orders(lines(spark, data_dir))
+
+
+def cancellation_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.cancellation_rate_by_hour(lines(spark, data_dir), runs(spark, data_dir))

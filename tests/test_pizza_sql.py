@@ -39,6 +39,7 @@ CASES = [
     ("delivered_line_facts", pizza.delivered_line_facts, delivery.DELIVERED_LINE_FACTS_SQL),
     ("runner_weekly_deliveries", pizza.runner_weekly_deliveries, delivery.RUNNER_WEEKLY_DELIVERIES_SQL),
     ("customer_repeat_orders", pizza.customer_repeat_orders, orders.CUSTOMER_REPEAT_ORDERS_SQL),
+    ("cancellation_rate_by_hour", pizza.cancellation_rate_by_hour, orders.CANCELLATION_RATE_BY_HOUR_SQL),
 ]
 
 
