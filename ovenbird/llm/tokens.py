@@ -4,48 +4,28 @@ from __future__ import annotations
 
 import base64
 
+import numpy as np
+
 # How these vocabularies split a text into pieces before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class TokenEncoder(dict):
+class TokenEncoder:
     """Encodes texts with a rank file (``*.tiktoken``): one base64 token and its id per line.
 
-    A space between two non-space characters always starts a new piece, so words are encoded
-    one by one and the ids of up to ``remember`` words are kept. A text with other white space
-    beside a space is encoded as a whole. Special tokens in a text are ordinary text.
+    Special tokens in a text are ordinary text.
     """
 
-    def __init__(self, ranks_path: str, id_bytes: int = 4, remember: int = 300_000):
+    def __init__(self, ranks_path: str, id_bytes: int = 4):
         import tiktoken
 
-        super().__init__()
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding(
+        self._ids = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        ).encode_ordinary
         self._dtype = f"<u{id_bytes}"
-        self._remember = remember
-
-    def _whole(self, text: str) -> bytes:
-        import numpy as np
-
-        return np.array(self._encoding.encode_ordinary(text), self._dtype).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise ValueError("white space beside a space")
-        ids = self._whole(" " + word)
-        if len(self) < self._remember and len(word) <= 40:
-            self[word] = ids
-        return ids
 
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if rest and (not first or first[-1].isspace()):
-            return self._whole(text)
-        try:
-            return self._whole(first) + b"".join(map(self.__getitem__, rest))
-        except ValueError:
-            return self._whole(text)
+        ids = self._ids(text)
+        return np.fromiter(ids, self._dtype, len(ids)).tobytes()
