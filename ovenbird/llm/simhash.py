@@ -226,7 +226,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
 
     Of rows repeated with the same id, one is kept; rows with a NULL id are all kept.
     """
-    groups = simhash_groups(docs.where(F.col(id_col).isNotNull()), id_col=id_col, **options)
+    known = docs.where(F.col(id_col).isNotNull())
+    groups = stored(simhash_groups(known, id_col=id_col, **options))
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    known = docs.where(F.col(id_col).isNotNull()).join(copies, id_col, "left_anti").dropDuplicates([id_col])
-    return known.select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
+    repeated = groups.groupBy(id_col).count().where("count > 1").select(id_col)
+    kept = known.join(copies, id_col, "left_anti").select(*docs.columns)
+    once = kept.join(repeated, id_col, "left_anti").select(*docs.columns)
+    several = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    return once.union(several).union(docs.where(F.col(id_col).isNull()))
