@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.llm import mixing, packing, pii, simhash, toxicity
 from ovenbird.llm.jobs import tokenizer_file
+from ovenbird.llm.samples import labelled_sample
 from ovenbird.llm.storage import read, stored
 
 
@@ -25,8 +26,8 @@ def _marked(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the toxicity model, fitted on the labelled ones, calls toxic."""
-    labels = read(spark, sf_dir, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
-    model = toxicity.fit_severity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    sample = labelled_sample(docs, read(spark, sf_dir, "labels"), "toxic", toxicity.SAMPLE_ROWS, balanced=True)
+    model = toxicity.fit_severity(sample)
     kept = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), "text")
     scored = toxicity.score_severity(kept, model)
     return scored.where(~F.col("toxic")).select("row.*")

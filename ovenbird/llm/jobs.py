@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.llm import cross_polytope, lattice, mixing, packing, pii, quality, simhash, toxicity
+from ovenbird.llm.samples import labelled_sample
 from ovenbird.llm.storage import read
 
 
@@ -25,15 +26,11 @@ def held_out() -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
-def _labelled(spark: SparkSession, data_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    labels = read(spark, data_dir, "labels").where(F.col(label).isNotNull() & ~held_out())
-    return docs.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
-
-
 def toxic_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity, likeliest grade and a toxic mark for every document."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_severity(_labelled(spark, data_dir, docs, "toxic"))
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    model = toxicity.fit_severity(labelled_sample(docs, labels, "toxic", toxicity.SAMPLE_ROWS, balanced=True))
     return toxicity.score_severity(docs, model)
 
 
@@ -72,7 +69,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, from a model that did not see the held-out labels."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    model = quality.fit_quality(_labelled(spark, data_dir, docs, "quality"))
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    model = quality.fit_quality(labelled_sample(docs, labels, "quality", quality.SAMPLE_ROWS))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 from ovenbird.llm.storage import map_texts, replacing
 
 WORD_BUCKETS = 1024
-# Labelled texts that a model is fitted on, at most.
+# Labels that a model is fitted on, at most.
 SAMPLE_ROWS = 12_000
 
 _SYMBOLS = np.frombuffer(b"!#$%&*+/<=>@[\\]^_`{|}~", np.uint8)
@@ -94,21 +94,10 @@ def fit_machine(
     return model
 
 
-def fit_quality(
-    labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, text_col: str = "text", label_col: str = "quality"
-) -> FactorisationMachine:
-    """A machine fitted on at most ``sample_rows`` texts with a 0/1 label, chosen by hash.
-
-    Rows without a label are left out; NULL texts count as empty. Without labels every text scores 0.5.
-    """
-    chosen = (
-        labelled.where(F.col(label_col).isNotNull())
-        .select(text_col, F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("_pick"))
-        .orderBy("_pick")
-        .limit(sample_rows)
-        .drop("_pick")
-    )
-    schema = StructType([*[f for f in chosen.schema.fields if f.name == "label"], StructField("x", BinaryType())])
+def fit_quality(sample: DataFrame, text_col: str = "text", label_col: str = "label") -> FactorisationMachine:
+    """A machine fitted on a bounded sample of texts with a 0/1 label. Without any, every text scores 0.5."""
+    chosen = sample.select(text_col, F.col(label_col).cast("int").alias("label"))
+    schema = StructType([chosen.schema["label"], StructField("x", BinaryType())])
     rows = map_texts(
         chosen, text_col, schema, lambda: lambda texts: [(text_features(t).astype(np.float32).tobytes(),) for t in texts]
     ).toPandas()

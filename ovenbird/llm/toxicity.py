@@ -12,10 +12,10 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, S
 
 from ovenbird.llm.storage import map_texts, replacing, stored
 
-# Labelled texts that a model is fitted on, at most.
-SAMPLE_ROWS = 20_000
+# Labels that a model is fitted on, at most.
+SAMPLE_ROWS = 16_000
 # Features kept for fitting, those that tell most about the grade first.
-MAX_FEATURES = 5_000
+MAX_FEATURES = 2_000
 # Word scores that a task remembers.
 REMEMBERED_WORDS = 300_000
 PREFIXES = (4, 5)
@@ -102,26 +102,17 @@ def best_cut(scores: np.ndarray, positive: np.ndarray) -> float:
 
 
 def fit_severity(
-    labelled: DataFrame,
-    sample_rows: int = SAMPLE_ROWS,
-    text_col: str = "text",
-    toxic_col: str = "toxic",
-    doses: tuple[int, ...] = (1, 4, 8),
+    sample: DataFrame, text_col: str = "text", label_col: str = "label", doses: tuple[int, ...] = (1, 4, 8)
 ) -> SeverityModel:
-    """A model fitted on at most ``sample_rows`` texts with a label (0 or 1), a quarter toxic.
+    """A model fitted on a bounded sample of texts with a label, 1 for toxic ones and 0 for others.
 
     Labels only tell toxic texts from others, so grades come from the dose: toxic texts with
     at least ``doses[g - 1]`` distinct words with a stem found almost only in toxic texts get
-    grade g, other toxic texts grade 1, and the rest 0. Of repeated texts one is used; rows
-    without a text or label are left out. Without both toxic and
-    other rows nothing can be learned, and no text is called toxic.
+    grade g, other toxic texts grade 1, and the rest 0. Without both toxic and other
+    texts nothing can be learned, and no text is called toxic. Only features found in toxic texts
+    for the most part are looked at, up to ``MAX_FEATURES`` of them.
     """
-    usable = labelled.where(F.col(toxic_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        text_col, (F.col(toxic_col) > 0).cast("int").alias("toxic"), F.xxhash64(text_col).alias("_pick")
-    )
-    parts = [(1, sample_rows // 4), (0, sample_rows - sample_rows // 4)]
-    toxic_part, other = (usable.where(F.col("toxic") == t).orderBy("_pick").limit(n) for t, n in parts)
-    chosen = toxic_part.union(other).dropDuplicates(["_pick"]).repartition("_pick")
+    chosen = sample.select(text_col, F.col(label_col).alias("toxic"), F.xxhash64(text_col).alias("_pick"))
 
     def start():
         def compute(texts: list) -> list[tuple]:
@@ -141,27 +132,25 @@ def fit_severity(
     )
     rate = toxic / total
     seen = pairs.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t")).where(
-        (F.col("n") >= max(5, toxic // 250)) & (F.col("t") > F.col("n") * rate)
+        (F.col("n") >= max(5, toxic // 250)) & (F.col("t") > F.col("n") * (1 + rate) / 2)
     )
     surprise = (F.col("t") - F.col("n") * rate) ** 2 / (F.col("n") * rate * (1 - rate))
     best = seen.withColumn("surprise", surprise).where("surprise > 20").orderBy(F.desc("surprise"), "feature").limit(MAX_FEATURES)
     known = best.toPandas()
-    used = pairs.join(F.broadcast(best.select("feature")), "feature").toPandas()
+    numbers = sample.sparkSession.createDataFrame([*enumerate(known["feature"].tolist())], "number int, feature string")
+    used = pairs.join(F.broadcast(numbers), "feature").select("_pick", "number", "times").toPandas()
     texts = features.select("_pick", "toxic").toPandas()
     stems = known["feature"].str.endswith("*") & (known["feature"].str.len() == PREFIXES[0] + 1)
-    telling = used["feature"].isin(known.loc[stems & (known["t"] >= 0.98 * known["n"]), "feature"])
+    telling = (stems & (known["t"] >= 0.98 * known["n"])).to_numpy()[used["number"]]
     dose = used[telling].groupby("_pick")["times"].sum()
     level = np.searchsorted(doses, texts["_pick"].map(dose).fillna(0), side="right").clip(1)
-    grades = np.where(texts["toxic"] > 0, level, 0)
-    grades = np.unique(grades, return_inverse=True)[1]
-    place = dict(zip(texts["_pick"], range(len(texts)), strict=True))
-    column = dict(zip(known["feature"], range(len(known)), strict=True))
-    rows, columns = used["_pick"].map(place).to_numpy(int), used["feature"].map(column).to_numpy(int)
-    times = used["times"].to_numpy(float)
+    grades = np.unique(np.where(texts["toxic"] > 0, level, 0), return_inverse=True)[1]
+    rows = np.searchsorted(texts["_pick"], used["_pick"], sorter=(order := np.argsort(texts["_pick"].to_numpy())))
+    rows, columns, times = order[rows], used["number"].to_numpy(int), used["times"].to_numpy(float)
     thresholds, weights = fit_cumulative_link(rows, columns, times, grades, len(known))
     scores = np.bincount(rows, times * weights[columns], len(texts)) if len(rows) else np.zeros(len(texts))
     cut = best_cut(scores, texts["toxic"].to_numpy() > 0) if scores.any() else np.inf
-    return SeverityModel(thresholds, {f: float(weights[c]) for f, c in column.items() if weights[c]}, cut)
+    return SeverityModel(thresholds, {f: float(w) for f, w in zip(known["feature"], weights, strict=True) if w}, cut)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
