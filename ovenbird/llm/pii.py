@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -104,15 +104,20 @@ def revealing_terms(docs: DataFrame, text_col: str, window: int = 60, contexts:
         .agg(F.count_distinct("text").alias("both"), F.count_distinct("around").alias("ways"))
         .where(F.col("ways") >= contexts)
     )
-    pairs = stored(pairs)
+    information = -F.log2(F.col("holding") / F.lit(max(docs.count(), 1)))
+
+    def discloses(texts: str) -> Column:
+        return (information > 0) & (1 + F.log2(F.col("both") / F.col(texts)) / information >= disclosure)
+
+    # Texts with a word beside any value are some of those that hold it, so common words that
+    # stand beside many values are settled here, before words are counted in all texts.
+    beside = mentions.select("text", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("text").alias("beside"))
+    pairs = stored(pairs.join(beside, "term").where(discloses("beside")))
     if pairs.isEmpty():
         return pairs.select("term")
-    total = docs.count()
     held = text_terms(docs.select(text_col), text_col).join(pairs.select("term").distinct(), "term", "left_semi")
     known = pairs.join(held.groupBy("term").agg(F.count(F.lit(1)).alias("texts")), "term")
-    missing = -F.log2(F.col("both") / F.col("texts"))
-    information = -F.log2(F.col("holding") / F.lit(total))
-    return stored(known.where((information > 0) & (1 - missing / information >= disclosure)).select("term").distinct())
+    return stored(known.where(discloses("texts")).select("term").distinct())
 
 
 def text_terms(docs: DataFrame, text_col: str) -> DataFrame:
