@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.operators import ratings as rating_ops
-from ovenbird.sources.stages import RatingsTable, read_parquet_or_none
+from ovenbird.sources.stages import RatingsTable
 from ovenbird.sources.tables import output_dir, read_table, shared_dir
 
 
@@ -27,27 +27,40 @@ def load_submissions(
     spark: SparkSession, submissions: DataFrame, table: RatingsTable, load_time: dt.datetime | None = None
 ) -> DataFrame:
     """Validate and append ``submissions``; return the stored table read back."""
-    load_time = load_time or dt.datetime.now().replace(microsecond=0)
-    shared_dir(spark)  # numbering checkpoints its partitions into the shared folder
     stored = table.stored()
     accepted = rating_ops.accepted_ratings(submissions)
-    rejected = rating_ops.rejected_batches(submissions)
+    rejected = rating_ops.rejected_batches(submissions).join(table.rejected(), "batch_id", "left_anti")
     after_id = 0
     if stored is not None:
-        done = stored.select("batch_id").distinct()
-        accepted = accepted.join(done, "batch_id", "left_anti")
+        accepted = accepted.join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
         after_id = stored.agg(F.max("rating_id")).first()[0] or 0
-        reported = read_parquet_or_none(spark, table.rejections)
-        if reported is not None:
-            rejected = rejected.join(reported, "batch_id", "left_anti")
-    new_rows = accepted.count()
-    if new_rows:
-        numbered = rating_ops.number_ratings(accepted, after_id, new_rows).withColumn(
-            # Written as text so the zoneless load time never passes through a time zone.
-            "rating_time", F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
-        )
-        table.append(numbered)
-    table.report_rejections(rejected)
+    if not accepted.isEmpty() or not rejected.isEmpty():
+        table.publish(_numbered(spark, accepted, load_time, after_id), rejected)
+    return table.read()
+
+
+def _numbered(spark: SparkSession, accepted: DataFrame, load_time: dt.datetime | None, after_id: int = 0) -> DataFrame:
+    shared_dir(spark)  # numbering checkpoints its partitions into the shared folder
+    load_time = load_time or dt.datetime.now().replace(microsecond=0)
+    return rating_ops.number_ratings(accepted, after_id).withColumn(
+        # Written as text so the zoneless load time never passes through a time zone.
+        "rating_time", F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
+    )
+
+
+def replace_ratings(
+    spark: SparkSession, submissions: DataFrame, table: RatingsTable, load_time: dt.datetime | None = None
+) -> DataFrame:
+    """Judge and number all ``submissions`` anew and publish them in place of what was stored.
+
+    Late rows thus count in their batch, whenever they come: they can add to it, or have it
+    rejected. Batches stored before keep their load time.
+    """
+    numbered = _numbered(spark, rating_ops.accepted_ratings(submissions), load_time)
+    if (stored := table.stored()) is not None:
+        known = stored.groupBy("batch_id").agg(F.min("rating_time").alias("known_time"))
+        numbered = numbered.join(known, "batch_id", "left").withColumn("rating_time", F.coalesce("known_time", "rating_time"))
+    table.publish(numbered, rating_ops.rejected_batches(submissions), replaces=True)
     return table.read()
 
 

@@ -18,13 +18,14 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 from ovenbird.sources.schemas import RATINGS
 
 _COMMITS = StructType(
     [StructField("run_id", StringType(), False), StructField("committed_at", TimestampNTZType(), False)]
 )
+_LOADS = StructType([*_COMMITS.fields, StructField("replaces", BooleanType(), False)])
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -88,46 +89,45 @@ class StageStore:
 
 
 class RatingsTable:
-    """The append-only ratings table with its rejected-batch report beside it.
+    """The ratings table with its rejected-batch report beside it.
 
-    Each load writes its rows to a folder of its own and is published by appending one
-    row to ``_loads``; readers read only published loads. A load interrupted while Spark
-    commits its files is therefore never half visible, and the next run reloads its
-    batches in full.
+    Each load writes its ratings and the batches it rejected to folders of their own, and one
+    row in ``_loads`` publishes both. Readers see only published loads, so a load that is
+    stopped at any point is not visible at all, and the next run repeats it in full. A load that
+    ``replaces`` makes readers leave out all loads before it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = f"{self.root}/ratings"
-        self.rejections = f"{self.root}/rejected_batches"
 
-    def _published(self) -> list[str]:
+    def _published(self, name: str) -> list[str]:
         # One row per load run (not per rating), so listing the folders stays small.
-        loads = read_parquet_or_none(self.spark, f"{self.table}/_loads", _COMMITS)
+        loads = read_parquet_or_none(self.spark, f"{self.root}/_loads", _LOADS)
         if loads is None:
             return []
-        return [f"{self.table}/loads/{r[0]}" for r in loads.select("run_id").distinct().orderBy("run_id").collect()]
+        runs = loads.distinct().orderBy("committed_at", "run_id").collect()
+        first = max((i for i, run in enumerate(runs) if run.replaces), default=0)
+        return [f"{self.root}/loads/{run.run_id}/{name}" for run in runs[first:]]
 
     def stored(self) -> DataFrame | None:
-        paths = self._published()
+        paths = self._published("ratings")
         return self.spark.read.schema(RATINGS).parquet(*paths) if paths else None
 
-    def append(self, rows: DataFrame) -> None:
-        load_id = StageStore(self.spark, self.table).new_run()
-        rows.select(*RATINGS.fieldNames()).write.mode("errorifexists").parquet(f"{self.table}/loads/{load_id}")
-        row = [(load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.table}/_loads")
-
-    def report_rejections(self, batch_ids: DataFrame) -> None:
-        batch_ids.select("batch_id").write.mode("append").parquet(self.rejections)
+    def publish(self, rows: DataFrame, rejected: DataFrame, replaces: bool = False) -> None:
+        load_id = StageStore(self.spark, self.root).new_run()
+        folder = f"{self.root}/loads/{load_id}"
+        rows.select(*RATINGS.fieldNames()).write.parquet(f"{folder}/ratings")
+        rejected.select("batch_id").write.parquet(f"{folder}/rejected")
+        row = [(load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), replaces)]
+        self.spark.createDataFrame(row, _LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
 
     def rejected(self) -> DataFrame:
         """Distinct ids of the submission batches rejected so far."""
-        reported = read_parquet_or_none(self.spark, self.rejections)
-        if reported is None:
+        paths = self._published("rejected")
+        if not paths:
             return self.spark.createDataFrame([], "batch_id bigint")
-        return reported.select("batch_id").distinct()
+        return self.spark.read.schema("batch_id bigint").parquet(*paths).distinct()
 
     def read(self) -> DataFrame:
         stored = self.stored()

@@ -1,22 +1,28 @@
 """Streaming sources and an idempotent changelog sink.
 
 Sources read a feed folder as a file stream with the feed's declared schema. Sinks are
-append-only: each micro-batch lands in a folder named by its epoch, written once; a batch
-replayed after a restart finds its folder and is skipped, so nothing is stored twice and
-nothing is ever overwritten or deleted.
+append-only: each micro-batch lands in a new folder and counts once its commit row is stored.
+A batch replayed after a restart is skipped if it was committed and written anew if not, so
+nothing is stored twice, lost, or ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ovenbird.sources.schemas import RAW_TABLES
 from ovenbird.sources.stages import read_parquet_or_none
 
 
+_COMMIT = StructType([StructField("epoch", LongType()), StructField("attempt", StringType())])
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw feed as a stream. ``<data_dir>/<name>.parquet`` may be a single file or a
     folder of part files: the path is given as a one-character glob (``...parque[t]``),
@@ -41,7 +47,7 @@ class Changelog:
     """Per-key results of a streaming aggregation, appended once per micro-batch.
 
     Changes land in ``changes/epoch=N``. Every ``compact_every`` micro-batches the current
-    value of every key is written once as ``snapshots/upto=N``, so ``latest()`` reads the
+    value of every key is written once as ``snapshots/epoch=N``, so ``latest()`` reads the
     newest snapshot plus only the later changes (pruned by the epoch folder) instead of
     the whole history. Snapshots are new folders too: nothing is overwritten or deleted.
 
@@ -57,24 +63,40 @@ class Changelog:
         self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        target = f"{self.path}/changes/epoch={epoch_id}"
-        if read_parquet_or_none(self.spark, target) is None:
-            batch.write.mode("errorifexists").parquet(target)
+        self._write_once("changes", epoch_id, lambda: batch)
         if self.keys and self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
             self.compact(epoch_id)
 
+    def _write_once(self, kind: str, epoch: int, rows: Callable[[], DataFrame]) -> None:
+        """Store ``rows`` unless that was done before. Each attempt has a folder of its own and
+        counts once its commit row is there, so a stop at any point leaves nothing half visible."""
+        commits = self._commits(kind)
+        if commits is not None and not commits.where(F.col("epoch") == epoch).isEmpty():
+            return
+        attempt = f"try-{uuid.uuid4().hex}"
+        rows().write.parquet(f"{self.path}/{kind}/epoch={epoch}/attempt={attempt}")
+        commit = self.spark.createDataFrame([(int(epoch), attempt)], _COMMIT)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits-{kind}")
+
+    def _commits(self, kind: str) -> DataFrame | None:
+        """One committed attempt per epoch."""
+        commits = read_parquet_or_none(self.spark, f"{self.path}/commits-{kind}", _COMMIT)
+        return None if commits is None else commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+
+    def _committed(self, kind: str) -> DataFrame | None:
+        commits = self._commits(kind)
+        if commits is None:
+            return None
+        columns = [*self.schema.fields, *_COMMIT.fields]
+        stored = self.spark.read.schema(StructType(columns)).parquet(f"{self.path}/{kind}")
+        return stored.join(commits, ["epoch", "attempt"], "left_semi").select(*self.schema.fieldNames(), "epoch")
+
     def history(self) -> DataFrame | None:
         """Every change row with its ``epoch``."""
-        return read_parquet_or_none(self.spark, f"{self.path}/changes")
-
-    def _snapshot_epoch(self) -> int | None:
-        snaps = read_parquet_or_none(self.spark, f"{self.path}/snapshots")
-        return None if snaps is None else snaps.agg(F.max("upto")).first()[0]
+        return self._committed("changes")
 
     def compact(self, upto: int) -> None:
-        target = f"{self.path}/snapshots/upto={upto}"
-        if read_parquet_or_none(self.spark, target) is None:
-            self._current(upto).drop("epoch").write.mode("errorifexists").parquet(target)
+        self._write_once("snapshots", upto, lambda: self._current(upto).drop("epoch"))
 
     def _current(self, upto: int | None = None) -> DataFrame | None:
         changes = self.history()
@@ -82,9 +104,10 @@ class Changelog:
             return None
         if upto is not None:
             changes = changes.where(F.col("epoch") <= upto)
-        base = self._snapshot_epoch()
+        snapshots = self._commits("snapshots")
+        base = None if snapshots is None else snapshots.agg(F.max("epoch")).first()[0]
         if base is not None and (upto is None or base <= upto):
-            snapshot = self.spark.read.parquet(f"{self.path}/snapshots/upto={base}").withColumn("epoch", F.lit(base))
+            snapshot = self._committed("snapshots").where(F.col("epoch") == base)
             changes = snapshot.unionByName(changes.where(F.col("epoch") > base))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         return (

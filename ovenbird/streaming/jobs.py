@@ -14,8 +14,6 @@ checkpoint. Pass ``trigger={"processingTime": "1 minute"}`` to keep it running i
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -184,74 +182,29 @@ def streaming_runner_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_runner_revenue(spark, data_dir, output_dir(spark, "streaming_runner_revenue", data_dir))
 
 
-# Ratings load.
-# A batch counts as complete once the stream has moved this far past its latest row.
-BATCH_CLOSE_AFTER = dt.timedelta(days=14)
-
-
-def run_ratings_load(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    trigger=None,
-    max_files=None,
-    close_after: dt.timedelta = BATCH_CLOSE_AFTER,
-    finish: bool = True,
-) -> DataFrame:
-    """Validate and append rating batches as submissions stream in.
-
-    Submissions arrive in ``submitted_at`` order, but a batch's rows may interleave with
-    the next batch's. Each micro-batch lands once in an append-only landing table; then
-    the batches that are complete - no new row for ``close_after`` of stream time - are
-    validated whole and numbered after the stored ids, but only as a prefix in batch
-    order, stopping at the first batch still open, so ids come out as one whole load
-    would give them. ``finish=True`` declares the input complete: after the stream
-    drains, the batches still open are loaded too. A stop before that leaves them open for
-    the next run.
+_UPTO = StructType([StructField("upto", LongType())])
+
+
+def run_ratings_load(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> DataFrame:
+    """Validate and store rating batches as submissions stream in.
+
+    Micro-batches only land their rows. Once the stream has drained, all landed rows are judged
+    and numbered together and published as a new version of the table. So a batch is judged on
+    all its rows however late they come, and any number of runs gives the rows that one whole
+    load would. A run that finds no new rows publishes nothing.
     """
     table = RatingsTable(spark, f"{root}/table")
     landed = Changelog(spark, f"{root}/landing", [], RATING_SUBMISSIONS)
-
-    def handled_up_to() -> int | None:
-        marks = [
-            df.agg(F.max("batch_id")).first()[0]
-            for df in (table.stored(), read_parquet_or_none(spark, table.rejections))
-            if df is not None
-        ]
-        marks = [m for m in marks if m is not None]
-        return max(marks) if marks else None
-
-    def load_complete(final: bool) -> None:
-        history = landed.history()
-        if history is None:
-            return
-        history = history.drop("epoch")
-        pending = history
-        done = handled_up_to()
-        if done is not None:
-            pending = pending.where(F.col("batch_id") > done)
-        if not final:
-            horizon = history.agg(F.max("submitted_at")).first()[0]
-            if horizon is None:
-                return
-            still_open = (
-                pending.groupBy("batch_id")
-                .agg(F.max("submitted_at").alias("last"))
-                .where(F.col("last") > F.lit(horizon - close_after))
-                .agg(F.min("batch_id"))
-                .first()[0]
-            )
-            if still_open is not None:
-                pending = pending.where(F.col("batch_id") < still_open)
-        rating_jobs.load_submissions(spark, pending, table, dt.datetime.now().replace(microsecond=0))
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        landed.write_batch(batch, epoch_id)
-        load_complete(final=False)
-
     subs = read_stream(spark, data_dir, "rating_submissions", max_files)
-    run_to_end(_start(subs, sink, f"{root}/_checkpoint", mode="append", trigger=trigger))
-    load_complete(final=finish)
+    run_to_end(_start(subs, landed.write_batch, f"{root}/_checkpoint", mode="append", trigger=trigger))
+    history = landed.history()
+    if history is None:
+        return table.read()
+    known, seen = Changelog(spark, f"{root}/published", [], _UPTO), history.agg(F.max("epoch")).first()[0]
+    marks = known.history()
+    if seen is not None and (marks is None or marks.where(F.col("upto") == seen).isEmpty()):
+        rating_jobs.replace_ratings(spark, history.drop("epoch"), table)
+        known.write_batch(spark.createDataFrame([(seen,)], _UPTO), seen)
     return table.read()
 
 

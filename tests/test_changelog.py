@@ -21,3 +21,17 @@ def test_latest_value_per_key_survives_compaction_and_replays(spark, tmp_path):
     # Key 0 comes from the change after the epoch-6 snapshot, the others from the snapshot.
     assert got == [(-1, 5), (0, 70), (1, 61), (2, 62), (3, 33)]
     assert log.history().where("epoch = 5").count() == 2 + 1
+
+
+def test_a_stopped_write_is_repeated_in_full(spark, tmp_path):
+    log = Changelog(spark, str(tmp_path / "log"), ["k"], SCHEMA, compact_every=2)
+    rows = spark.createDataFrame([(1, 1), (2, 2)], SCHEMA)
+    for kind in ("changes", "snapshots"):
+        # What a hard stop leaves: an attempt that was never committed, with some of its files.
+        left = tmp_path / "log" / kind / "epoch=2" / "attempt=try-stopped"
+        rows.limit(1).write.parquet(str(left))
+        (left / "_temporary" / "0").mkdir(parents=True)
+    log.write_batch(rows, 2)
+    log.write_batch(rows, 2)
+    assert sorted(map(tuple, log.latest().collect())) == [(1, 1), (2, 2)]
+    assert log.history().count() == 2

@@ -88,7 +88,7 @@ def test_rejected_batches_are_reported_once(spark, odd_dir, tmp_path):
     rating_jobs.load_submissions(spark, subs, table, dt.datetime(2022, 1, 1))
     rating_jobs.load_submissions(spark, subs, table, dt.datetime(2022, 1, 2))
     violating = {r[0] for r in rating_jobs.rating_batch_violations(spark, odd_dir).select("batch_id").collect()}
-    reported = [r[0] for r in spark.read.parquet(table.rejections).collect()]
+    reported = [r[0] for r in table.rejected().collect()]
     assert sorted(reported) == sorted(violating)
     assert {r[0] for r in table.rejected().collect()} == violating
     stored = {r[0] for r in table.stored().select("batch_id").distinct().collect()}

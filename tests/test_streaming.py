@@ -1,6 +1,7 @@
 """Streaming jobs: processed in several micro-batches, stopped and restarted half-way, they
 end with exactly the rows of the batch queries over the whole tables."""
 
+import datetime as dt
 import time
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import normalise
 from ovenbird.plans import pizza, restaurant
 from ovenbird.plans import ratings as rating_jobs
+from ovenbird.sources.schemas import RATING_SUBMISSIONS
 from ovenbird.sources.stages import RatingsTable
 from ovenbird.streaming import jobs
 
@@ -60,10 +62,7 @@ def test_streams_resume_and_match_batch(spark, feeds, tmp_path):
         "ratings": jobs.run_ratings_load,
     }
     for key, run in runners.items():
-        if key == "ratings":
-            run(spark, data, str(tmp_path / key), max_files=1, finish=False)
-        else:
-            run(spark, data, str(tmp_path / key), max_files=1)
+        run(spark, data, str(tmp_path / key), max_files=1)
     add_rest()
     results = {key: run(spark, data, str(tmp_path / key), max_files=1) for key, run in runners.items()}
 
@@ -83,3 +82,24 @@ def test_streams_resume_and_match_batch(spark, feeds, tmp_path):
 
     again = jobs.run_customer_spend(spark, data, str(tmp_path / "spend"), max_files=1)
     assert _rows(again) == _rows(results["spend"])
+
+
+def test_late_rows_count_in_their_batch(spark, tmp_path):
+    schema = spark.createDataFrame([], RATING_SUBMISSIONS).schema
+    day = dt.datetime(2021, 1, 1)
+
+    def land(rows):
+        made = spark.createDataFrame(rows, schema)
+        made.coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "rating_submissions.parquet"))
+
+    def run():
+        got = jobs.run_ratings_load(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return sorted((r.rating_id, r.order_id, r.rating) for r in got.collect())
+
+    land([(1, 10, 5, 4, day), (2, 20, 5, 3, day + dt.timedelta(days=1))])
+    assert run() == [(1, 10, 4), (2, 20, 3)]
+    land([(1, 11, 5, 5, day + dt.timedelta(days=20))])  # late, and still part of batch 1
+    assert run() == [(1, 10, 4), (2, 11, 5), (3, 20, 3)]
+    land([(1, 12, 5, 9, day + dt.timedelta(days=40))])  # breaks a rule, so batch 1 is rejected
+    assert run() == run() == [(1, 20, 3)]
+    assert [r.batch_id for r in RatingsTable(spark, str(tmp_path / "out" / "table")).rejected().collect()] == [1]
