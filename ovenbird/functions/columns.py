@@ -25,6 +25,10 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimals that measurements may have.
+MEASURED_DECIMALS = 12
+
+
 def nullify(c: str | Column, placeholders=MISSING_PLACEHOLDERS) -> Column:
     """NULL when the text equals one of ``placeholders`` exactly (case-sensitive, untrimmed)."""
     c = col(c)
@@ -51,7 +55,10 @@ def measurement(c: str | Column, what: str = "measurement") -> Column:
     ``'null'`` becomes NULL. The first run of lower-case letters is dropped and the rest
     is read as a number; a value that still does not parse fails the job.
     """
-    return parse_or_fail(strip_first_lowercase_run(nullify(c, ("null",))), "double", what)
+    number = strip_first_lowercase_run(nullify(c, ("null",)))
+    # A cast would read the type suffixes of '25D' and '25F' as part of the number.
+    suffixed = F.concat(F.lit(f"unparsable {what}: '"), number, F.lit("'"))
+    return F.when(number.rlike("[dDfF]\\s*$"), F.raise_error(suffixed)).otherwise(parse_or_fail(number, "double", what))
 
 
 def id_list(c: str | Column) -> Column:
@@ -94,9 +101,12 @@ def money_text_2dp(amount: str | Column) -> Column:
 
 
 def wait_micros(pickup_text: str | Column, order_time: str | Column) -> Column:
-    """Microseconds from ``order_time`` to the pickup time written as text."""
-    pickup = col(pickup_text).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", col(order_time).cast("timestamp_ntz"), pickup)
+    """Microseconds from ``order_time`` to the pickup time written as text.
+
+    Both are zoneless and subtracted as they stand, whatever the session's time zone.
+    """
+    waited = col(pickup_text).cast("timestamp_ntz") - col(order_time).cast("timestamp_ntz")
+    return (waited.cast("interval second").cast("decimal(18,6)") * F.lit(_MICRO)).cast("long")
 
 
 def wait_minutes(pickup_text: str | Column, order_time: str | Column) -> Column:
@@ -105,13 +115,42 @@ def wait_minutes(pickup_text: str | Column, order_time: str | Column) -> Column:
 
 
 def micro_units(x: str | Column) -> Column:
-    """A measurement as an exact count of millionths (its text has at most six decimals)."""
+    """A measurement as an exact count of millionths; one with more than six decimals fails the job."""
+    lost = F.raise_error(F.concat(F.lit("too many digits in a measurement: "), col(x).cast("string")))
+    return F.when(whole_micros(x), _nearest_micro(x)).when(col(x).isNotNull(), lost.cast("long"))
+
+
+def _nearest_micro(x: str | Column) -> Column:
     return F.round(col(x) * F.lit(_MICRO)).cast("long")
 
 
+def whole_micros(x: str | Column) -> Column:
+    """Whether a measurement is written with six decimals at most."""
+    return _nearest_micro(x) / F.lit(float(_MICRO)) == col(x)
+
+
+def measured_ratio(num: str | Column, den: str | Column, factor: int = 1, places: int = 2) -> Column:
+    """``factor * num / den`` of two measurements, rounded half away from zero, exactly.
+
+    Measurements of six decimals at most are compared in whole millionths, which stays in long
+    arithmetic; others as decimals of all their digits.
+    """
+    fast = rounded_ratio(_nearest_micro(num) * F.lit(factor), _nearest_micro(den), places)
+    exact = rounded_ratio(exact_units(num) * F.lit(factor), exact_units(den), places)
+    return F.when(whole_micros(num) & whole_micros(den), fast).when(col(num).isNotNull() & col(den).isNotNull(), exact)
+
+
 def exact_decimal(x: str | Column) -> Column:
-    """A parsed measurement as the decimal number its text shows."""
-    return col(x).cast("decimal(18,6)")
+    """A parsed measurement as the decimal number its text shows; one with more than
+    ``MEASURED_DECIMALS`` decimals fails the job."""
+    value = col(x).cast(f"decimal(24,{MEASURED_DECIMALS})")
+    lost = F.raise_error(F.concat(F.lit("too many digits in a measurement: "), col(x).cast("string")))
+    return F.when(value.cast("double") == col(x), value).when(col(x).isNotNull(), lost.cast(f"decimal(24,{MEASURED_DECIMALS})"))
+
+
+def exact_units(x: str | Column) -> Column:
+    """A measurement as a whole number of its smallest possible parts."""
+    return (exact_decimal(x) * F.lit(10**MEASURED_DECIMALS)).cast("decimal(38,0)")
 
 
 def rounded_units(num: str | Column, den: str | Column, places: int = 2) -> Column:

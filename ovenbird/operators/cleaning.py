@@ -41,8 +41,12 @@ def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
 
 
 def dedupe_order_lines(clean_lines: DataFrame) -> DataFrame:
-    """Whole-row distinct of cleaned lines (NULL equals NULL): the ``lines`` stage."""
-    return clean_lines.select(*LINE_COLUMNS).distinct()
+    """Whole-row distinct of cleaned lines (NULL equals NULL): the ``lines`` stage.
+
+    Equal lines are of one order, so lines are dealt by order, and later joins and groupings
+    by order need no further shuffle. An order has few lines.
+    """
+    return clean_lines.select(*LINE_COLUMNS).repartition("order_id").distinct()
 
 
 def clean_deliveries(runner_orders: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from ovenbird.functions.columns import (
     day_offset_in_month,
     is_completed,
     is_not_cancelled,
+    MEASURED_DECIMALS,
+    exact_units,
+    measured_ratio,
     micro_units,
     percent,
     rounded_ratio,
@@ -99,7 +102,7 @@ def customer_avg_duration(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per customer, the mean *duration* (the column is named ``avg_dist``) over every line
     joined to its runs, no cancellation filter, rounded to a whole number, ties to even."""
     per_order = runs.groupBy("order_id").agg(
-        F.sum(micro_units("duration").cast("decimal(38,0)")).alias("s"), F.count("duration").alias("c")
+        F.sum(exact_units("duration")).alias("s"), F.count("duration").alias("c")
     )
     agg = (
         lines.select("order_id", "customer_id")
@@ -109,7 +112,7 @@ def customer_avg_duration(lines: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return agg.select(
         "customer_id",
-        F.when(F.col("c") > 0, rounded_ratio_half_even("s", F.col("c") * F.lit(1_000_000))).alias("avg_dist"),
+        F.when(F.col("c") > 0, rounded_ratio_half_even("s", F.col("c") * F.lit(10**MEASURED_DECIMALS))).alias("avg_dist"),
     ).orderBy(F.asc_nulls_last("customer_id"))
 
 
@@ -120,7 +123,7 @@ def delivery_duration_range(runs: DataFrame) -> DataFrame:
 
 def delivery_speeds(runs: DataFrame) -> DataFrame:
     """km/h of each completed run, one row per run (not averaged), sorted by runner."""
-    speed = rounded_ratio(micro_units("distance") * F.lit(60), micro_units("duration"))
+    speed = measured_ratio("distance", "duration", factor=60)
     # The speed is a second sort key so a runner with a large share of all deliveries is
     # spread over several range partitions instead of landing in one sort task.
     return (

@@ -11,17 +11,20 @@ after the left join, so they pass the completed test and earn under a NULL runne
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import (
-    decimal_lit,
-    exact_decimal,
+    MEASURED_DECIMALS,
+    exact_units,
     is_completed,
-    micro_units,
+    measured_ratio,
     money_text,
     money_text_2dp,
     rounded_ratio,
+    rounded_units,
     wait_micros,
 )
 from ovenbird.operators.cleaning import STAGES_CTE, round2_sql, run_copies
@@ -132,15 +135,17 @@ def runner_revenue_with_distance(
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    amount = (
-        F.col("price").cast("decimal(20,0)")
-        + decimal_lit(rate_per_km) * exact_decimal("distance") * F.col("rows").cast("decimal(20,0)")
-    ) * F.col("copies").cast("decimal(20,0)")
+    # Whole units are summed and divided once at the end, so nothing is rounded on the way.
+    per_km, scale = Decimal(rate_per_km).as_integer_ratio()
+    known, copies = F.col("distance").isNotNull(), F.col("copies").cast("decimal(20,0)")
+    driven = exact_units("distance") * (F.col("rows") * F.col("copies")).cast("decimal(20,0)")
+    whole = F.lit(scale * 10**MEASURED_DECIMALS).cast("decimal(38,0)")
+    cents = rounded_units(F.col("price").cast("decimal(20,0)") * whole + F.col("km") * F.lit(per_km), whole)
     return (
         per_order.join(run_copies(runs.where(is_completed("cancellation")), "runner_id", "distance"), "order_id")
         .groupBy("runner_id")
-        .agg(F.sum(amount).alias("amount"))
-        .select("runner_id", money_text_2dp("amount").alias("earnings"))
+        .agg(F.sum(F.when(known, F.col("price") * copies)).alias("price"), F.sum(driven).alias("km"))
+        .select("runner_id", money_text_2dp(cents.cast("decimal(20,0)") / F.lit(100)).alias("earnings"))
         .orderBy(F.asc_nulls_last("runner_id"))
     )
 
@@ -159,7 +164,7 @@ def delivery_report(mods: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
         .groupBy("order_id", "customer_id", "order_time", "runner_id", "pickup_time", "duration", "distance")
         .agg(F.sum(F.col("n") * F.col("copies")).cast("long").alias("pizzas"))
     )
-    speed = rounded_ratio(micro_units("distance") * F.lit(60), micro_units("duration"))
+    speed = measured_ratio("distance", "duration", factor=60)
     return grouped.join(ratings.select("order_id", "runner_id", "rating"), ["order_id", "runner_id"]).select(
         "order_id",
         "customer_id",

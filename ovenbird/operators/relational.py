@@ -45,10 +45,23 @@ def with_total(df: DataFrame, count_col: str, total_col: str, partition: Sequenc
     return df.withColumn(total_col, F.sum(count_col).over(Window.partitionBy(*partition)))
 
 
+# Copies of a row that one array counts out.
+COPIES_AT_ONCE = 2000
+
+
 def repeat_rows(df: DataFrame, times: str | Column) -> DataFrame:
-    """Emit each row ``times`` times (a generator: no shuffle)."""
-    t = F.col(times) if isinstance(times, str) else times
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), t.cast("int")))).drop("_copy")
+    """Emit each row ``times`` times (a generator: no shuffle).
+
+    The copies are counted out in chunks, and those in larger chunks, so no array has more
+    than ``COPIES_AT_ONCE`` entries for up to its cube of copies.
+    """
+    df = df.withColumn("_left", (F.col(times) if isinstance(times, str) else times).cast("long"))
+    for chunk in (COPIES_AT_ONCE**2, COPIES_AT_ONCE, 1):
+        size = F.lit(chunk).cast("long")
+        starts = F.sequence(F.lit(0).cast("long"), F.col("_left") - 1, size)
+        df = df.where("_left > 0").withColumn("_start", F.explode(starts))
+        df = df.withColumn("_left", F.least(size, F.col("_left") - F.col("_start")))
+    return df.drop("_left", "_start")
 
 
 # Rows per range partition when numbering rows; sizes the partition count to the data.

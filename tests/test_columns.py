@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenbird.functions import columns as C
+from ovenbird.operators import pricing, relational
 
 
 def one_col(spark, values, dtype="string"):
@@ -62,3 +63,38 @@ def test_money_text_and_cancellation_tests(spark):
 def test_two_place_money_text_rounds_half_away(spark):
     df = spark.createDataFrame([("82.6",), ("13",), ("1.005",)], "x string").select(F.col("x").cast("decimal(20,3)").alias("x"))
     assert [r[0] for r in df.select(C.money_text_2dp("x")).collect()] == ["$82.60", "$13.00", "$1.01"]
+
+
+def test_waits_do_not_depend_on_the_time_zone(spark):
+    row = spark.createDataFrame([("2021-03-14 03:10:00", "2021-03-14 02:30:00")], "p string, o string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/Los_Angeles"):  # clocks skip from 2 to 3 on that day
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert row.select(C.wait_minutes("p", F.col("o").cast("timestamp_ntz"))).first()[0] == 40.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_small_measurements_keep_their_digits(spark):
+    row = spark.createDataFrame([(0.00008335, 1.0, 1e-13)], "km double, min double, tiny double")
+    assert row.select(C.measured_ratio("km", "min", factor=60)).first()[0] == 0.01
+    with pytest.raises(Exception, match="too many digits"):
+        row.select(C.exact_units("tiny")).collect()
+    with pytest.raises(Exception, match="unparsable"):
+        spark.createDataFrame([("25D",)], "t string").select(C.measurement("t")).collect()
+
+
+def test_revenue_is_rounded_once(spark):
+    mods = spark.createDataFrame([(1, 2)], "order_id long, pizza_id long")
+    names = spark.createDataFrame([(2, "Vegetarian")], "pizza_id long, pizza_name string")
+    runs = spark.createDataFrame([(1, 7, 0.016666, None)], "order_id long, runner_id long, distance double, cancellation string")
+    got = pricing.runner_revenue_with_distance(mods, names, runs).collect()
+    assert [tuple(r) for r in got] == [(7, "$10.00")]
+
+
+@pytest.mark.parametrize("at_once", [3, 2000])
+def test_rows_are_repeated_in_chunks(spark, monkeypatch, at_once):
+    monkeypatch.setattr(relational, "COPIES_AT_ONCE", at_once)
+    rows = spark.createDataFrame([("a", 0), ("b", 1), ("c", 20)], "k string, n long")
+    assert {r.k: r["count"] for r in relational.repeat_rows(rows, "n").groupBy("k").count().collect()} == {"b": 1, "c": 20}
