@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from ovenbird.plans import pizza, ratings, restaurant, staging
+from ovenbird.plans import pizza, ratings, reports, restaurant, staging
 from ovenbird.streaming import jobs as streaming_jobs
 
-_MODULES = (restaurant, pizza, staging, ratings, streaming_jobs)
+_MODULES = (restaurant, pizza, staging, ratings, reports, streaming_jobs)
 
 
 def available_jobs() -> dict:
