@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from ovenbird.operators import loyalty
 
-# log2 of the sketch size: 2**14 buckets give about 0.8% relative standard error for a
-# global count (well inside a 2% bound); 2**12 suffices per group, where counts are small.
-GLOBAL_LG_K = 14
+# log2 of the sketch size: 2**16 buckets give about 0.4% relative standard error for a
+# global count, so an error of 2% is five deviations away; 2**12 suffices per group, where counts are small.
+GLOBAL_LG_K = 16
 PER_GROUP_LG_K = 12
 MERGE_FAN_IN = 1024
 
