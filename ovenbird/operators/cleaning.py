@@ -11,15 +11,17 @@
   (exclusion, extra) pair of a line, so a line with m exclusions and n extras becomes
   max(1, m) x max(1, n) rows, and later questions count or price those rows.
 
-All steps are narrow (no shuffle) except the whole-row distinct, which Spark runs as a
-map-side partial aggregate followed by one hash exchange on all six columns; hashing on
-every column keeps a hot customer or order spread across tasks. Unparsable numbers and
-list tokens fail the job through ANSI casts rather than turning into NULL.
+Questions that only count or price modifier rows take the number of rows from the lengths of
+the two lists (``modifier_rows``, ``weighted_entries``) and never build the pairs.
+
+All steps are narrow (no shuffle) except the whole-row distinct, which deals the lines by order
+once. Unparsable numbers and list tokens fail the job with a message naming them, whatever the
+session's ANSI setting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import id_list, measurement, nullify, token_list
@@ -101,6 +103,26 @@ def order_modifiers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _list_rows(ids: str) -> Column:
+    """Rows that a list gives when it is expanded: one per entry, or one if it is missing."""
+    return F.when(F.col(ids).isNull(), 1).otherwise(F.size(id_list(ids))).cast("long")
+
+
+def modifier_rows() -> Column:
+    """How many rows a line has in ``order_modifiers``."""
+    return _list_rows("exclusions") * _list_rows("extras")
+
+
+def weighted_entries(lines: DataFrame, ids: str, entry: str) -> DataFrame:
+    """One row per ``entry`` of the list ``ids`` of each line, NULL for a missing list.
+
+    ``rows`` says how many rows of ``order_modifiers`` carry the entry: one for each row that
+    the line's other list gives.
+    """
+    other = "exclusions" if ids == "extras" else "extras"
+    return lines.select("order_id", "customer_id", "pizza_id", _list_rows(other).alias("rows"), F.explode_outer(id_list(ids)).alias(entry))
+
+
 def order_modifiers_all(clean_lines: DataFrame) -> DataFrame:
     """``order_modifiers`` over cleaned lines that were not deduplicated."""
     return order_modifiers(clean_lines)

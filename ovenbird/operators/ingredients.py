@@ -1,7 +1,8 @@
-"""Ingredient questions over expanded modifier rows (``mods``) and recipes.
+"""Ingredient questions over order lines, their modifier rows (``mods``) and recipes.
 
 ``mods`` has one row per (exclusion, extra) pair of a line, so an extra is counted once per
-exclusion of its line and vice versa; the questions count those rows as they are. Topping
+exclusion of its line and vice versa. Questions that need one of the two lists expand only that
+one and weigh its entries by the other's length. Topping
 names are joined through ``pizza_toppings`` (30 rows, a fixed dimension that Spark's size
 check broadcasts), and name lists are joined with ',' in binary ascending order, so
 upper-case names sort before lower-case ones and ``2x...`` entries before letters.
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import id_list, is_completed
-from ovenbird.operators.cleaning import STAGES_CTE
+from ovenbird.operators.cleaning import STAGES_CTE, weighted_entries
 from ovenbird.operators.relational import top_one
 
 
@@ -37,23 +38,24 @@ def standard_ingredients(names: DataFrame, recipe: DataFrame, toppings: DataFram
     )
 
 
-def _top_modifier(mods: DataFrame, toppings: DataFrame, column: str) -> DataFrame:
+def _top_modifier(lines: DataFrame, toppings: DataFrame, ids: str) -> DataFrame:
     counts = (
-        mods.join(_names_of(toppings, column, "topping_name"), column)
+        weighted_entries(lines, ids, "topping_id")
+        .join(toppings, "topping_id")
         .groupBy("topping_name")
-        .agg(F.count(F.lit(1)).alias("purchase_count"))
+        .agg(F.sum("rows").alias("purchase_count"))
     )
     return top_one(counts, "purchase_count", "topping_name")
 
 
-def top_extra(mods: DataFrame, toppings: DataFrame) -> DataFrame:
+def top_extra(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """The topping name added as an extra on the most modifier rows; ties to the smallest name."""
-    return _top_modifier(mods, toppings, "extra")
+    return _top_modifier(lines, toppings, "extras")
 
 
-def top_exclusion(mods: DataFrame, toppings: DataFrame) -> DataFrame:
+def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """The topping name excluded on the most modifier rows; ties to the smallest name."""
-    return _top_modifier(mods, toppings, "exclusion")
+    return _top_modifier(lines, toppings, "exclusions")
 
 
 def order_item_labels(mods: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def order_item_labels(mods: DataFrame, toppings: DataFrame, names: DataFrame) ->
     )
 
 
-def order_extra_labels(mods: DataFrame, recipe: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
+def order_extra_labels(lines: DataFrame, recipe: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
     """Per (order, pizza name): ``Name : list`` of its distinct extras, each written
     ``2xName`` when the recipe already holds it. Base toppings and exclusions are ignored,
     and no extras gives ``'Name : '``."""
@@ -88,7 +90,7 @@ def order_extra_labels(mods: DataFrame, recipe: DataFrame, toppings: DataFrame,
         "pizza_id", F.col("topping").alias("extra"), F.concat(F.lit("2x"), "topping_name").alias("rel")
     )
     rows = (
-        mods.select("order_id", "pizza_id", "extra")
+        weighted_entries(lines, "extras", "extra")
         .join(_names_of(toppings, "extra", "ext_name"), "extra", "left")
         .join(names, "pizza_id", "left")
         .join(doubled, ["pizza_id", "extra"], "left")
@@ -103,11 +105,11 @@ def order_extra_labels(mods: DataFrame, recipe: DataFrame, toppings: DataFrame,
     )
 
 
-def order_extra_counts(mods: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
+def order_extra_counts(lines: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
     """Distinct extra ids per (order, pizza name, extra name); a line without extras gives
     ``qty`` 0 under a NULL name. Sorted by ``qty`` descending."""
     rows = (
-        mods.select("order_id", "pizza_id", "extra")
+        weighted_entries(lines, "extras", "extra")
         .join(_names_of(toppings, "extra", "ext_name"), "extra", "left")
         .join(names, "pizza_id", "left")
         .select("order_id", "pizza_name", "extra", "ext_name")

@@ -1,8 +1,8 @@
 """Revenue per runner and the delivery report.
 
-Revenue questions price each expanded modifier row, so a line with several exclusions and
-extras earns several times; that is how the questions are defined. Rows are priced and
-summed per order first, and only those per-order amounts meet ``runs`` (one exchange on
+Revenue questions price each modifier row, so a line with several exclusions and extras earns
+several times; that is how the questions are defined. A line's price is multiplied by its number
+of modifier rows, without building them. Lines are priced and summed per order first, and only those per-order amounts meet ``runs`` (one exchange on
 ``order_id`` per side), then one small aggregation per runner.
 
 Runner revenue keeps orders that never got a delivery row: their cancellation is NULL
@@ -27,7 +27,7 @@ from ovenbird.functions.columns import (
     rounded_units,
     wait_micros,
 )
-from ovenbird.operators.cleaning import STAGES_CTE, round2_sql, run_copies
+from ovenbird.operators.cleaning import STAGES_CTE, modifier_rows, round2_sql, run_copies, weighted_entries
 
 # Pizza prices: the named pizza earns the first price, every other pizza the second.
 PREMIUM_PIZZA = "Meatlovers"
@@ -57,7 +57,7 @@ def _amount_by_runner(per_order: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def runner_revenue_amounts(
-    mods: DataFrame,
+    lines: DataFrame,
     runs: DataFrame,
     names: DataFrame,
     premium: str = PREMIUM_PIZZA,
@@ -65,25 +65,22 @@ def runner_revenue_amounts(
     standard_price: int = STANDARD_PRICE,
 ) -> DataFrame:
     """(runner_id, amount): the integer revenue behind ``runner_revenue``."""
-    per_order = (
-        mods.join(names, "pizza_id", "left")
-        .groupBy("order_id")
-        .agg(F.sum(_premium_price(F.col("pizza_name"), premium, premium_price, standard_price)).alias("amount"))
-    )
+    price = _premium_price(F.col("pizza_name"), premium, premium_price, standard_price)
+    per_order = lines.join(names, "pizza_id", "left").groupBy("order_id").agg(F.sum(price * modifier_rows()).alias("amount"))
     return _amount_by_runner(per_order, runs)
 
 
-def runner_revenue(mods: DataFrame, runs: DataFrame, names: DataFrame, **prices) -> DataFrame:
+def runner_revenue(lines: DataFrame, runs: DataFrame, names: DataFrame, **prices) -> DataFrame:
     """Revenue per runner at fixed pizza prices, as ``'$n'``; sorted by runner, NULL last."""
     return (
-        runner_revenue_amounts(mods, runs, names, **prices)
+        runner_revenue_amounts(lines, runs, names, **prices)
         .select("runner_id", money_text("amount").alias("earnings"))
         .orderBy(F.asc_nulls_last("runner_id"))
     )
 
 
 def runner_revenue_with_extras(
-    mods: DataFrame,
+    lines: DataFrame,
     runs: DataFrame,
     names: DataFrame,
     toppings: DataFrame,
@@ -100,10 +97,11 @@ def runner_revenue_with_extras(
         price = F.when(F.col("pizza_name") == F.lit(name), F.lit(value) + F.when(cheese, surcharge).otherwise(0)).otherwise(price)
     extra_names = toppings.select(F.col("topping_id").alias("extra"), F.col("topping_name").alias("extra_name"))
     per_order = (
-        mods.join(names, "pizza_id", "left")
+        weighted_entries(lines, "extras", "extra")
+        .join(names, "pizza_id", "left")
         .join(extra_names, "extra", "left")
         .groupBy("order_id")
-        .agg(F.sum(price).alias("amount"))
+        .agg(F.sum(price * F.col("rows")).alias("amount"))
     )
     return (
         _amount_by_runner(per_order, runs)
@@ -113,7 +111,7 @@ def runner_revenue_with_extras(
 
 
 def runner_revenue_with_distance(
-    mods: DataFrame,
+    lines: DataFrame,
     names: DataFrame,
     runs: DataFrame,
     rate_per_km: str = RATE_PER_KM,
@@ -127,13 +125,11 @@ def runner_revenue_with_distance(
     Known pizzas and existing runs only (inner joins). A NULL distance makes its rows'
     amounts NULL, and they are skipped.
     """
+    price = _premium_price(F.col("pizza_name"), premium, premium_price, standard_price)
     per_order = (
-        mods.join(names, "pizza_id")
+        lines.join(names, "pizza_id")
         .groupBy("order_id")
-        .agg(
-            F.sum(_premium_price(F.col("pizza_name"), premium, premium_price, standard_price)).alias("price"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        .agg(F.sum(price * modifier_rows()).alias("price"), F.sum(modifier_rows()).alias("rows"))
     )
     # Whole units are summed and divided once at the end, so nothing is rounded on the way.
     per_km, scale = Decimal(rate_per_km).as_integer_ratio()
@@ -153,19 +149,15 @@ def runner_revenue_with_distance(
 def delivery_report(mods: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per completed, rated order: wait, duration, speed, modifier-row count and rating.
 
-    Modifier rows are counted per order before meeting the completed runs, then grouped by
-    the seven order-and-run columns; the ratings join keeps one row per matching rating
+    Modifier rows are counted per order, and equal delivery rows are collapsed, before the two
+    meet, so the joined rows are already one per order and delivery; the ratings join keeps one row per matching rating
     (NULL ratings included) and drops unrated orders.
     """
     per_order = mods.groupBy("order_id", "customer_id", "order_time").agg(F.count(F.lit(1)).alias("n"))
     done = run_copies(runs.where(is_completed("cancellation")), "runner_id", "pickup_time", "duration", "distance")
-    grouped = (
-        per_order.join(done, "order_id")
-        .groupBy("order_id", "customer_id", "order_time", "runner_id", "pickup_time", "duration", "distance")
-        .agg(F.sum(F.col("n") * F.col("copies")).cast("long").alias("pizzas"))
-    )
+    delivered = per_order.join(done, "order_id").withColumn("pizzas", F.col("n") * F.col("copies"))
     speed = measured_ratio("distance", "duration", factor=60)
-    return grouped.join(ratings.select("order_id", "runner_id", "rating"), ["order_id", "runner_id"]).select(
+    return delivered.join(ratings.select("order_id", "runner_id", "rating"), ["order_id", "runner_id"]).select(
         "order_id",
         "customer_id",
         "runner_id",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.functions.columns import id_list, is_completed, percent, rounded_ratio, wait_micros
-from ovenbird.operators.cleaning import STAGES_CTE, round2_sql, run_copies
+from ovenbird.functions.columns import is_completed, percent, rounded_ratio, wait_micros
+from ovenbird.operators.cleaning import STAGES_CTE, modifier_rows, round2_sql, run_copies
 from ovenbird.operators.pricing import PREMIUM_PIZZA, PREMIUM_PRICE, STANDARD_PRICE
 from ovenbird.operators.ratings import ACCEPTED_RATINGS_SQL, runner_rating_stats
 
@@ -28,13 +28,10 @@ def runner_scorecard(
     row per runner before the final joins.
     """
     price = F.when(F.col("pizza_name") == F.lit(PREMIUM_PIZZA), F.lit(PREMIUM_PRICE)).otherwise(F.lit(STANDARD_PRICE))
-    pairs = F.greatest(F.coalesce(F.size(id_list("exclusions")), F.lit(1)), F.lit(1)) * F.greatest(
-        F.coalesce(F.size(id_list("extras")), F.lit(1)), F.lit(1)
-    )
     per_order = (
         lines.join(names, "pizza_id", "left")
         .groupBy("order_id", "order_time")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(price * pairs).alias("amount"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(price * modifier_rows()).alias("amount"))
     )
     joined = per_order.join(run_copies(runs, "runner_id", "pickup_time", "cancellation"), "order_id", "left")
     wait = wait_micros("pickup_time", "order_time").cast("decimal(38,0)")

@@ -174,11 +174,11 @@ def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingredients.top_extra(mods(spark, data_dir), toppings(spark, data_dir))
+    return ingredients.top_extra(lines(spark, data_dir), toppings(spark, data_dir))
 
 
 def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingredients.top_exclusion(mods(spark, data_dir), toppings(spark, data_dir))
+    return ingredients.top_exclusion(lines(spark, data_dir), toppings(spark, data_dir))
 
 
 def order_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,12 +187,12 @@ def order_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_extra_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.order_extra_labels(
-        mods(spark, data_dir), recipe(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir)
+        lines(spark, data_dir), recipe(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir)
     )
 
 
 def order_extra_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingredients.order_extra_counts(mods(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir))
+    return ingredients.order_extra_counts(lines(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir))
 
 
 def ingredient_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,17 +203,17 @@ def ingredient_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Pricing.
 def runner_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.runner_revenue(mods(spark, data_dir), runs(spark, data_dir), names(spark, data_dir))
+    return pricing.runner_revenue(lines(spark, data_dir), runs(spark, data_dir), names(spark, data_dir))
 
 
 def runner_revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.runner_revenue_with_extras(
-        mods(spark, data_dir), runs(spark, data_dir), names(spark, data_dir), toppings(spark, data_dir)
+        lines(spark, data_dir), runs(spark, data_dir), names(spark, data_dir), toppings(spark, data_dir)
     )
 
 
 def runner_revenue_with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.runner_revenue_with_distance(mods(spark, data_dir), names(spark, data_dir), runs(spark, data_dir))
+    return pricing.runner_revenue_with_distance(lines(spark, data_dir), names(spark, data_dir), runs(spark, data_dir))
 
 
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +231,8 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the delivery staging and the ratings load, then report from the stored tables."""
     store = staging.run_delivery_staging(spark, data_dir)
     stored_ratings = rating_jobs.load_ratings(spark, data_dir)
-    return pricing.delivery_report(store.read("mods"), store.read("runs"), stored_ratings)
+    run_id = store.current_run()
+    return pricing.delivery_report(store.read("mods", run_id), store.read("runs", run_id), stored_ratings)
 
 
 def topping_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

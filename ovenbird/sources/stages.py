@@ -72,8 +72,10 @@ class StageStore:
         latest = commits.orderBy(F.desc("committed_at"), F.desc("run_id")).select("run_id").first()
         return None if latest is None else latest[0]
 
-    def read(self, name: str) -> DataFrame:
-        run_id = self.current_run()
+    def read(self, name: str, run_id: str | None = None) -> DataFrame:
+        """One stage of ``run_id``, by default of the current set. Stages that are used together
+        are read with one run id, as another run may publish its set in between."""
+        run_id = run_id or self.current_run()
         if run_id is None:
             raise FileNotFoundError(f"no committed stages under {self.root}")
         return self.spark.read.parquet(self.path(run_id, name))

@@ -155,10 +155,9 @@ def run_runner_revenue(spark: SparkSession, data_dir: str, root: str, trigger=No
     lines = deduplicated_lines(read_stream(spark, data_dir, "customer_orders", max_files))
     price = F.when(F.col("pizza_name") == F.lit(PREMIUM_PIZZA), F.lit(PREMIUM_PRICE)).otherwise(F.lit(STANDARD_PRICE))
     amounts = (
-        cleaning.order_modifiers(lines)
-        .join(names, "pizza_id", "left")
+        lines.join(names, "pizza_id", "left")
         .groupBy("order_id")
-        .agg(F.sum(price).cast("long").alias("amount"))
+        .agg(F.sum(price * cleaning.modifier_rows()).cast("long").alias("amount"))
     )
     runs = cleaning.clean_deliveries(read_stream(spark, data_dir, "runner_orders", max_files))
     order_runs = runs.groupBy("order_id", "runner_id", "cancellation").agg(F.count(F.lit(1)).alias("copies"))

@@ -86,10 +86,10 @@ def test_small_measurements_keep_their_digits(spark):
 
 
 def test_revenue_is_rounded_once(spark):
-    mods = spark.createDataFrame([(1, 2)], "order_id long, pizza_id long")
+    lines = spark.createDataFrame([(1, 2, None, None)], "order_id long, pizza_id long, exclusions string, extras string")
     names = spark.createDataFrame([(2, "Vegetarian")], "pizza_id long, pizza_name string")
     runs = spark.createDataFrame([(1, 7, 0.016666, None)], "order_id long, runner_id long, distance double, cancellation string")
-    got = pricing.runner_revenue_with_distance(mods, names, runs).collect()
+    got = pricing.runner_revenue_with_distance(lines, names, runs).collect()
     assert [tuple(r) for r in got] == [(7, "$10.00")]
 
 

@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ovenbird.operators import cleaning, delivery, ingredients, loyalty, orders, pricing, ratings
+from ovenbird.operators import cleaning, delivery, ingredients, loyalty, orders, pricing, ratings, scorecard
 from ovenbird.sources import schemas
 
 D = dt.date
@@ -119,22 +119,87 @@ def test_delivery_answers(feeds):
 
 
 def test_ingredient_answers(feeds):
-    mods, tops, names, recipe = feeds["mods"], feeds["toppings"], feeds["names"], feeds["recipe"]
-    assert rows(ingredients.top_extra(mods, tops)) == [("Cheese", 3)]
-    assert rows(ingredients.top_exclusion(mods, tops)) == [("Cheese", 2)]
+    lines, mods, tops, names, recipe = (feeds[k] for k in ("lines", "mods", "toppings", "names", "recipe"))
+    assert rows(ingredients.top_extra(lines, tops)) == [("Cheese", 3)]
+    assert rows(ingredients.top_exclusion(lines, tops)) == [("Cheese", 2)]
     labels = dict(rows(ingredients.order_item_labels(mods, tops, names).where("order_id = 2").select("order_id", "order_item")))
     assert labels[2] == "Meatlovers - Exclude Cheese,Cheese,Ham,Ham - Include Basil,Basil,Cheese,Cheese"
-    extra = dict(rows(ingredients.order_extra_labels(mods, recipe, tops, names).where("order_id in (2, 6)")))
+    extra = dict(rows(ingredients.order_extra_labels(lines, recipe, tops, names).where("order_id in (2, 6)")))
     assert extra == {2: "Meatlovers : 2xCheese,Basil", 6: "Meatlovers : "}
-    counts = sorted(rows(ingredients.order_extra_counts(mods, tops, names).where("order_id in (2, 6)")), key=str)
+    counts = sorted(rows(ingredients.order_extra_counts(lines, tops, names).where("order_id in (2, 6)")), key=str)
     assert counts == sorted([(2, "Meatlovers", 1, "Basil"), (2, "Meatlovers", 1, "Cheese"), (6, "Meatlovers", 0, None)], key=str)
 
 
+def test_restaurant_columns_and_rows(feeds):
+    s, m, mem = feeds["sales"], feeds["menu"], feeds["members"]
+    days = loyalty.customer_visit_days(s)
+    assert days.dtypes == [("customer_id", "string"), ("num_visits", "bigint")]
+    assert sorted(rows(days)) == [("K", 5), ("L", 2), ("M", 1)]
+    top = loyalty.top_product(s, m)
+    assert top.dtypes == [("most_purchased_item", "string"), ("times_purchased", "bigint")]
+    assert rows(top) == [("noodles", 5)]
+    first = loyalty.first_member_purchases(s, m, mem)
+    assert first.dtypes == [("customer_id", "string"), ("first_purchased", "string"), ("order_date", "date")]
+    assert sorted(rows(first)) == [("K", "noodles", D(2021, 1, 10)), ("L", "sushi", D(2021, 1, 31))]
+
+
+def test_order_columns_and_rows(feeds):
+    lines, runs, names = feeds["lines"], feeds["runs"], feeds["names"]
+    items = orders.customer_item_counts(lines, names)
+    assert items.dtypes == [("customer_id", "bigint"), ("pizza_name", "string"), ("orders_count", "bigint")]
+    got = rows(items)
+    assert [r[0] for r in got] == [11, 11, 11, 12, 13]
+    assert sorted(got) == [
+        (11, "Meatlovers", 1), (11, "Seasonal", 1), (11, "Vegetarian", 1), (12, "Meatlovers", 2), (13, "Vegetarian", 2)
+    ]
+    largest = orders.largest_delivery(lines, names, runs)
+    assert largest.dtypes == [("customer_id", "bigint"), ("order_id", "bigint"), ("pizza_count", "bigint")]
+    assert rows(largest) == [(11, 1, 2)]
+    assert rows(orders.delivered_with_both_changes(lines, names, runs)) == [(12, 1)]
+
+
+def test_volumes_come_in_order(feeds):
+    hourly, daily = orders.hourly_volume(feeds["lines"]), orders.weekday_volume(feeds["lines"])
+    assert hourly.dtypes == [("hr", "bigint"), ("orders", "bigint"), ("volume_of_pizzas", "double")]
+    assert rows(hourly) == [(12, 3, 42.86), (18, 1, 14.29), (19, 2, 28.57), (23, 1, 14.29)]
+    assert daily.dtypes == [("day_name", "string"), ("orders", "bigint"), ("volume_of_pizzas", "double")]
+    got = rows(daily)
+    assert [r[1] for r in got] == [2, 2, 1, 1, 1]
+    assert sorted(got) == [
+        ("Friday   ", 2, 28.57), ("Monday   ", 2, 28.57), ("Saturday ", 1, 14.29), ("Tuesday  ", 1, 14.29), ("Wednesday", 1, 14.29)
+    ]
+
+
+def test_preparation_time_by_size(feeds):
+    """One-line orders waited 15 and 14 minutes, the two-line order 10.5; a delayed one is not completed."""
+    prep = delivery.prep_time_by_size(feeds["lines"], feeds["runs"])
+    assert prep.dtypes == [("pizza_count", "bigint"), ("avg_prep_time", "double")]
+    assert sorted(rows(prep)) == [(1, 14.5), (2, 10.5)]
+
+
+def test_standard_ingredients(feeds):
+    got = ingredients.standard_ingredients(feeds["names"], feeds["recipe"], feeds["toppings"])
+    assert rows(got) == [(1, "Meatlovers", "Cheese,Ham"), (2, "Vegetarian", "Basil,Cheese,Olives"), (3, "Seasonal", "Basil")]
+
+
+def test_scorecard_has_every_runner(spark, feeds):
+    rated = spark.createDataFrame([(1, 1, 4), (1, 1, 5), (2, 1, None)], "order_id bigint, runner_id bigint, rating int")
+    card = scorecard.runner_scorecard(feeds["runners"], feeds["runs"], feeds["lines"], feeds["names"], rated)
+    assert [kind for _, kind in card.dtypes] == [
+        "bigint", "date", "bigint", "bigint", "double", "double", "bigint", "bigint", "double"
+    ]
+    assert sorted(rows(card)) == [
+        (1, D(2021, 1, 1), 2, 2, 100.0, 12.0, 70, 2, 4.5),
+        (2, D(2021, 1, 8), 3, 1, 33.33, 14.0, 10, 0, None),
+        (3, D(2021, 2, 2), 0, 0, None, None, None, 0, None),
+    ]
+
+
 def test_pricing_answers(spark, feeds):
-    mods, runs, names, tops = feeds["mods"], feeds["runs"], feeds["names"], feeds["toppings"]
-    assert rows(pricing.runner_revenue(mods, runs, names)) == [(1, "$70"), (2, "$10"), (None, "$12")]
-    assert rows(pricing.runner_revenue_with_extras(mods, runs, names, tops)) == [(1, "$72"), (2, "$0"), (None, "$12")]
-    assert rows(pricing.runner_revenue_with_distance(mods, names, runs)) == [(1, "$82.60"), (2, "$13.00")]
+    lines, mods, runs, names, tops = (feeds[k] for k in ("lines", "mods", "runs", "names", "toppings"))
+    assert rows(pricing.runner_revenue(lines, runs, names)) == [(1, "$70"), (2, "$10"), (None, "$12")]
+    assert rows(pricing.runner_revenue_with_extras(lines, runs, names, tops)) == [(1, "$72"), (2, "$0"), (None, "$12")]
+    assert rows(pricing.runner_revenue_with_distance(lines, names, runs)) == [(1, "$82.60"), (2, "$13.00")]
     rated = spark.createDataFrame([(1, 1, 4), (2, 1, 2)], "order_id bigint, runner_id bigint, rating int")
     report = {r.order_id: r.pizzas for r in pricing.delivery_report(mods, runs, rated).collect()}
     assert report == {1: 2, 2: 4}
@@ -196,8 +261,8 @@ def test_heavily_copied_delivery_weighs_its_lines(spark, feeds):
     runs = feeds["runs"]
     copied = runs.where("order_id = 1").withColumn("_c", F.explode(F.sequence(F.lit(1), F.lit(499)))).drop("_c")
     many = runs.unionByName(copied)
-    mods, names, lines = feeds["mods"], feeds["names"], feeds["lines"]
-    revenue = dict(rows(pricing.runner_revenue(mods, many, names)))
+    names, lines = feeds["names"], feeds["lines"]
+    revenue = dict(rows(pricing.runner_revenue(lines, many, names)))
     assert revenue[1] == f"${22 * 500 + 48}"
     pickup = dict(rows(delivery.runner_pickup_minutes(lines, many)))
     assert pickup[1] == round((10.5 * 2 * 500 + 15) / 1001, 2)

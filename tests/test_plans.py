@@ -13,6 +13,10 @@ from ovenbird.plans import pizza, restaurant
 from ovenbird.sources.tables import read_table
 
 HELPERS = {"raw_lines", "lines", "runs", "recipe", "mods", "names", "toppings", "delivery_report"}
+ONE_LIST = [
+    pizza.runner_revenue, pizza.runner_revenue_with_extras, pizza.runner_revenue_with_distance,
+    pizza.top_extra, pizza.top_exclusion, pizza.order_extra_labels, pizza.order_extra_counts,
+]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
 
 
@@ -26,16 +30,36 @@ def _jobs():
 JOBS = sorted(_jobs())
 
 
-@pytest.mark.parametrize("name,job", JOBS, ids=[j[0] for j in JOBS])
-def test_plan_has_no_cross_join_or_python(spark, sf_dir, name, job):
+def _plan(df, mode="formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        job(spark, sf_dir).explain(mode="formatted")
-    plan = buf.getvalue()
+        df.explain(mode=mode)
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("name,job", JOBS, ids=[j[0] for j in JOBS])
+def test_plan_has_no_cross_join_or_python(spark, sf_dir, name, job):
+    plan = _plan(job(spark, sf_dir))
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
 
 
+@pytest.mark.parametrize("job", ONE_LIST, ids=[j.__name__ for j in ONE_LIST])
+def test_pairs_of_modifiers_are_not_built(spark, sf_dir, job):
+    """Order lines expand one of their two lists at most; recipes expand theirs once."""
+    expanded = [line for line in _plan(job(spark, sf_dir), "simple").splitlines() if "Generate explode" in line]
+    assert sum("order_id" in line for line in expanded) <= 1
+
+
+@pytest.mark.parametrize("job", [pizza.order_extra_counts, pizza.largest_delivery], ids=lambda job: job.__name__)
+def test_order_lines_are_dealt_once(spark, sf_dir, job):
+    """One exchange by order serves the removal of repeats, the join and the grouping."""
+    plan = _plan(job(spark, sf_dir), "simple")
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in dealt) == 1
+    assert len(dealt) == (1 if job is pizza.order_extra_counts else 2), plan
+
+
 def test_modifier_rows_follow_list_lengths(spark, sf_dir):
     lines = pizza.lines(spark, sf_dir)
     def pieces(c):
