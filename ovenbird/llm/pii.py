@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
+import numpy as np
 import regex
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -61,69 +64,78 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-def revealing_terms(docs: DataFrame, text_col: str, window: int = 60, contexts: int = 3, disclosure: float = 0.9) -> DataFrame:
-    """``term``: words that tell a protected value, judged over the whole corpus.
+def word_hashes(words: Iterable[str]) -> np.ndarray:
+    """64-bit hashes of words, regardless of letter case."""
+    return np.array([xxhash.xxh64_intdigest(w.lower().encode("utf-8", "surrogatepass")) for w in words], np.uint64).view(np.int64)
+
+
+def revealing_terms(docs: DataFrame, text_col: str, window: int = 60, disclosure: float = 0.9, unseen: float = 0.5) -> np.ndarray:
+    """Sorted :func:`word_hashes` of words that tell a protected value, judged over the whole corpus.
 
     A value's information is -log2 of the share of texts that hold it. A word discloses the
-    part of it that is no longer missing once the word is seen. Words within ``window``
-    characters of the value are looked at, and count when they stand by it in at least
-    ``contexts`` different surroundings, so that copies of one text prove nothing.
+    part of it that is no longer missing once the word is seen: with a share s of the word's
+    texts holding the value, 1 + log2(s) / information. Every value counts, also one in a single
+    text. As few texts say little about a word, ``unseen`` texts with the word and without the
+    value are added to those counted: in a small corpus, a word seen once proves nothing.
+
+    Words within ``window`` characters of a value are looked at. Values that stand in the same
+    texts are judged as one, so a long list of addresses costs no more than one address.
     """
 
-    def start():
+    def near():
         def compute(texts: list) -> list[tuple]:
             rows = []
             for text in texts:
-                near = []
+                values, words = set(), set()
                 for kind, a, b in base_spans(text or ""):
                     left, right = text[max(0, a - window) : a], text[b : b + window]
                     # A word cut off by the window's edge is left out.
                     left = left.partition(" ")[2] if a > window else left
                     right = right.rpartition(" ")[0] if b + window < len(text) else right
-                    terms = {t.lower() for t in _TERM.findall(f"{left} {right}")}
-                    near.append({"value": f"{kind}:{text[a:b]}", "around": left + right, "terms": sorted(terms)})
-                rows.append((near,))
+                    values.add(f"{kind}:{text[a:b]}")
+                    words.update(t.lower() for t in _TERM.findall(f"{left} {right}"))
+                rows.append((sorted(values), word_hashes(words)))
             return rows
 
         return compute
 
-    near = StructType(
-        [StructField("value", StringType()), StructField("around", StringType()), StructField("terms", ArrayType(StringType()))]
-    )
-    found = map_texts(docs.select(text_col), text_col, StructType([StructField("near", ArrayType(near))]), start)
-    mentions = stored(
-        found.where(F.size("near") > 0)
-        .select(F.monotonically_increasing_id().alias("text"), F.explode("near").alias("m"))
-        .select("text", "m.value", F.xxhash64("m.around").alias("around"), "m.terms")
-    )
-    often = mentions.groupBy("value").agg(F.count_distinct("text").alias("holding"), F.count_distinct("around").alias("ways"))
-    pairs = (
-        mentions.join(often.where(F.col("ways") >= contexts), "value")
-        .select("value", "holding", "text", "around", F.explode("terms").alias("term"))
-        .groupBy("value", "holding", "term")
-        .agg(F.count_distinct("text").alias("both"), F.count_distinct("around").alias("ways"))
-        .where(F.col("ways") >= contexts)
+    def all_words():
+        return lambda texts: [(word_hashes({t.lower() for t in _TERM.findall(text or "")}),) for text in texts]
+
+    terms = StructField("terms", ArrayType(LongType()))
+    texts = docs.select(text_col)
+    found = map_texts(texts, text_col, StructType([StructField("values", ArrayType(StringType())), terms]), near)
+    found = stored(found.where(F.size("values") > 0).withColumn("text", F.monotonically_increasing_id()))
+    mentions = found.select("text", F.explode("values").alias("value"))
+    # Values with the same texts get the same "held_in".
+    held = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("holding"), F.bit_xor(F.xxhash64("text")).alias("held_in"))
+    values = mentions.join(held, "value").select("text", "held_in", "holding").distinct()
+    both = (
+        found.select("text", F.explode("terms").alias("term"))
+        .join(values, "text")
+        .groupBy("term", "held_in", "holding")
+        .agg(F.count(F.lit(1)).alias("both"))
     )
-    information = -F.log2(F.col("holding") / F.lit(max(docs.count(), 1)))
-
-    def discloses(texts: str) -> Column:
-        return (information > 0) & (1 + F.log2(F.col("both") / F.col(texts)) / information >= disclosure)
-
-    # Texts with a word beside any value are some of those that hold it, so common words that
-    # stand beside many values are settled here, before words are counted in all texts.
-    beside = mentions.select("text", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("text").alias("beside"))
-    pairs = stored(pairs.join(beside, "term").where(discloses("beside")))
-    if pairs.isEmpty():
-        return pairs.select("term")
-    held = text_terms(docs.select(text_col), text_col).join(pairs.select("term").distinct(), "term", "left_semi")
-    known = pairs.join(held.groupBy("term").agg(F.count(F.lit(1)).alias("texts")), "term")
-    return stored(known.where(discloses("texts")).select("term").distinct())
-
-
-def text_terms(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` without its text, one row per distinct lower-case word of the text as ``term``."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(r"(?U)([^\W\d_]{3,})"), 1))
-    return docs.select(*[c for c in docs.columns if c != text_col], F.explode(words).alias("term"))
+    # The word discloses enough if it stands in no more texts than this.
+    most = F.col("both") * F.pow(F.lit(float(docs.count())) / F.col("holding"), F.lit(1 - disclosure)) - unseen
+    limits = stored(both.groupBy("term").agg(F.max(most).alias("most")).where("most >= 1"))
+    if limits.isEmpty():
+        return np.empty(0, np.int64)
+    counts = map_texts(texts, text_col, StructType([terms]), all_words).select(F.explode("terms").alias("term"))
+    counts = counts.groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    known = counts.join(limits, "term").where(F.col("texts") <= F.col("most")).select("term")
+    return np.sort(known.toArrow().column("term").to_numpy())
+
+
+def _outside(spans: list[Span], words: Iterable[tuple[int, int]]) -> list[Span]:
+    """The places among ``words``, in ascending order, that overlap none of ``spans``."""
+    taken, at, reach, free = sorted((a, b) for _, a, b in spans), 0, 0, []
+    for start, end in words:
+        while at < len(taken) and taken[at][0] < end:
+            reach, at = max(reach, taken[at][1]), at + 1
+        if reach <= start:
+            free.append(("term", start, end))
+    return free
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool = False, **options) -> DataFrame:
@@ -133,35 +145,26 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool
     that give away a protected value (:func:`revealing_terms`, which takes ``options``) and lie
     outside the others. With ``sanitised`` the text is returned with every span generalised to
     its kind, such as ``[email]``; otherwise it is left out. A NULL text has no spans and stays
-    NULL. A column called ``spans`` is replaced; repeated rows are treated alike.
+    NULL. A column called ``spans`` is replaced; repeated rows are treated alike. Each task holds
+    the revealing terms, at 8 bytes a term.
     """
-    docs = replacing(docs, "spans", "_terms", "_text_hash")
+    docs = replacing(docs, "spans", "_in")
     columns = docs.columns
     terms = revealing_terms(docs, text_col, **options)
-    if terms.isEmpty():
-        docs = docs.withColumn("_terms", F.array().cast("array<string>"))
-    else:
-        hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-        own = text_terms(hashed.select("_text_hash", text_col), text_col).join(terms, "term")
-        own = own.groupBy("_text_hash").agg(F.collect_set("term").alias("_terms"))
-        docs = hashed.join(own, "_text_hash", "left").drop("_text_hash")
-    docs = docs.withColumn("_in", F.struct(F.col(text_col).alias("text"), F.col("_terms").alias("terms"))).drop("_terms", text_col)
+    docs = docs.withColumnRenamed(text_col, "_in")
 
     def start():
-        def compute(rows: list) -> list[tuple]:
+        def compute(texts: list) -> list[tuple]:
             done = []
-            for row in rows:
-                text = row["text"] or ""
-                spans = base_spans(text)
-                if row["terms"]:
-                    wanted, taken = set(row["terms"]), [(a, b) for _, a, b in spans]
-                    spans += [
-                        ("term", *m.span())
-                        for m in _TERM.finditer(text)
-                        if m[0].lower() in wanted and not any(a < m.end() and m.start() < b for a, b in taken)
-                    ]
+            for text in texts:
+                spans = base_spans(text or "")
+                if len(terms) and (words := list({m.lower() for m in _TERM.findall(text or "")})):
+                    hashes = word_hashes(words)
+                    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+                    if wanted := {words[i] for i in np.flatnonzero(terms[at] == hashes)}:
+                        spans += _outside(spans, (m.span() for m in _TERM.finditer(text) if m[0].lower() in wanted))
                 listed = [{"kind": k, "start": a, "end": b} for k, a, b in spans]
-                done.append((listed, row["text"] if row["text"] is None else sanitise(text, spans)) if sanitised else (listed,))
+                done.append((listed, text if text is None else sanitise(text, spans)) if sanitised else (listed,))
             return done
 
         return compute

@@ -138,6 +138,16 @@ def test_terms_that_give_a_value_away_are_generalised(spark):
     assert texts[100] == "then mail and wrote from" and texts[200] is None and texts[201] == ""
 
 
+def test_terms_beside_a_value_in_one_or_two_texts_are_generalised(spark):
+    # Made-up notes: Quombat and Zirpel are only named beside their addresses.
+    rows = [(1, "then Quombat wrote mail a.b@c.de"), (2, "then Zirpel wrote mail x@y.de"), (3, "mail from ZIRPEL and x@y.de")]
+    rows += [(100 + i, "then mail and wrote from") for i in range(80)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), sanitised=True)
+    texts = {r.doc_id: r.text for r in found.collect()}
+    assert texts[1] == "then [term] wrote mail [email]" and texts[2] == "then [term] wrote mail [email]"
+    assert texts[3] == "mail from [term] and [email]" and texts[100] == "then mail and wrote from"
+
+
 def test_toxic_texts_get_higher_grades(spark):
     # Made-up insults: words that start with "grumf".
     random = np.random.default_rng(3)
