@@ -64,12 +64,17 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def distinct_words(text: str | None) -> list[str]:
+    """The words of a text in lower case."""
+    return list({w.lower() for w in _TERM.findall(text or "")})
+
+
 def word_hashes(words: Iterable[str]) -> np.ndarray:
-    """64-bit hashes of words, regardless of letter case."""
-    return np.array([xxhash.xxh64_intdigest(w.lower().encode("utf-8", "surrogatepass")) for w in words], np.uint64).view(np.int64)
+    """64-bit hashes of words."""
+    return np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], np.uint64).view(np.int64)
 
 
-def revealing_terms(docs: DataFrame, text_col: str, window: int = 60, disclosure: float = 0.9, unseen: float = 0.5) -> np.ndarray:
+def revealing_terms(docs: DataFrame, text_col: str, disclosure: float = 0.9, unseen: float = 0.5) -> np.ndarray:
     """Sorted :func:`word_hashes` of words that tell a protected value, judged over the whole corpus.
 
     A value's information is -log2 of the share of texts that hold it. A word discloses the
@@ -78,33 +83,23 @@ def revealing_terms(docs: DataFrame, text_col: str, window: int = 60, disclosure
     text. As few texts say little about a word, ``unseen`` texts with the word and without the
     value are added to those counted: in a small corpus, a word seen once proves nothing.
 
-    Words within ``window`` characters of a value are looked at. Values that stand in the same
-    texts are judged as one, so a long list of addresses costs no more than one address.
+    All words of a text with a value are looked at, however far apart they are. Values that stand
+    in the same texts are judged as one, so a long list of addresses costs no more than one.
     """
 
-    def near():
+    def beside():
         def compute(texts: list) -> list[tuple]:
-            rows = []
-            for text in texts:
-                values, words = set(), set()
-                for kind, a, b in base_spans(text or ""):
-                    left, right = text[max(0, a - window) : a], text[b : b + window]
-                    # A word cut off by the window's edge is left out.
-                    left = left.partition(" ")[2] if a > window else left
-                    right = right.rpartition(" ")[0] if b + window < len(text) else right
-                    values.add(f"{kind}:{text[a:b]}")
-                    words.update(t.lower() for t in _TERM.findall(f"{left} {right}"))
-                rows.append((sorted(values), word_hashes(words)))
-            return rows
+            found = [{f"{kind}:{text[a:b]}" for kind, a, b in base_spans(text or "")} for text in texts]
+            return [(sorted(values), word_hashes(distinct_words(text) if values else ())) for text, values in zip(texts, found, strict=True)]
 
         return compute
 
     def all_words():
-        return lambda texts: [(word_hashes({t.lower() for t in _TERM.findall(text or "")}),) for text in texts]
+        return lambda texts: [(word_hashes(distinct_words(text)),) for text in texts]
 
     terms = StructField("terms", ArrayType(LongType()))
     texts = docs.select(text_col)
-    found = map_texts(texts, text_col, StructType([StructField("values", ArrayType(StringType())), terms]), near)
+    found = map_texts(texts, text_col, StructType([StructField("values", ArrayType(StringType())), terms]), beside)
     found = stored(found.where(F.size("values") > 0).withColumn("text", F.monotonically_increasing_id()))
     mentions = found.select("text", F.explode("values").alias("value"))
     # Values with the same texts get the same "held_in".
@@ -158,7 +153,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool
             done = []
             for text in texts:
                 spans = base_spans(text or "")
-                if len(terms) and (words := list({m.lower() for m in _TERM.findall(text or "")})):
+                if len(terms) and (words := distinct_words(text)):
                     hashes = word_hashes(words)
                     at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
                     if wanted := {words[i] for i in np.flatnonzero(terms[at] == hashes)}:

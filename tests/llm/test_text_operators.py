@@ -148,6 +148,15 @@ def test_terms_beside_a_value_in_one_or_two_texts_are_generalised(spark):
     assert texts[3] == "mail from [term] and [email]" and texts[100] == "then mail and wrote from"
 
 
+def test_terms_far_from_a_value_are_generalised(spark):
+    # Made-up notes: Quombat is named sentences away from the address.
+    far = "then mail and wrote from. " * 20
+    rows = [(i, f"Quombat {far}a.b@c.de {far}") for i in range(3)] + [(100 + i, far) for i in range(80)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), sanitised=True)
+    texts = {r.doc_id: r.text for r in found.collect()}
+    assert texts[0] == f"[term] {far}[email] {far}" and texts[100] == far
+
+
 def test_toxic_texts_get_higher_grades(spark):
     # Made-up insults: words that start with "grumf".
     random = np.random.default_rng(3)
