@@ -4,8 +4,9 @@
     run(spark, "/data/corpus")          # the packed sequences
 
 Each stage takes all documents that the one before kept and returns those it keeps, with the
-columns of ``documents``; the last returns the pieces of documents and their places in training
-sequences. Stages are stored as Parquet, so a lost executor repeats part of one stage at most.
+columns of ``documents``; the last returns the token ids of all pieces of documents and their
+places in training sequences. Stages are stored as Parquet, so a lost executor repeats part of one
+stage at most.
 """
 
 from __future__ import annotations

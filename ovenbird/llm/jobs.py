@@ -48,9 +48,10 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens, placed in sequences of 1024."""
+    """Places of every document's tokens in sequences of 1024, with a CRC-32 of each piece's ids."""
     pieces = packing.cut_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    return packing.pack_pieces(pieces)
+    packed = packing.pack_pieces(pieces)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

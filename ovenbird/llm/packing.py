@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from ovenbird.llm.storage import map_texts, replacing, stored
 from ovenbird.llm.tokens import TokenEncoder
@@ -20,11 +19,11 @@ PIECES_PER_GROUP = 100_000
 def cut_documents(
     docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per piece of a document: ``piece``, ``start``, ``length``, ``ids_crc32``.
+    """One row per piece of a document: ``piece``, ``start``, ``length``, ``ids``.
 
     A document is its token ids and ``end_id``; NULL is an empty text. Only a longer one than
     ``capacity`` is cut, into whole pieces of ``capacity`` after a first piece with the rest.
-    ``ids_crc32`` is the CRC-32 of the piece's ids as little-endian unsigned 32-bit numbers.
+    ``ids`` are the piece's token ids as little-endian unsigned 32-bit numbers.
     """
 
     def start():
@@ -34,16 +33,17 @@ def cut_documents(
             ids = encoder.encode(text or "") + end
             n = len(ids) // 4
             edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-            crcs = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(edges, edges[1:], strict=False)]
-            return edges[:-1], [b - a for a, b in zip(edges, edges[1:], strict=False)], crcs
+            parts = [ids[4 * a : 4 * b] for a, b in zip(edges, edges[1:], strict=False)]
+            return edges[:-1], [len(part) // 4 for part in parts], parts
 
         return lambda texts: [cut(t) for t in texts]
 
-    lists = [StructField(n, ArrayType(LongType())) for n in ("start", "length", "ids_crc32")]
+    kinds = {"start": LongType(), "length": LongType(), "ids": BinaryType()}
+    lists = [StructField(n, ArrayType(kind)) for n, kind in kinds.items()]
     schema = StructType([docs.schema[id_col], *lists])
     pieces = map_texts(docs.select(id_col, text_col), text_col, schema, start)
-    return pieces.select(id_col, F.posexplode(F.arrays_zip("start", "length", "ids_crc32")).alias("piece", "_p")).select(
-        id_col, "piece", "_p.start", "_p.length", "_p.ids_crc32"
+    return pieces.select(id_col, F.posexplode(F.arrays_zip("start", "length", "ids")).alias("piece", "_p")).select(
+        id_col, "piece", "_p.start", "_p.length", "_p.ids"
     )
 
 
@@ -122,13 +122,16 @@ def pack_pieces(
     so that groups exchange documents, and packed again, for ``rounds`` rounds at most or
     until all are certified. A group keeps its former sequences when the new ones are no
     fewer, so no round makes the result worse. Sequence ids are unique but not consecutive.
-    Lengths are from 1 to ``capacity``; an empty table gives an empty table.
+    Lengths are from 1 to ``capacity``; an empty table gives an empty table. Only lengths are
+    dealt and packed; the other columns, such as the token ids, join their places at the end.
     """
     pieces = replacing(pieces, "sequence_id", "offset", "released", "row")
     numbered = stored(pieces.withColumn("row", F.monotonically_increasing_id()))
     nothing = F.lit(None).cast("long")
-    done = [numbered.where(F.col("length") == capacity).withColumns({"sequence_id": F.col("row"), "offset": F.lit(0).cast("long")})]
-    rest = numbered.where(F.col("length") < capacity).withColumns({"sequence_id": nothing, "offset": nothing})
+    full = numbered.where(F.col("length") == capacity).withColumns({"sequence_id": F.col("row"), "offset": F.lit(0).cast("long")})
+    short = numbered.where(F.col("length") < capacity)
+    done = []
+    rest = short.select("row", "length").withColumns({"sequence_id": nothing, "offset": nothing})
     schema = StructType([*rest.schema.fields, StructField("released", IntegerType())])
     groups_before = None
     for turn in range(rounds):
@@ -140,7 +143,7 @@ def pack_pieces(
         packed = stored(rest.withColumn("_group", dealt).groupBy("_group").applyInPandas(_pack_group(capacity), schema))
         done.append(packed.where("released = 0").drop("released"))
         rest, groups_before = packed.where("released = 1").drop("released"), groups
-    result = rest
+    placed = rest
     for part in done:
-        result = result.unionByName(part)
-    return result.drop("row")
+        placed = placed.unionByName(part)
+    return full.unionByName(short.join(placed.drop("length"), "row")).drop("row")

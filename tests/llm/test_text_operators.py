@@ -77,8 +77,6 @@ def test_mix_of_odd_rows(spark):
 
 def test_pieces_hold_every_token_and_fit(spark):
     tokenizers = pytest.importorskip("tokenizers")
-    import zlib
-
     plain = tokenizers.Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     plain.encode_special_tokens = True
     pieces = packing.cut_documents(odd_docs(spark), f"{TOKENIZERS}/byte_bpe_50k.tiktoken", capacity=64)
@@ -88,7 +86,7 @@ def test_pieces_hold_every_token_and_fit(spark):
         rows = rows.sort_values("piece")
         assert rows["length"].sum() == len(ids) and (rows["length"].iloc[1:] == 64).all()
         for r in rows.itertuples():
-            assert zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32
+            assert ids[r.start : r.start + r.length].tobytes() == r.ids
     for _, rows in packed.groupby("sequence_id"):
         rows = rows.sort_values("offset")
         assert (rows["offset"] == rows["length"].cumsum() - rows["length"]).all() and rows["length"].sum() <= 64
