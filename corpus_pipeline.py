@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import mixing, packing, pii, simhash, toxicity
-from ovenbird.llm.jobs import tokenizer_file
+from ovenbird.llm import mixing, pii, simhash, toxicity
+from ovenbird.llm.jobs import token_sequences
 from ovenbird.llm.samples import labelled_sample
 from ovenbird.llm.storage import read, stored
 
@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places the tokens of all documents in sequences of 1024."""
-    return packing.pack_pieces(packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")))
+    return token_sequences(docs)
 
 
 STAGES = [

@@ -47,10 +47,15 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def token_sequences(docs: DataFrame) -> DataFrame:
+    """The tokens of all ``docs``, placed in sequences of 1024."""
+    ranks, vocabulary = (tokenizer_file(f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    return packing.pack_pieces(packing.cut_documents(docs, ranks, vocabulary_path=vocabulary))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of every document's tokens in sequences of 1024, with a CRC-32 of each piece's ids."""
-    pieces = packing.cut_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    packed = packing.pack_pieces(pieces)
+    packed = token_sequences(read(spark, data_dir, "documents"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 

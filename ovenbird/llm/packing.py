@@ -17,17 +17,24 @@ PIECES_PER_GROUP = 100_000
 
 
 def cut_documents(
-    docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ranks_path: str,
+    capacity: int = 1024,
+    end_id: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    vocabulary_path: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document: ``piece``, ``start``, ``length``, ``ids``.
 
     A document is its token ids and ``end_id``; NULL is an empty text. Only a longer one than
     ``capacity`` is cut, into whole pieces of ``capacity`` after a first piece with the rest.
-    ``ids`` are the piece's token ids as little-endian unsigned 32-bit numbers.
+    ``ids`` are the piece's token ids as little-endian unsigned 32-bit numbers. The two paths are
+    those of :class:`TokenEncoder`.
     """
 
     def start():
-        encoder, end = TokenEncoder(ranks_path), int(end_id).to_bytes(4, "little")
+        encoder, end = TokenEncoder(ranks_path, vocabulary_path=vocabulary_path), int(end_id).to_bytes(4, "little")
 
         def cut(text: str | None) -> tuple[list, list, list]:
             ids = encoder.encode(text or "") + end

@@ -93,6 +93,17 @@ def test_pieces_hold_every_token_and_fit(spark):
     assert packed["sequence_id"].nunique() == packing.fewest_bins(packed["length"].to_numpy(), 64)
 
 
+def test_added_tokens_in_a_text_get_their_own_ids(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    # Made-up texts that hold the literal end mark.
+    texts = ["one  <|endoftext|>  two\n<|endoftext|><|endoftext|>", "<|endoftext|>", "<|endoftext| >"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    files = {"ranks_path": f"{TOKENIZERS}/byte_bpe_50k.tiktoken", "vocabulary_path": f"{TOKENIZERS}/byte_bpe_50k.json"}
+    for r in packing.cut_documents(docs, **files).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*plain.encode(texts[r.doc_id], add_special_tokens=False).ids, 2]
+
+
 def test_no_packing_goes_below_the_bound():
     random = np.random.default_rng(1)
     for top in (20, 60, 100):
