@@ -6,14 +6,15 @@ quality, toxic) and ``embeddings.parquet`` (vec_id, embedding, label).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import cross_polytope, lattice, mixing, packing, pii, quality, simhash, toxicity
+from ovenbird.llm import clustering, cross_polytope, filter_audit, lattice, mixing, packing, pii, quality, repeats, simhash, toxicity
 from ovenbird.llm.samples import labelled_sample
-from ovenbird.llm.storage import read
+from ovenbird.llm.storage import read, stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -90,3 +91,31 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth one."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return cross_polytope.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding, with how tight the clusters are and digests of their centroids."""
+    points = stored(clustering.whole_vectors(read(spark, data_dir, "embeddings")))
+    centroids = clustering.fit_centroids(points)
+    found = stored(clustering.assign_clusters(points, centroids))
+    sums = {r.cluster: int(r.s) for r in found.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    digest = lambda c: hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()
+    about = [(i, sums.get(i, 0), sum(sums.values()), digest(c)) for i, c in enumerate(centroids)]
+    columns = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    clusters = spark.createDataFrame(about, columns)  # one row per centroid
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order they could be applied."""
+    failed = filter_audit.failed_filters(read(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    marks = [F.max(F.col(c) == 1).alias(c) for c in ("quality", "toxic")]
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    known = failed.join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(known, "ABCDE", "lang", good_lost=F.col("quality"), toxic_lost=F.col("toxic"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has too."""
+    kept = repeats.drop_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
