@@ -17,7 +17,7 @@ MISSING_PLACEHOLDERS = ("", "null")
 # Suffix that marks a cancelled delivery in the free-text outcome note.
 CANCELLATION_SUFFIX = "Cancellation"
 
-# Micro-units used to turn measurements such as "12.5" into exact integers.
+# Microseconds in a second.
 _MICRO = 1_000_000
 
 
@@ -25,8 +25,8 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Decimals that measurements may have.
-MEASURED_DECIMALS = 12
+# Decimals of a measurement that are kept exactly.
+MEASURED_DECIMALS = 18
 
 
 def nullify(c: str | Column, placeholders=MISSING_PLACEHOLDERS) -> Column:
@@ -49,18 +49,38 @@ def parse_or_fail(text: str | Column, dtype: str, what: str) -> Column:
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+def _measured_number(c: str | Column) -> Column:
+    """The number in a measurement: without its first run of lower-case letters; ``'null'`` is NULL."""
+    return strip_first_lowercase_run(nullify(c, ("null",)))
+
+
 def measurement(c: str | Column, what: str = "measurement") -> Column:
     """Parse a measurement such as ``'6.2 km'`` or ``'25mins'`` into a double.
 
     ``'null'`` becomes NULL. The first run of lower-case letters is dropped and the rest
     is read as a number; a value that still does not parse fails the job.
     """
-    number = strip_first_lowercase_run(nullify(c, ("null",)))
+    number = _measured_number(c)
     # A cast would read the type suffixes of '25D' and '25F' as part of the number.
     suffixed = F.concat(F.lit(f"unparsable {what}: '"), number, F.lit("'"))
     return F.when(number.rlike("[dDfF]\\s*$"), F.raise_error(suffixed)).otherwise(parse_or_fail(number, "double", what))
 
 
+def measurement_units(c: str | Column) -> Column:
+    """The same measurement as a whole number of its ``10**-MEASURED_DECIMALS`` parts.
+
+    The digits are read as written, never through a double, so sums and ratios of these numbers
+    are exact. Text that :func:`measurement` rejects, and numbers of a trillion or more, give NULL.
+    """
+    value = _measured_number(c).try_cast(f"decimal(30,{MEASURED_DECIMALS})")
+    return (value * F.lit(10**MEASURED_DECIMALS)).cast("decimal(38,0)")
+
+
+def measured(x: int) -> Column:
+    """A plain number in the units of :func:`measurement_units`."""
+    return F.lit(x).cast("decimal(38,0)") * F.lit(10**MEASURED_DECIMALS)
+
+
 def id_list(c: str | Column) -> Column:
     """Split a comma-separated id list into ``array<int>``, trimming each piece.
 
@@ -114,70 +134,19 @@ def wait_minutes(pickup_text: str | Column, order_time: str | Column) -> Column:
     return wait_micros(pickup_text, order_time) / F.lit(60.0 * _MICRO)
 
 
-def micro_units(x: str | Column) -> Column:
-    """A measurement as an exact count of millionths; one with more than six decimals fails the job."""
-    lost = F.raise_error(F.concat(F.lit("too many digits in a measurement: "), col(x).cast("string")))
-    return F.when(whole_micros(x), _nearest_micro(x)).when(col(x).isNotNull(), lost.cast("long"))
-
-
-def _nearest_micro(x: str | Column) -> Column:
-    return F.round(col(x) * F.lit(_MICRO)).cast("long")
-
-
-def whole_micros(x: str | Column) -> Column:
-    """Whether a measurement is written with six decimals at most."""
-    return _nearest_micro(x) / F.lit(float(_MICRO)) == col(x)
-
-
-def measured_ratio(num: str | Column, den: str | Column, factor: int = 1, places: int = 2) -> Column:
-    """``factor * num / den`` of two measurements, rounded half away from zero, exactly.
-
-    Measurements of six decimals at most are compared in whole millionths, which stays in long
-    arithmetic; others as decimals of all their digits.
-    """
-    fast = rounded_ratio(_nearest_micro(num) * F.lit(factor), _nearest_micro(den), places)
-    exact = rounded_ratio(exact_units(num) * F.lit(factor), exact_units(den), places)
-    return F.when(whole_micros(num) & whole_micros(den), fast).when(col(num).isNotNull() & col(den).isNotNull(), exact)
-
-
-def exact_decimal(x: str | Column) -> Column:
-    """A parsed measurement as the decimal number its text shows; one with more than
-    ``MEASURED_DECIMALS`` decimals fails the job."""
-    value = col(x).cast(f"decimal(24,{MEASURED_DECIMALS})")
-    lost = F.raise_error(F.concat(F.lit("too many digits in a measurement: "), col(x).cast("string")))
-    return F.when(value.cast("double") == col(x), value).when(col(x).isNotNull(), lost.cast(f"decimal(24,{MEASURED_DECIMALS})"))
-
-
-def exact_units(x: str | Column) -> Column:
-    """A measurement as a whole number of its smallest possible parts."""
-    return (exact_decimal(x) * F.lit(10**MEASURED_DECIMALS)).cast("decimal(38,0)")
-
-
 def rounded_units(num: str | Column, den: str | Column, places: int = 2) -> Column:
     """``num / den`` in units of ``10**-places``, rounded half away from zero, exactly.
 
-    Integer arithmetic only: no double is ever rounded, so 1.005 rounds to 1.01 exactly
-    as a decimal engine does. Values that fit comfortably in a long (the per-row case:
-    speeds, waits) take a long-integer path that stays in generated code; larger values
-    (sums over many rows) take a decimal(38,0) path. The rounded result itself must fit
-    a long. ``den`` must be positive; a zero ``den`` (such as a zero delivery duration)
-    fails the job whatever the ANSI setting.
+    Both are whole numbers, as longs or as decimals without places, and either may be negative.
+    They are divided as such, so no double is ever rounded and 1.005 gives 1.01. The rounded
+    result must fit a long. A zero ``den`` (such as a zero delivery duration) fails the job
+    whatever the ANSI setting.
     """
-    n, d = col(num), col(den)
-    limit = 2**53 // (4 * 10**places)
-    n_long, d_long = n.try_cast("long"), d.try_cast("long")
-    small = n_long.isNotNull() & d_long.isNotNull() & (F.abs(n_long) < limit) & (d_long < limit)
-    scaled_l = F.abs(n_long) * F.lit(2 * 10**places) + d_long
-    two_l = d_long * F.lit(2)
-    quotient_l = ((scaled_l - F.pmod(scaled_l, two_l)) / two_l).cast("long")
-    fast = F.when(n_long < 0, -quotient_l).otherwise(quotient_l)
-    n_dec, d_dec = n.cast("decimal(38,0)"), d.cast("decimal(38,0)")
-    scaled = F.abs(n_dec) * F.lit(2 * 10**places) + d_dec
-    two_d = d_dec * F.lit(2)
-    quotient = ((scaled - F.pmod(scaled, two_d)) / two_d).cast("decimal(38,0)")
-    exact = F.when(n_dec < 0, -quotient).otherwise(quotient).cast("long")
-    zero = F.raise_error(F.lit("division by zero in a rounded ratio"))
-    return F.when(d == 0, zero).when(small, fast).otherwise(exact)
+    n, d = F.abs(col(num)), F.abs(col(den))
+    rest = (n % d) * F.lit(2 * 10**places) + d
+    size = F.call_function("div", n, d) * F.lit(10**places) + F.call_function("div", rest, d * F.lit(2))
+    signed = F.when((col(num) < 0) != (col(den) < 0), -size).otherwise(size)
+    return F.when(d == 0, F.raise_error(F.lit("division by zero in a rounded ratio"))).otherwise(signed)
 
 
 def rounded_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column:

@@ -24,9 +24,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.functions.columns import id_list, measurement, nullify, token_list
+from ovenbird.functions.columns import id_list, measurement, measurement_units, nullify, token_list
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
+RUN_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
 MOD_COLUMNS = ["order_id", "customer_id", "pizza_id", "order_time", "exclusions", "extras", "exclusion", "extra"]
 
 
@@ -57,6 +58,9 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     ``pickup_time`` stays text with ``'null'`` as NULL; distance and duration lose their
     first run of lower-case letters and become doubles; a cancellation note of ``''`` or
     ``'null'`` becomes NULL and any other note is kept exactly as written.
+
+    Besides ``RUN_COLUMNS`` there are ``distance_units`` and ``duration_units``, the same
+    measurements as exact whole numbers, for sums and ratios.
     """
     return runner_orders.select(
         "order_id",
@@ -65,6 +69,8 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
         measurement("distance", "distance").alias("distance"),
         measurement("duration", "duration").alias("duration"),
         nullify("cancellation").alias("cancellation"),
+        measurement_units("distance").alias("distance_units"),
+        measurement_units("duration").alias("duration_units"),
     )
 
 
@@ -103,14 +109,14 @@ def order_modifiers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _list_rows(ids: str) -> Column:
+def list_rows(ids: str) -> Column:
     """Rows that a list gives when it is expanded: one per entry, or one if it is missing."""
     return F.when(F.col(ids).isNull(), 1).otherwise(F.size(id_list(ids))).cast("long")
 
 
 def modifier_rows() -> Column:
     """How many rows a line has in ``order_modifiers``."""
-    return _list_rows("exclusions") * _list_rows("extras")
+    return list_rows("exclusions") * list_rows("extras")
 
 
 def weighted_entries(lines: DataFrame, ids: str, entry: str) -> DataFrame:
@@ -120,7 +126,7 @@ def weighted_entries(lines: DataFrame, ids: str, entry: str) -> DataFrame:
     the line's other list gives.
     """
     other = "exclusions" if ids == "extras" else "extras"
-    return lines.select("order_id", "customer_id", "pizza_id", _list_rows(other).alias("rows"), F.explode_outer(id_list(ids)).alias(entry))
+    return lines.select("order_id", "customer_id", "pizza_id", list_rows(other).alias("rows"), F.explode_outer(id_list(ids)).alias(entry))
 
 
 def order_modifiers_all(clean_lines: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 A delivery is *completed* only when its cancellation note is NULL; ``Delayed`` is not
 completed here although the order questions count it as not cancelled.
 
-Waits and speeds are averaged and rounded exactly: sums are kept as integers (microseconds,
-millionths of a km or minute) and divided with integer arithmetic, so results such as
+Waits and speeds are averaged and rounded exactly: sums are kept as integers (microseconds, and
+the exact units of distances and durations) and divided with integer arithmetic, so results such as
 1.005 round to 1.01 as a decimal engine would, never through a binary double.
 """
 
@@ -12,17 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import (
     day_offset_in_month,
     is_completed,
     is_not_cancelled,
-    MEASURED_DECIMALS,
-    exact_units,
-    measured_ratio,
-    micro_units,
+    measured,
     percent,
     rounded_ratio,
     rounded_ratio_half_even,
@@ -37,6 +34,11 @@ SIGNUP_ANCHOR = dt.date(2021, 1, 1)
 _MINUTE_MICROS = 60_000_000
 
 
+def speed() -> Column:
+    """km per hour of a run, exactly rounded half away from zero to 2 places."""
+    return rounded_ratio(F.col("distance_units") * F.lit(60), "duration_units")
+
+
 def _completed(runs: DataFrame) -> DataFrame:
     return runs.where(is_completed("cancellation"))
 
@@ -102,7 +104,7 @@ def customer_avg_duration(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per customer, the mean *duration* (the column is named ``avg_dist``) over every line
     joined to its runs, no cancellation filter, rounded to a whole number, ties to even."""
     per_order = runs.groupBy("order_id").agg(
-        F.sum(exact_units("duration")).alias("s"), F.count("duration").alias("c")
+        F.sum("duration_units").alias("s"), F.count("duration").alias("c")
     )
     agg = (
         lines.select("order_id", "customer_id")
@@ -112,7 +114,7 @@ def customer_avg_duration(lines: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return agg.select(
         "customer_id",
-        F.when(F.col("c") > 0, rounded_ratio_half_even("s", F.col("c") * F.lit(10**MEASURED_DECIMALS))).alias("avg_dist"),
+        F.when(F.col("c") > 0, rounded_ratio_half_even("s", F.col("c") * measured(1))).alias("avg_dist"),
     ).orderBy(F.asc_nulls_last("customer_id"))
 
 
@@ -123,14 +125,9 @@ def delivery_duration_range(runs: DataFrame) -> DataFrame:
 
 def delivery_speeds(runs: DataFrame) -> DataFrame:
     """km/h of each completed run, one row per run (not averaged), sorted by runner."""
-    speed = measured_ratio("distance", "duration", factor=60)
-    # The speed is a second sort key so a runner with a large share of all deliveries is
-    # spread over several range partitions instead of landing in one sort task.
-    return (
-        _completed(runs)
-        .select("runner_id", speed.alias("avg_speed"))
-        .orderBy(F.asc_nulls_last("runner_id"), F.asc_nulls_last("avg_speed"))
-    )
+    # Sorting runs its input twice, so speeds are computed after it. The order id is a second sort
+    # key that spreads a runner with a large share of all deliveries over several sort tasks.
+    return _completed(runs).orderBy(F.asc_nulls_last("runner_id"), "order_id").select("runner_id", speed().alias("avg_speed"))
 
 
 def runner_success_rate(runs: DataFrame) -> DataFrame:
@@ -266,16 +263,16 @@ def runner_weekly_deliveries(runs: DataFrame) -> DataFrame:
     """
     week = F.to_date(F.date_trunc("week", F.col("pickup_time").cast("timestamp_ntz"))).alias("week_start")
     done = is_completed("cancellation")
-    both = done & F.col("distance").isNotNull() & F.col("duration").isNotNull()
+    both = done & F.col("distance_units").isNotNull() & F.col("duration_units").isNotNull()
     agg = (
         runs.where(F.col("pickup_time").isNotNull())
         .groupBy("runner_id", week)
         .agg(
             F.count(F.lit(1)).alias("runs"),
             F.count_if(done).alias("completed"),
-            F.sum(F.when(done, micro_units("distance"))).alias("km_micro"),
-            F.sum(F.when(both, micro_units("distance"))).alias("d"),
-            F.sum(F.when(both, micro_units("duration"))).alias("t"),
+            F.sum(F.when(done, F.col("distance_units"))).alias("km"),
+            F.sum(F.when(both, F.col("distance_units"))).alias("d"),
+            F.sum(F.when(both, F.col("duration_units"))).alias("t"),
         )
     )
     return agg.select(
@@ -283,8 +280,8 @@ def runner_weekly_deliveries(runs: DataFrame) -> DataFrame:
         "week_start",
         "runs",
         "completed",
-        rounded_ratio("km_micro", F.lit(1_000_000)).alias("completed_km"),
-        F.when(F.col("t") > 0, rounded_ratio(F.col("d").cast("decimal(38,0)") * F.lit(60), "t")).alias("avg_speed"),
+        rounded_ratio("km", measured(1)).alias("completed_km"),
+        F.when(F.col("t") > 0, rounded_ratio(F.col("d") * F.lit(60), "t")).alias("avg_speed"),
     )
 
 

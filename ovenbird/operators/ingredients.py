@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import id_list, is_completed
-from ovenbird.operators.cleaning import STAGES_CTE, weighted_entries
-from ovenbird.operators.relational import top_one
+from ovenbird.operators.cleaning import STAGES_CTE, list_rows, weighted_entries
+from ovenbird.operators.relational import pairs_in_baskets, top_one
 
 
 def sorted_list(column: str, alias: str) -> Column:
@@ -58,18 +58,41 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     return _top_modifier(lines, toppings, "exclusions")
 
 
-def order_item_labels(mods: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
+def names_by_id(toppings: DataFrame) -> Column:
+    """The topping names as one map from their id, for lines to look their lists up in.
+
+    ``pizza_toppings`` is a fixed table of 30 unique ids, so the map is read once and stays small.
+    """
+    entries = F.collect_list(F.struct(F.col("topping_id").cast("int"), "topping_name"))
+    return toppings.agg(F.map_from_entries(entries)).scalar()
+
+
+def order_item_labels(lines: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
     """One label per (order, pizza name, customer): ``Name - Exclude a,b - Include c,d``.
 
     A part is left out when its list is NULL; lines of one pizza name in an order share a
-    label, and names repeat once per modifier row that carries them.
+    label, and names repeat once per modifier row that carries them: as often as the line's
+    other list is long. The lists are named and repeated within their line, so lines are
+    neither expanded nor joined to the toppings.
     """
+
+    def named(ids: str, other: str) -> Column:
+        known = F.transform(id_list(ids), lambda t: F.try_element_at("_names", t))
+        return F.flatten(F.array_repeat(F.array_compact(known), list_rows(other).cast("int")))
+
+    def joined(lists: str, alias: str) -> Column:
+        all_names = F.flatten(F.collect_list(lists))
+        return F.when(F.size(all_names) > 0, F.array_join(F.sort_array(all_names), ",")).alias(alias)
+
     labelled = (
-        mods.join(_names_of(toppings, "exclusion", "exclusion_name"), "exclusion", "left")
-        .join(_names_of(toppings, "extra", "extra_name"), "extra", "left")
+        lines.withColumn("_names", names_by_id(toppings))
+        .select(
+            "order_id", "customer_id", "pizza_id",
+            named("exclusions", "extras").alias("out"), named("extras", "exclusions").alias("in"),
+        )
         .join(names, "pizza_id", "left")
         .groupBy("order_id", "pizza_name", "customer_id")
-        .agg(sorted_list("exclusion_name", "excluded"), sorted_list("extra_name", "included"))
+        .agg(joined("out", "excluded"), joined("in", "included"))
     )
     parts = [
         F.col("pizza_name"),
@@ -249,3 +272,34 @@ TOPPING_DEMAND_BY_HOUR_SQL = STAGES_CTE + """
 SELECT e.id AS topping_id, t.topping_name, e.hr, SUM(e.ex) AS excluded, SUM(e.ad) AS added
 FROM e LEFT JOIN pizza_toppings t ON e.id = t.topping_id GROUP BY e.id, t.topping_name, e.hr
 """
+
+
+def topping_pairs(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Pairs of toppings added to the same pizza, and how much more often than by chance.
+
+    Each deduplicated line is one pizza, cancelled orders included, and its added toppings are the
+    different names of its extras; ids without a name are left out. ``pizzas`` have both toppings
+    added, ``pizzas_a`` and ``pizzas_b`` the one or the other.
+    """
+    added = F.array_compact(F.transform(id_list("extras"), lambda t: F.try_element_at("_names", t)))
+    pizzas = (
+        lines.where(F.col("extras").isNotNull())
+        .withColumn("_names", names_by_id(toppings))
+        .groupBy(F.array_sort(F.array_distinct(added)).alias("names"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.size("names") > 0)
+    )
+    return pairs_in_baskets(pizzas).toDF("topping_a", "topping_b", "pizzas", "pizzas_a", "pizzas_b", "lift")
+
+
+TOPPING_PAIRS_SQL = STAGES_CTE + """
+, p AS (SELECT row_number() OVER () AS pizza, extras FROM lines WHERE extras IS NOT NULL),
+e AS (SELECT pizza, CAST(unnest(string_split(extras, ',')) AS INTEGER) AS topping_id FROM p),
+b AS (SELECT DISTINCT pizza, topping_name AS t FROM e JOIN pizza_toppings USING (topping_id)),
+c AS (SELECT t, COUNT(*) AS n FROM b GROUP BY t),
+j AS (SELECT x.t AS topping_a, y.t AS topping_b, COUNT(*) AS pizzas
+      FROM b x JOIN b y ON x.pizza = y.pizza AND x.t < y.t GROUP BY ALL)
+SELECT topping_a, topping_b, pizzas, ca.n AS pizzas_a, cb.n AS pizzas_b,
+       pizzas * CAST((SELECT COUNT(DISTINCT pizza) FROM b) AS DOUBLE) / (ca.n * cb.n) AS lift
+FROM j JOIN c ca ON ca.t = topping_a JOIN c cb ON cb.t = topping_b
+"""

@@ -19,7 +19,7 @@ from ovenbird.functions.columns import (
     is_cancelled,
     is_completed,
     is_not_cancelled,
-    micro_units,
+    measured,
     padded_weekday,
     percent,
     rounded_ratio,
@@ -171,7 +171,7 @@ def customer_order_summary(lines: DataFrame, names: DataFrame, runs: DataFrame)
     """
     per_order = runs.groupBy("order_id").agg(
         F.count_if(is_not_cancelled("cancellation")).alias("k"),
-        F.sum(micro_units("duration").cast("decimal(38,0)")).alias("dur_sum"),
+        F.sum("duration_units").alias("dur_sum"),
         F.count("duration").alias("dur_n"),
     )
     known = names.select("pizza_id", F.lit(True).alias("_known"))
@@ -197,7 +197,7 @@ def customer_order_summary(lines: DataFrame, names: DataFrame, runs: DataFrame)
         (F.col("change_in_pizza") + F.col("no_change_in_pizza")).alias("delivered_lines"),
         "change_in_pizza",
         "no_change_in_pizza",
-        F.when(F.col("c") > 0, rounded_ratio_half_even("s", F.col("c") * F.lit(1_000_000))).alias("avg_dist"),
+        F.when(F.col("c") > 0, rounded_ratio_half_even("s", F.col("c") * measured(1))).alias("avg_dist"),
     )
 
 

@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import (
-    MEASURED_DECIMALS,
-    exact_units,
     is_completed,
-    measured_ratio,
+    measured,
     money_text,
     money_text_2dp,
     rounded_ratio,
@@ -28,6 +26,7 @@ from ovenbird.functions.columns import (
     wait_micros,
 )
 from ovenbird.operators.cleaning import STAGES_CTE, modifier_rows, round2_sql, run_copies, weighted_entries
+from ovenbird.operators.delivery import speed
 
 # Pizza prices: the named pizza earns the first price, every other pizza the second.
 PREMIUM_PIZZA = "Meatlovers"
@@ -133,12 +132,12 @@ def runner_revenue_with_distance(
     )
     # Whole units are summed and divided once at the end, so nothing is rounded on the way.
     per_km, scale = Decimal(rate_per_km).as_integer_ratio()
-    known, copies = F.col("distance").isNotNull(), F.col("copies").cast("decimal(20,0)")
-    driven = exact_units("distance") * (F.col("rows") * F.col("copies")).cast("decimal(20,0)")
-    whole = F.lit(scale * 10**MEASURED_DECIMALS).cast("decimal(38,0)")
+    known, copies = F.col("distance_units").isNotNull(), F.col("copies").cast("decimal(20,0)")
+    driven = F.col("distance_units") * (F.col("rows") * F.col("copies")).cast("decimal(20,0)")
+    whole = measured(scale)
     cents = rounded_units(F.col("price").cast("decimal(20,0)") * whole + F.col("km") * F.lit(per_km), whole)
     return (
-        per_order.join(run_copies(runs.where(is_completed("cancellation")), "runner_id", "distance"), "order_id")
+        per_order.join(run_copies(runs.where(is_completed("cancellation")), "runner_id", "distance_units"), "order_id")
         .groupBy("runner_id")
         .agg(F.sum(F.when(known, F.col("price") * copies)).alias("price"), F.sum(driven).alias("km"))
         .select("runner_id", money_text_2dp(cents.cast("decimal(20,0)") / F.lit(100)).alias("earnings"))
@@ -154,9 +153,8 @@ def delivery_report(mods: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
     (NULL ratings included) and drops unrated orders.
     """
     per_order = mods.groupBy("order_id", "customer_id", "order_time").agg(F.count(F.lit(1)).alias("n"))
-    done = run_copies(runs.where(is_completed("cancellation")), "runner_id", "pickup_time", "duration", "distance")
+    done = run_copies(runs.where(is_completed("cancellation")), "runner_id", "pickup_time", "duration", "duration_units", "distance_units")
     delivered = per_order.join(done, "order_id").withColumn("pizzas", F.col("n") * F.col("copies"))
-    speed = measured_ratio("distance", "duration", factor=60)
     return delivered.join(ratings.select("order_id", "runner_id", "rating"), ["order_id", "runner_id"]).select(
         "order_id",
         "customer_id",
@@ -165,7 +163,7 @@ def delivery_report(mods: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
         "pickup_time",
         rounded_ratio(wait_micros("pickup_time", "order_time"), F.lit(60_000_000)).alias("prep_time"),
         F.col("duration").alias("delivery_duration"),
-        speed.alias("avg_speed"),
+        speed().alias("avg_speed"),
         "pizzas",
         "rating",
     )

@@ -45,6 +45,31 @@ def with_total(df: DataFrame, count_col: str, total_col: str, partition: Sequenc
     return df.withColumn(total_col, F.sum(count_col).over(Window.partitionBy(*partition)))
 
 
+def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
+    """``a``, ``b``, ``both``, ``n_a``, ``n_b`` and ``lift`` for each pair of names that share a basket.
+
+    ``baskets`` has ``names``, the different names of a basket in ascending order, and ``n``, how
+    many such baskets there are. ``a`` comes before ``b``. ``lift`` is how much more often the two
+    share a basket than by chance; baskets with a single name count there too.
+
+    Equal baskets are counted before their pairs are listed, so pairs grow with the different
+    baskets. How many baskets there are in all is one number, looked up by every task.
+    """
+    not_before = F.filter("names", lambda name: name >= F.col("a"))
+    # A name paired with itself counts its own baskets.
+    pairs = (
+        baskets.withColumn("a", F.explode("names"))
+        .select("a", F.explode(not_before).alias("b"), "n")
+        .groupBy("a", "b")
+        .agg(F.sum("n").alias("both"))
+    )
+    alone = F.max(F.when(F.col("a") == F.col("b"), F.col("both")))
+    counted = pairs.select("*", *[alone.over(Window.partitionBy(c)).alias(f"n_{c}") for c in "ab"]).where("a < b")
+    chance = F.col("n_a").cast("double") * F.col("n_b")
+    total = baskets.agg(F.sum("n")).scalar()
+    return counted.withColumn("lift", F.col("both").cast("double") * total / chance)
+
+
 # Copies of a row that one array counts out.
 COPIES_AT_ONCE = 2000
 

@@ -11,9 +11,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenbird.functions.columns import MEASURED_DECIMALS, exact_units, is_completed, rounded_ratio, wait_micros
+from ovenbird.functions.columns import is_completed, measured, rounded_ratio, wait_micros
 from ovenbird.operators.cleaning import STAGES_CTE, round2_sql
 from ovenbird.operators.pricing import PREMIUM_PIZZA, PREMIUM_PRICE, RATE_PER_KM, STANDARD_PRICE
+from ovenbird.operators.relational import pairs_in_baskets
 
 _MINUTE_MICROS = 60_000_000
 # Length of a customer's first quarter, its first day included.
@@ -83,7 +84,7 @@ def delivery_monthly_profit(lines: DataFrame, runs: DataFrame, names: DataFrame,
         .groupBy("order_id")
         .agg(F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("pizzas"), F.sum(price).alias("revenue"))
     )
-    done = runs.where(is_completed("cancellation")).groupBy("order_id").agg(F.max("distance").alias("distance"))
+    done = runs.where(is_completed("cancellation")).groupBy("order_id").agg(F.max("distance_units").alias("distance"))
     months = (
         ordered.join(done, "order_id")
         .groupBy(_month("order_time").alias("month"))
@@ -91,11 +92,11 @@ def delivery_monthly_profit(lines: DataFrame, runs: DataFrame, names: DataFrame,
             F.count(F.lit(1)).alias("orders"),
             F.sum("pizzas").alias("pizzas"),
             F.sum("revenue").alias("revenue"),
-            F.coalesce(F.sum(exact_units("distance")), F.lit(0)).cast("decimal(38,0)").alias("km"),
+            F.coalesce(F.sum("distance"), F.lit(0)).cast("decimal(38,0)").alias("km"),
         )
     )
     per_km, scale = Decimal(rate_per_km).as_integer_ratio()
-    whole = F.lit(scale * 10**MEASURED_DECIMALS).cast("decimal(20,0)")
+    whole = measured(scale)
     pay = (F.col("km") * F.lit(per_km)).cast("decimal(38,0)")
     earned = (F.col("revenue").cast("decimal(18,0)") * whole).cast("decimal(38,0)")
     return months.select(
@@ -167,9 +168,7 @@ def customer_first_quarter_spend(sales: DataFrame, menu: DataFrame, days: int =
 def products_bought_together(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Pairs of products in one customer's purchases of a day, with their lift over chance.
 
-    Equal baskets are counted before their pairs are listed, so the pairs grow with the
-    different baskets, and a basket has no more names than the menu. Names of one spelling are
-    one product.
+    A basket has no more names than the menu. Names of one spelling are one product.
     """
     baskets = (
         sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
@@ -179,26 +178,7 @@ def products_bought_together(sales: DataFrame, menu: DataFrame) -> DataFrame:
         .groupBy("names")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # A name paired with itself counts its own baskets, and the pair without names all baskets.
-    pairs = (
-        baskets.withColumn("product_a", F.explode(F.concat("names", F.array(F.lit(None).cast("string")))))
-        .withColumn("later", F.filter("names", lambda name: name >= F.col("product_a")))
-        .select("product_a", F.explode_outer("later").alias("product_b"), "n")
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("n").alias("baskets"))
-    )
-    alone = F.when(F.col("product_a") == F.col("product_b"), F.col("baskets"))
-    everything = F.when(F.col("product_a").isNull(), F.col("baskets"))
-    counted = pairs.select(
-        "*",
-        F.max(alone).over(Window.partitionBy("product_a")).alias("baskets_a"),
-        F.max(alone).over(Window.partitionBy("product_b")).alias("baskets_b"),
-        F.max(everything).over(Window.partitionBy()).alias("total"),
-    )
-    chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return counted.where(F.col("product_a") < F.col("product_b")).select(
-        "product_a", "product_b", "baskets", "baskets_a", "baskets_b", (F.col("baskets").cast("double") * F.col("total") / chance).alias("lift")
-    )
+    return pairs_in_baskets(baskets).toDF("product_a", "product_b", "baskets", "baskets_a", "baskets_b", "lift")
 
 
 # Check SQL (DuckDB) over the raw tables: the same result, for the tests.

@@ -55,7 +55,7 @@ def dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs(spark, data_dir)
+    return runs(spark, data_dir).select(*cleaning.RUN_COLUMNS)
 
 
 def recipe_toppings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingredients.order_item_labels(mods(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir))
+    return ingredients.order_item_labels(lines(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir))
 
 
 def order_extra_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +253,7 @@ def customer_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.cancellation_rate_by_hour(lines(spark, data_dir), runs(spark, data_dir))
+
+
+def topping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.topping_pairs(lines(spark, data_dir), toppings(spark, data_dir))

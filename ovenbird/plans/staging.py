@@ -47,7 +47,8 @@ def run_inspection_staging(spark: SparkSession, data_dir: str, store: StageStore
     raw_lines = store.write(
         run_id, "clean_order_lines", cleaning.clean_order_lines(read_table(spark, data_dir, "customer_orders"))
     )
-    store.write(run_id, "clean_deliveries", cleaning.clean_deliveries(read_table(spark, data_dir, "runner_orders")))
+    runs = cleaning.clean_deliveries(read_table(spark, data_dir, "runner_orders"))
+    store.write(run_id, "clean_deliveries", runs.select(*cleaning.RUN_COLUMNS))
     store.write(run_id, "recipe_tokens", cleaning.recipe_tokens(read_table(spark, data_dir, "pizza_recipes")))
     store.write(run_id, "order_modifiers_all", cleaning.order_modifiers_all(raw_lines))
     store.commit(run_id)

@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     DateType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -64,16 +63,6 @@ RAW_TABLES = {
     "members": MEMBERS,
 }
 
-# Cleaned deliveries: measurements become doubles.
-RUNS = _schema(
-    ("order_id", LongType()),
-    ("runner_id", LongType()),
-    ("pickup_time", StringType()),
-    ("distance", DoubleType()),
-    ("duration", DoubleType()),
-    ("cancellation", StringType()),
-)
-
 # The stored ratings table; ``batch_id`` records which submission batch a row came from,
 # so reruns and resumed loads can skip batches that are already stored.
 RATINGS = _schema(

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenbird.functions import columns as C
-from ovenbird.operators import pricing, relational
+from ovenbird.operators import cleaning, delivery, orders, pricing, relational
+from ovenbird.sources import schemas
 
 
 def one_col(spark, values, dtype="string"):
@@ -77,18 +78,38 @@ def test_waits_do_not_depend_on_the_time_zone(spark):
 
 
 def test_small_measurements_keep_their_digits(spark):
-    row = spark.createDataFrame([(0.00008335, 1.0, 1e-13)], "km double, min double, tiny double")
-    assert row.select(C.measured_ratio("km", "min", factor=60)).first()[0] == 0.01
-    with pytest.raises(Exception, match="too many digits"):
-        row.select(C.exact_units("tiny")).collect()
+    texts = one_col(spark, ["0.00008335 km", "1E-13", " 12.123456789012345678min", "-7mins", "1E30", "null", None])
+    got = [r[0] for r in texts.select(C.measurement_units("x")).collect()]
+    assert got == [83350000000000, 100000, 12123456789012345678, -7 * 10**18, None, None, None]
     with pytest.raises(Exception, match="unparsable"):
         spark.createDataFrame([("25D",)], "t string").select(C.measurement("t")).collect()
 
 
+def test_speeds_and_durations_are_exact_for_any_sign_and_digits(spark):
+    # Made-up deliveries: 5 km in -7 minutes, digits beyond a double's, and a tie at the third place.
+    texts = [("5", "-7 mins"), ("-5km", "-7"), ("0.00008335", "1"), ("12.3456789012345678", "60"), ("1.005km", "60 min")]
+    raw = [(i, i, None, km, minutes, None) for i, (km, minutes) in enumerate(texts)]
+    runs = cleaning.clean_deliveries(spark.createDataFrame(raw, schemas.RUNNER_ORDERS))
+    assert [r.avg_speed for r in delivery.delivery_speeds(runs).collect()] == [-42.86, 42.86, 0.01, 12.35, 1.01]
+    lines = spark.createDataFrame([(0, 1), (1, 1), (3, 2)], "order_id long, customer_id long")
+    assert [tuple(r) for r in delivery.customer_avg_duration(lines, runs).collect()] == [(1, -7.0), (2, 60.0)]
+
+
+def test_summaries_take_durations_with_many_digits(spark):
+    raw = spark.createDataFrame([(1, 7, "2021-03-01 10:00:00", "2.5", "12.3456789 min", None)], schemas.RUNNER_ORDERS)
+    runs = cleaning.clean_deliveries(raw)
+    lines = spark.createDataFrame([(1, 5, 2, None, None, dt.datetime(2021, 3, 1, 9))], schemas.CUSTOMER_ORDERS)
+    names = spark.createDataFrame([(2, "Vegetarian")], schemas.PIZZA_NAMES)
+    assert orders.customer_order_summary(lines, names, runs).first().avg_dist == 12.0
+    week = delivery.runner_weekly_deliveries(runs).first()
+    assert (week.completed_km, week.avg_speed) == (2.5, 12.15)
+
+
 def test_revenue_is_rounded_once(spark):
     lines = spark.createDataFrame([(1, 2, None, None)], "order_id long, pizza_id long, exclusions string, extras string")
     names = spark.createDataFrame([(2, "Vegetarian")], "pizza_id long, pizza_name string")
-    runs = spark.createDataFrame([(1, 7, 0.016666, None)], "order_id long, runner_id long, distance double, cancellation string")
+    raw = spark.createDataFrame([(1, 7, None, "0.016666", None, None)], schemas.RUNNER_ORDERS)
+    runs = cleaning.clean_deliveries(raw)
     got = pricing.runner_revenue_with_distance(lines, names, runs).collect()
     assert [tuple(r) for r in got] == [(7, "$10.00")]
 

@@ -122,7 +122,7 @@ def test_ingredient_answers(feeds):
     lines, mods, tops, names, recipe = (feeds[k] for k in ("lines", "mods", "toppings", "names", "recipe"))
     assert rows(ingredients.top_extra(lines, tops)) == [("Cheese", 3)]
     assert rows(ingredients.top_exclusion(lines, tops)) == [("Cheese", 2)]
-    labels = dict(rows(ingredients.order_item_labels(mods, tops, names).where("order_id = 2").select("order_id", "order_item")))
+    labels = dict(rows(ingredients.order_item_labels(lines, tops, names).where("order_id = 2").select("order_id", "order_item")))
     assert labels[2] == "Meatlovers - Exclude Cheese,Cheese,Ham,Ham - Include Basil,Basil,Cheese,Cheese"
     extra = dict(rows(ingredients.order_extra_labels(lines, recipe, tops, names).where("order_id in (2, 6)")))
     assert extra == {2: "Meatlovers : 2xCheese,Basil", 6: "Meatlovers : "}

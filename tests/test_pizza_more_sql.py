@@ -16,6 +16,7 @@ CASES = [
     ("top_extra", pizza.top_extra, ingredients.TOP_EXTRA_SQL),
     ("top_exclusion", pizza.top_exclusion, ingredients.TOP_EXCLUSION_SQL),
     ("order_item_labels", pizza.order_item_labels, ingredients.ORDER_ITEM_LABELS_SQL),
+    ("topping_pairs", pizza.topping_pairs, ingredients.TOPPING_PAIRS_SQL),
     ("order_extra_labels", pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
     ("order_extra_counts", pizza.order_extra_counts, ingredients.ORDER_EXTRA_COUNTS_SQL),
     ("ingredient_usage_totals", pizza.ingredient_usage_totals, ingredients.INGREDIENT_USAGE_TOTALS_SQL),

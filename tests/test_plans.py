@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from compare import normalise
 from ovenbird.operators import cleaning, loyalty, orders
-from ovenbird.plans import pizza, restaurant
+from ovenbird.plans import pizza, reports, restaurant
 from ovenbird.sources.tables import read_table
 
 HELPERS = {"raw_lines", "lines", "runs", "recipe", "mods", "names", "toppings", "delivery_report"}
 ONE_LIST = [
     pizza.runner_revenue, pizza.runner_revenue_with_extras, pizza.runner_revenue_with_distance,
-    pizza.top_extra, pizza.top_exclusion, pizza.order_extra_labels, pizza.order_extra_counts,
+    pizza.top_extra, pizza.top_exclusion, pizza.order_item_labels, pizza.order_extra_labels, pizza.order_extra_counts,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
 
@@ -142,3 +142,10 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
             assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), sql)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.mark.parametrize("job", [pizza.topping_pairs, reports.products_bought_together], ids=lambda job: job.__name__)
+def test_pairs_never_meet_in_one_task(spark, sf_dir, job):
+    """Windows over pairs have a key, so pairs are spread over tasks."""
+    plan = _plan(job(spark, sf_dir), "simple")
+    assert "windowspecdefinition(a#" in plan and "windowspecdefinition(specifiedwindowframe" not in plan

@@ -6,8 +6,9 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck_for
-from ovenbird.operators import audit, reports
+from ovenbird.operators import audit, cleaning, reports
 from ovenbird.plans import reports as jobs
+from ovenbird.sources import schemas
 
 CASES = [
     (jobs.runner_idle_time, reports.RUNNER_IDLE_TIME_SQL),
@@ -49,8 +50,9 @@ def test_idle_time_counts_orders_once_and_gaps_of_zero(spark):
 def test_profit_pays_each_order_once(spark):
     time = dt.datetime(2021, 1, 31, 23, 59)
     lines = spark.createDataFrame([(1, 1, time), (1, 9, time), (2, 1, time)], "order_id long, pizza_id long, order_time timestamp_ntz")
-    runs = [(1, 40.15, None), (1, 40.15, None), (2, 3.0, "Customer Cancellation")]
-    runs = spark.createDataFrame(runs, "order_id long, distance double, cancellation string")
+    driven = [(1, "40.15km", None), (1, "40.15km", None), (2, "3", "Customer Cancellation")]
+    raw = [(order, 7, None, km, None, note) for order, km, note in driven]
+    runs = cleaning.clean_deliveries(spark.createDataFrame(raw, schemas.RUNNER_ORDERS))
     names = spark.createDataFrame([(1, "Meatlovers")], "pizza_id long, pizza_name string")
     rows = reports.delivery_monthly_profit(lines, runs, names).collect()
     # 12 + 10 for the pizzas; 0.3 x 40.15 = 12.045 for the runner, and 9.955 is left.
