@@ -133,3 +133,23 @@ def assign_consecutive_ids(
         .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos") + 1).cast("long"))
         .drop("_part", "_mono", "_pos", "_offset")
     )
+
+
+def running_total(
+    df: DataFrame, order: Sequence[Column], value: str, total_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows before each one in the order ``order``.
+
+    Rows are dealt by range and summed within their task; a total over the tasks' sums (one row
+    each) gives what lies before. ``order`` tells all rows apart. The dealt rows are checkpointed, so
+    both sums see the same ones.
+    """
+    n = num_partitions or max(1, -(-df.count() // ROWS_PER_ID_PARTITION))
+    dealt = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    starts = sums.select("_part", F.coalesce(F.sum("_sum").over(before.orderBy("_part")), F.lit(0)).alias("_start"))
+    within = F.coalesce(F.sum(value).over(before.partitionBy("_part").orderBy(*order)), F.lit(0))
+    return dealt.withColumn(total_col, within).join(F.broadcast(starts), "_part").select(
+        *df.columns, (F.col(total_col) + F.col("_start")).alias(total_col)
+    )

@@ -48,22 +48,6 @@ def _numbered(spark: SparkSession, accepted: DataFrame, load_time: dt.datetime |
     )
 
 
-def replace_ratings(
-    spark: SparkSession, submissions: DataFrame, table: RatingsTable, load_time: dt.datetime | None = None
-) -> DataFrame:
-    """Judge and number all ``submissions`` anew and publish them in place of what was stored.
-
-    Late rows thus count in their batch, whenever they come: they can add to it, or have it
-    rejected. Batches stored before keep their load time.
-    """
-    numbered = _numbered(spark, rating_ops.accepted_ratings(submissions), load_time)
-    if (stored := table.stored()) is not None:
-        known = stored.groupBy("batch_id").agg(F.min("rating_time").alias("known_time"))
-        numbered = numbered.join(known, "batch_id", "left").withColumn("rating_time", F.coalesce("known_time", "rating_time"))
-    table.publish(numbered, rating_ops.rejected_batches(submissions), replaces=True)
-    return table.read()
-
-
 def load_ratings(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Load every submission batch of ``data_dir`` into its ratings table and read it back."""
     subs = read_table(spark, data_dir, "rating_submissions")

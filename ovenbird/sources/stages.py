@@ -18,14 +18,13 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from ovenbird.sources.schemas import RATINGS
 
 _COMMITS = StructType(
     [StructField("run_id", StringType(), False), StructField("committed_at", TimestampNTZType(), False)]
 )
-_LOADS = StructType([*_COMMITS.fields, StructField("replaces", BooleanType(), False)])
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -95,8 +94,7 @@ class RatingsTable:
 
     Each load writes its ratings and the batches it rejected to folders of their own, and one
     row in ``_loads`` publishes both. Readers see only published loads, so a load that is
-    stopped at any point is not visible at all, and the next run repeats it in full. A load that
-    ``replaces`` makes readers leave out all loads before it.
+    stopped at any point is not visible at all, and the next run repeats it in full.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -105,24 +103,23 @@ class RatingsTable:
 
     def _published(self, name: str) -> list[str]:
         # One row per load run (not per rating), so listing the folders stays small.
-        loads = read_parquet_or_none(self.spark, f"{self.root}/_loads", _LOADS)
+        loads = read_parquet_or_none(self.spark, f"{self.root}/_loads", _COMMITS)
         if loads is None:
             return []
         runs = loads.distinct().orderBy("committed_at", "run_id").collect()
-        first = max((i for i, run in enumerate(runs) if run.replaces), default=0)
-        return [f"{self.root}/loads/{run.run_id}/{name}" for run in runs[first:]]
+        return [f"{self.root}/loads/{run.run_id}/{name}" for run in runs]
 
     def stored(self) -> DataFrame | None:
         paths = self._published("ratings")
         return self.spark.read.schema(RATINGS).parquet(*paths) if paths else None
 
-    def publish(self, rows: DataFrame, rejected: DataFrame, replaces: bool = False) -> None:
+    def publish(self, rows: DataFrame, rejected: DataFrame) -> None:
         load_id = StageStore(self.spark, self.root).new_run()
         folder = f"{self.root}/loads/{load_id}"
         rows.select(*RATINGS.fieldNames()).write.parquet(f"{folder}/ratings")
         rejected.select("batch_id").write.parquet(f"{folder}/rejected")
-        row = [(load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), replaces)]
-        self.spark.createDataFrame(row, _LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
+        row = [(load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
 
     def rejected(self) -> DataFrame:
         """Distinct ids of the submission batches rejected so far."""

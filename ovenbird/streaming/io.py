@@ -9,7 +9,8 @@ nothing is stored twice, lost, or ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,35 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     return reader.parquet(pattern)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State on the executors' disks; each micro-batch saves its changes only.
+_DISK_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started within keep their state in RocksDB, so it may outgrow memory.
+
+    A query takes the session's settings over when it starts, and the session gets its own back
+    afterwards. A state store that the session names itself is left as it is, and so is the one
+    that a query's checkpoint was made with.
+    """
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = {key: spark.conf.get(key, None) for key in _DISK_STATE}
+    named = before[f"{_STATE_STORE}.providerClass"]
+    ours = _DISK_STATE if named is None or named.endswith(default.rsplit(".", 1)[1]) else {}
+    try:
+        for key, value in ours.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in ours:
+            spark.conf.unset(key) if before[key] is None else spark.conf.set(key, before[key])
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its sources, re-raising its failure."""
     query.awaitTermination()

@@ -4,8 +4,7 @@ Every job reads its feed as a stream, keeps its state in Spark's checkpointed st
 and writes through an idempotent sink, so stopping and restarting at any point neither
 loses nor repeats a row. Late rows are never dropped: no watermark evicts the keyed state,
 which therefore grows with the number of keys (lines, hours, runners, customers, orders).
-On large state, run with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+The jobs keep it on the executors' disks, not in their memory.
 
 Each ``run_*`` function starts the query with ``trigger(availableNow=True)``, drains what
 has arrived and returns the current result; scheduled again, it continues from its
@@ -16,23 +15,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ovenbird.functions.columns import is_completed, money_text, percent
 from ovenbird.operators import cleaning
 from ovenbird.operators.pricing import PREMIUM_PIZZA, PREMIUM_PRICE, STANDARD_PRICE
 from ovenbird.operators.relational import with_total
-from ovenbird.plans import ratings as rating_jobs
-from ovenbird.sources.schemas import CUSTOMER_ORDERS, RATING_SUBMISSIONS
-from ovenbird.sources.stages import RatingsTable, read_parquet_or_none
+from ovenbird.sources.schemas import CUSTOMER_ORDERS
+from ovenbird.sources.stages import read_parquet_or_none
 from ovenbird.sources.tables import output_dir, read_table
-from ovenbird.streaming.io import Changelog, read_stream, run_to_end
+from ovenbird.streaming.io import Changelog, disk_backed_state, read_stream, run_to_end
+from ovenbird.streaming.ratings import StreamedRatings
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update", trigger: dict | None = None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.foreachBatch(sink).start()
+    with disk_backed_state(df.sparkSession):
+        return writer.foreachBatch(sink).start()
 
 
 def deduplicated_lines(raw_lines: DataFrame) -> DataFrame:
@@ -45,14 +46,15 @@ def deduplicated_lines(raw_lines: DataFrame) -> DataFrame:
 def run_order_line_dedupe(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> DataFrame:
     """Keep the deduplicated ``lines`` table current; returns the table."""
     lines = deduplicated_lines(read_stream(spark, data_dir, "customer_orders", max_files))
-    query = (
+    writer = (
         lines.writeStream.format("parquet")
         .outputMode("append")
         .option("path", f"{root}/lines")
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with disk_backed_state(spark):
+        query = writer.start()
     run_to_end(query)
     stored = read_parquet_or_none(spark, f"{root}/lines", CUSTOMER_ORDERS)
     return stored if stored is not None else spark.createDataFrame([], CUSTOMER_ORDERS)
@@ -181,30 +183,22 @@ def streaming_runner_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_runner_revenue(spark, data_dir, output_dir(spark, "streaming_runner_revenue", data_dir))
 
 
-_UPTO = StructType([StructField("upto", LongType())])
-
-
-def run_ratings_load(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> DataFrame:
+# Ratings.
+def start_ratings_load(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> StreamingQuery:
     """Validate and store rating batches as submissions stream in.
 
-    Micro-batches only land their rows. Once the stream has drained, all landed rows are judged
-    and numbered together and published as a new version of the table. So a batch is judged on
-    all its rows however late they come, and any number of runs gives the rows that one whole
-    load would. A run that finds no new rows publishes nothing.
+    Every micro-batch stores the batches it changes, so a query that keeps running keeps
+    ``StreamedRatings(spark, root)`` current.
     """
-    table = RatingsTable(spark, f"{root}/table")
-    landed = Changelog(spark, f"{root}/landing", [], RATING_SUBMISSIONS)
+    table = StreamedRatings(spark, root)
     subs = read_stream(spark, data_dir, "rating_submissions", max_files)
-    run_to_end(_start(subs, landed.write_batch, f"{root}/_checkpoint", mode="append", trigger=trigger))
-    history = landed.history()
-    if history is None:
-        return table.read()
-    known, seen = Changelog(spark, f"{root}/published", [], _UPTO), history.agg(F.max("epoch")).first()[0]
-    marks = known.history()
-    if seen is not None and (marks is None or marks.where(F.col("upto") == seen).isEmpty()):
-        rating_jobs.replace_ratings(spark, history.drop("epoch"), table)
-        known.write_batch(spark.createDataFrame([(seen,)], _UPTO), seen)
-    return table.read()
+    return _start(subs, table.store, f"{root}/_checkpoint", mode="append", trigger=trigger)
+
+
+def run_ratings_load(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> DataFrame:
+    """Load the submissions that have arrived; returns the ratings table."""
+    run_to_end(start_ratings_load(spark, data_dir, root, trigger, max_files))
+    return StreamedRatings(spark, root).read()
 
 
 def streaming_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from compare import normalise
 from ovenbird.plans import pizza, restaurant
 from ovenbird.plans import ratings as rating_jobs
-from ovenbird.sources.schemas import RATING_SUBMISSIONS
+from ovenbird.sources.schemas import CUSTOMER_ORDERS, RATING_SUBMISSIONS
 from ovenbird.sources.stages import RatingsTable
 from ovenbird.streaming import jobs
+from ovenbird.streaming.ratings import StreamedRatings
 
 STREAMED = {"customer_orders": "order_time", "runner_orders": "order_id", "diner_sales": "order_date",
             "rating_submissions": "submitted_at"}
@@ -102,4 +103,38 @@ def test_late_rows_count_in_their_batch(spark, tmp_path):
     assert run() == [(1, 10, 4), (2, 11, 5), (3, 20, 3)]
     land([(1, 12, 5, 9, day + dt.timedelta(days=40))])  # breaks a rule, so batch 1 is rejected
     assert run() == run() == [(1, 20, 3)]
-    assert [r.batch_id for r in RatingsTable(spark, str(tmp_path / "out" / "table")).rejected().collect()] == [1]
+    table = StreamedRatings(spark, str(tmp_path / "out"))
+    assert [r.batch_id for r in table.rejected().collect()] == [1]
+    # Each run wrote the batch it changed, and no other.
+    written = [[r.batch_id for r in table.changes(epoch).orderBy("number").collect()] for epoch in range(3)]
+    assert written == [[1, 2], [1, 1], []]
+
+
+def test_ratings_are_stored_while_the_stream_runs(spark, tmp_path):
+    made = spark.createDataFrame([(1, 10, 5, 4, dt.datetime(2021, 1, 1))], RATING_SUBMISSIONS)
+    made.coalesce(1).write.parquet(str(tmp_path / "in" / "rating_submissions.parquet"))
+    root = str(tmp_path / "out")
+    query = jobs.start_ratings_load(spark, str(tmp_path / "in"), root, trigger={"processingTime": "200 milliseconds"})
+    try:
+        deadline = time.time() + 60
+        while StreamedRatings(spark, root).read().isEmpty() and time.time() < deadline:
+            time.sleep(0.2)
+        assert query.isActive
+        assert [r.rating for r in StreamedRatings(spark, root).read().collect()] == [4]
+    finally:
+        query.stop()
+
+
+def test_state_is_kept_on_disk_and_picked_up_again(spark, odd_dir, tmp_path):
+    feed, root = tmp_path / "in" / "customer_orders.parquet", tmp_path / "out"
+    orders = spark.read.schema(CUSTOMER_ORDERS).parquet(f"{odd_dir}/customer_orders.parquet")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    for _ in range(2):  # the second file repeats every line of the first one
+        orders.coalesce(1).write.mode("append").parquet(str(feed))
+        found = jobs.run_order_line_dedupe(spark, str(tmp_path / "in"), str(root))
+    assert _rows(found) == _rows(pizza.dedupe_order_lines(spark, str(tmp_path / "in")))
+    started = [(root / "_checkpoint" / "offsets" / str(epoch)).read_text() for epoch in (0, 1)]
+    assert all("RocksDBStateStoreProvider" in text for text in started)
+    assert list((root / "_checkpoint" / "state").rglob("*.changelog"))
+    assert spark.conf.get(provider, None) == before
