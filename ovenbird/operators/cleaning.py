@@ -43,13 +43,14 @@ def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_order_lines(clean_lines: DataFrame) -> DataFrame:
+def dedupe_order_lines(clean_lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Whole-row distinct of cleaned lines (NULL equals NULL): the ``lines`` stage.
 
     Equal lines are of one order, so lines are dealt by order, and later joins and groupings
-    by order need no further shuffle. An order has few lines.
+    by order need no further shuffle. An order has few lines. ``partitions`` fixes their number.
     """
-    return clean_lines.select(*LINE_COLUMNS).repartition("order_id").distinct()
+    by_order = [partitions, "order_id"] if partitions else ["order_id"]
+    return clean_lines.select(*LINE_COLUMNS).repartition(*by_order).distinct()
 
 
 def clean_deliveries(runner_orders: DataFrame) -> DataFrame:

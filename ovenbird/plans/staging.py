@@ -24,14 +24,21 @@ def delivery_stage_store(spark: SparkSession, data_dir: str) -> StageStore:
 
 
 def run_delivery_staging(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> StageStore:
-    """Build and store ``lines``, ``runs``, ``recipe`` and ``mods``; return the store."""
+    """Build and store ``lines``, ``runs``, ``recipe`` and ``mods``; return the store.
+
+    The three stages with orders are stored in as many buckets by order as the session has shuffle
+    partitions, so questions over the stored stages join and group them by order without a shuffle.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_order = {"key": "order_id", "buckets": buckets}
     store = store or delivery_stage_store(spark, data_dir)
     run_id = store.new_run()
     raw_lines = cleaning.clean_order_lines(read_table(spark, data_dir, "customer_orders"))
-    lines = store.write(run_id, "lines", cleaning.dedupe_order_lines(raw_lines))
-    store.write(run_id, "runs", cleaning.clean_deliveries(read_table(spark, data_dir, "runner_orders")))
+    lines = store.write(run_id, "lines", cleaning.dedupe_order_lines(raw_lines, buckets), **by_order)
+    runs = cleaning.clean_deliveries(read_table(spark, data_dir, "runner_orders").repartition(buckets, "order_id"))
+    store.write(run_id, "runs", runs, **by_order)
     store.write(run_id, "recipe", cleaning.recipe_toppings(read_table(spark, data_dir, "pizza_recipes")))
-    store.write(run_id, "mods", cleaning.order_modifiers(lines))
+    store.write(run_id, "mods", cleaning.order_modifiers(lines), **by_order)
     store.commit(run_id)
     return store
 

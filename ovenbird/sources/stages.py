@@ -8,20 +8,26 @@ appends one row to the ``_commits`` table; readers take the latest committed run
   readers keep seeing the previous complete set;
 * nothing is ever deleted or overwritten, which is safe on object stores and shared
   folders alike. Old runs can be expired by the operators of the storage.
+
+Stages can be stored in buckets of a key, so that joins and groupings on it need no shuffle. Spark
+only knows the buckets of tables in its catalog, so a bucketed stage is declared there, over its
+folder, whenever a session reads it first. The folder says how to; the catalog may forget it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from ovenbird.sources.schemas import RATINGS
 
+_BUCKETS = StructType([StructField("key", StringType()), StructField("buckets", IntegerType())])
 _COMMITS = StructType(
     [StructField("run_id", StringType(), False), StructField("committed_at", TimestampNTZType(), False)]
 )
@@ -54,11 +60,28 @@ class StageStore:
     def path(self, run_id: str, name: str) -> str:
         return f"{self.root}/runs/{run_id}/{name}"
 
-    def write(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
-        """Write one stage of ``run_id`` and return it read back (lineage cut at the table)."""
+    def write(self, run_id: str, name: str, df: DataFrame, key: str | None = None, buckets: int = 0) -> DataFrame:
+        """Write one stage of ``run_id`` and return it read back (lineage cut at the table).
+
+        With a ``key`` the stage is stored in so many ``buckets`` of it. Every task writes a file
+        for each bucket it has rows of, so ``df`` should be dealt by the key already.
+        """
         path = self.path(run_id, name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("errorifexists")
+        if key is None:
+            writer.parquet(path)
+        else:
+            writer = writer.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path)
+            writer.saveAsTable(self._table(path))
+            note = self.spark.createDataFrame([(key, buckets)], _BUCKETS)
+            note.coalesce(1).write.parquet(self._note(run_id, name))
+        return self.read(name, run_id)
+
+    def _table(self, path: str) -> str:
+        return f"stage_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+
+    def _note(self, run_id: str, name: str) -> str:
+        return f"{self.root}/buckets/{run_id}/{name}"
 
     def commit(self, run_id: str) -> None:
         row = [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
@@ -77,7 +100,17 @@ class StageStore:
         run_id = run_id or self.current_run()
         if run_id is None:
             raise FileNotFoundError(f"no committed stages under {self.root}")
-        return self.spark.read.parquet(self.path(run_id, name))
+        path = self.path(run_id, name)
+        stored = self.spark.read.parquet(path)
+        note = read_parquet_or_none(self.spark, self._note(run_id, name), _BUCKETS)
+        if note is None:
+            return stored
+        key, buckets = note.first()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema)
+        dealt = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
+        where = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._table(path)} ({columns}) USING parquet {dealt} LOCATION '{where}'")
+        return self.spark.table(self._table(path))
 
     def register_views(self, *names: str) -> None:
         """Name stages of the current set as temporary views, replacing older views of the
@@ -86,7 +119,7 @@ class StageStore:
         if run_id is None:
             raise FileNotFoundError(f"no committed stages under {self.root}")
         for name in names:
-            self.spark.read.parquet(self.path(run_id, name)).createOrReplaceTempView(name)
+            self.read(name, run_id).createOrReplaceTempView(name)
 
 
 class RatingsTable:

@@ -33,6 +33,24 @@ def test_delivery_staging_stores_all_stages_and_reruns_replace(spark, odd_dir, t
     assert store.read("mods").count() == expected["mods"].count()
 
 
+def test_stored_stages_join_by_order_without_a_shuffle(spark, sf_dir, tmp_path):
+    store = StageStore(spark, str(tmp_path / "it's stored"))
+    staging.run_delivery_staging(spark, sf_dir, store)
+    for forgotten in (False, True):
+        if forgotten:  # as in a session that has not seen the stages yet
+            for table in spark.catalog.listTables():
+                spark.sql(f"DROP TABLE {table.name}")
+        lines, runs = store.read("lines"), store.read("runs")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            joined = lines.join(runs, "order_id").groupBy("order_id").count()
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            assert joined.count() == pizza.lines(spark, sf_dir).join(pizza.runs(spark, sf_dir), "order_id").select("order_id").distinct().count()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_failed_staging_publishes_nothing(spark, odd_dir, tmp_path):
     feeds = tmp_path / "feeds"
     for name in ["customer_orders", "pizza_recipes"]:
