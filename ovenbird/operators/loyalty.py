@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import money_text, percent
@@ -116,23 +116,39 @@ def customer_product_rank(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def _sales_and_joins(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Named customers' sales by day and enrolments in one table, as events of the date ``at``.
+
+    A sale has ``n`` and no ``m``; an enrolment has ``m`` and no ``n``. A running window over a
+    customer's events compares each sale with the enrolments before or after it, without pairing them.
+    """
+    sold = _sales_by_day(sales, menu).select("customer_id", F.col("order_date").alias("at"), "product_name", "n")
+    joined = _member_rows(members).select("customer_id", F.col("join_date").alias("at"), "m")
+    return sold.unionByName(joined, allowMissingColumns=True).where(F.col("customer_id").isNotNull() & F.col("at").isNotNull())
+
+
 def first_member_purchases(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every item a member bought on their first purchase date on or after joining.
 
     Repeated sales and repeated enrolment rows each give their own output row.
     """
-    kept = _member_sales(sales, menu, members).where(F.col("order_date") >= F.col("join_date"))
-    first = keep_extreme_per_group(kept, ["customer_id"], "order_date", "min")
-    return repeat_rows(first, "weight").select(
-        "customer_id", F.col("product_name").alias("first_purchased"), "order_date"
+    so_far = Window.partitionBy("customer_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = _sales_and_joins(sales, menu, members).withColumn("joins", F.sum("m").over(so_far))
+    first = keep_extreme_per_group(events.where("n > 0 AND joins > 0"), ["customer_id"], "at", "min")
+    return repeat_rows(first, F.col("n") * F.col("joins")).select(
+        "customer_id", F.col("product_name").alias("first_purchased"), F.col("at").alias("order_date")
     )
 
 
 def last_premember_purchases(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every item a member bought on their last purchase date strictly before joining."""
-    kept = _member_sales(sales, menu, members).where(F.col("order_date") < F.col("join_date"))
-    last = keep_extreme_per_group(kept, ["customer_id"], "order_date", "max")
-    return repeat_rows(last, "weight").select("customer_id", "product_name", "order_date", "join_date")
+    from_now = Window.partitionBy("customer_id").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    joined_last = F.max(F.when(F.col("m") > 0, F.col("at"))).over(from_now)
+    events = _sales_and_joins(sales, menu, members).withColumn("joined_last", joined_last)
+    last = keep_extreme_per_group(events.where("n > 0 AND joined_last > at"), ["customer_id"], "at", "max")
+    # Only the sales of that one date meet the enrolments after it.
+    rows = last.drop("m").join(_member_rows(members), "customer_id").where(F.col("at") < F.col("join_date"))
+    return repeat_rows(rows, F.col("n") * F.col("m")).select("customer_id", "product_name", F.col("at").alias("order_date"), "join_date")
 
 
 def premember_totals(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.operators import approx, cleaning, delivery, ingredients, orders, pricing
+from ovenbird.operators import activity, approx, cleaning, delivery, ingredients, orders, pricing
 from ovenbird.operators import ratings as rating_ops
 from ovenbird.operators.scorecard import runner_scorecard as scorecard
 from ovenbird.plans import ratings as rating_jobs
 from ovenbird.plans import staging
-from ovenbird.sources.tables import read_table
+from ovenbird.sources.stages import StageStore
+from ovenbird.sources.tables import output_dir, read_table
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,3 +258,15 @@ def cancellation_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.topping_pairs(lines(spark, data_dir), toppings(spark, data_dir))
+
+
+def order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which orders and customers each day has, and count them per day, week and month.
+
+    The stored ``days`` serve any other period later, without the order lines.
+    """
+    store = StageStore(spark, output_dir(spark, "order_activity", data_dir))
+    run_id = store.new_run()
+    days = store.write(run_id, "days", activity.daily_ids(raw_lines(spark, data_dir), "order_id", "customer_id"))
+    store.commit(run_id)
+    return activity.order_activity(days)

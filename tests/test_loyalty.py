@@ -40,3 +40,16 @@ def test_sorted_outputs_put_null_customer_last(spark, odd_dir):
     non_null = [i for i in ids if i is not None]
     assert non_null == sorted(non_null)
     assert None not in ids[: len(non_null)]
+
+
+def test_sales_are_not_paired_with_every_enrolment(spark):
+    """A member with 300 purchase days and 200 enrolments gives the rows of one day only."""
+    days = spark.range(300).selectExpr("'a' AS customer_id", "date_add(DATE'2021-01-01', CAST(id AS INT)) AS order_date", "1L AS product_id")
+    joins = spark.range(200).selectExpr("'a' AS customer_id", "date_add(DATE'2021-03-02', CAST(id AS INT)) AS join_date")
+    menu = spark.sql("SELECT 1L AS product_id, 'ramen' AS product_name, 9 AS price")
+    first = loyalty.first_member_purchases(days, menu, joins).collect()
+    assert [(r.first_purchased, str(r.order_date)) for r in first] == [("ramen", "2021-03-02")]
+    last = loyalty.last_premember_purchases(days, menu, joins)
+    assert [(str(r.order_date), str(r.join_date)) for r in last.collect()] == [("2021-09-16", "2021-09-17")]
+    plan = loyalty.first_member_purchases(days, menu, joins)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1  # the menu's
