@@ -83,19 +83,27 @@ def known_keys(
     return reduce(DataFrame.union, [t.select(F.lit(n).alias("target"), _both(*c).alias("key")) for n, t, c in tables]).distinct()
 
 
-def unknown_keys(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """(source, target, key, entries): each key that its target lacks, once."""
+def checked_keys(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """(source, target, key, entries, known): each key once, and whether its target has it."""
     counted = entries.groupBy("source", "target", "key").agg(F.count(F.lit(1)).alias("entries"))
-    return counted.join(known, ["target", "key"], "left_anti").select("source", "target", "key", "entries")
+    found = counted.join(known.withColumn("known", F.lit(True)), ["target", "key"], "left")
+    return found.select("source", "target", "key", "entries", F.coalesce("known", F.lit(False)).alias("known"))
 
 
-def reference_report(entries: DataFrame, unknown: DataFrame) -> DataFrame:
+def unknown_keys(checked: DataFrame) -> DataFrame:
+    """(source, target, key, entries): each key that its target lacks."""
+    return checked.where("NOT known").drop("known")
+
+
+def reference_report(checked: DataFrame) -> DataFrame:
     """One row per key column with its entries, unknown entries and unknown keys, also without any."""
-    columns = entries.sparkSession.createDataFrame(list(REFERENCES.items()), "source string, target string")
-    totals = entries.groupBy("source").agg(F.count(F.lit(1)).alias("entries"))
-    missing = unknown.groupBy("source").agg(F.sum("entries").alias("unknown_entries"), F.count(F.lit(1)).alias("unknown_keys"))
-    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("entries", "unknown_entries", "unknown_keys")]
-    return columns.join(totals, "source", "left").join(missing, "source", "left").select("source", "target", *counts)
+    columns = checked.sparkSession.createDataFrame(list(REFERENCES.items()), "source string, target string")
+    unknown = F.when(~F.col("known"), F.col("entries"))
+    counts = checked.groupBy("source").agg(
+        F.sum("entries").alias("entries"), F.sum(unknown).alias("unknown_entries"), F.count(unknown).alias("unknown_keys")
+    )
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("entries", "unknown_entries", "unknown_keys")]
+    return columns.join(counts, "source", "left").select("source", "target", *numbers)
 
 
 def _listed(table: str, column: str) -> str:

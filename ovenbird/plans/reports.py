@@ -40,7 +40,9 @@ def audit_store(spark: SparkSession, data_dir: str) -> StageStore:
 
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each unknown key with its source and entries as ``unknown_keys``, and report their numbers."""
+    """Store each unknown key with its source and entries as ``unknown_keys``, and report their numbers.
+
+    The feeds are read once: the report comes from the stored ``keys``, which hold every key and its entries."""
     orders, deliveries, recipes, submissions, sales = read_tables(
         spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "rating_submissions", "diner_sales"
     )
@@ -48,6 +50,7 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     known = audit.known_keys(orders, deliveries, *read_tables(spark, data_dir, "runners", "pizza_names", "pizza_toppings", "menu"))
     store = audit_store(spark, data_dir)
     run_id = store.new_run()
-    unknown = store.write(run_id, "unknown_keys", audit.unknown_keys(entries, known))
+    checked = store.write(run_id, "keys", audit.checked_keys(entries, known))
+    store.write(run_id, "unknown_keys", audit.unknown_keys(checked))
     store.commit(run_id)
-    return audit.reference_report(entries, unknown)
+    return audit.reference_report(checked)
