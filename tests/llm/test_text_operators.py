@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -57,22 +58,69 @@ def test_simhash_groups_of_odd_rows(spark):
     assert simhash.simhash_groups(odd_docs(spark).limit(0)).count() == 0
 
 
-def test_mix_comes_near_its_targets(spark):
-    rows = [(i, "w " * (1 + i * 7 % 50), "abcd"[min(i % 7, 3)]) for i in range(2000)]
-    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
-    total = mix["size"].sum()
-    by = mix.groupby("source").agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
-    assert abs(by["target"].sum() - total) < 1e-3 and (by["target"] <= 3 * by["size"] + 1e-6).all()
-    assert (abs(by["taken"] - by["target"]) <= 50).all() and (mix["taken"] <= 3 * mix["size"]).all()
+def plain_targets(sizes, weights, max_repeats):
+    """Targets by source: shares by weight, capped, with the excess shared again until none is above."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    capped = set()
+    while True:
+        left = sum(sizes.values()) - sum(max_repeats * sizes[s] for s in capped)
+        open_ = sum(weight[s] for s in sizes if s not in capped)
+        target = {s: max_repeats * sizes[s] if s in capped else left * weight[s] / open_ for s in sizes}
+        above = {s for s in sizes if target[s] > max_repeats * sizes[s] + 1e-9}
+        if not above:
+            return target
+        capped |= above
+
+
+def test_the_mix_equals_a_plain_queue(spark):
+    """Documents are taken one by one, always the one that finishes first, until the budget is spent."""
+    rows = [(i, "w " * (1 + i * 7 % 50), "abcd"[min(i % 7, 3)] if i % 11 else None) for i in range(2000)]
+    rows += [(5000, "rare " * 9, "z")]
+    mix = {r.doc_id: r for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    size = {i: len(t.split()) for i, t, _ in rows}
+    by_source = {}
+    for i, _, s in rows:
+        by_source.setdefault(s, []).append(i)
+    targets = plain_targets({s: sum(size[i] for i in ids) for s, ids in by_source.items()}, (5, 2, 1), 3)
+    queue = []
+    for s, ids in by_source.items():
+        assert all(abs(mix[i].target - targets[s]) < 1e-6 for i in ids)
+        served = 0
+        for _ in range(3):
+            for i in sorted(ids, key=lambda i: mix[i].finish_time):
+                served += size[i]
+                queue.append((served / targets[s], i))
+    taken, left = Counter(), sum(targets.values())
+    for _, i in sorted(queue):
+        if left < size[i] / 2:
+            break
+        taken[i] += 1
+        left -= size[i]
+    differ = [i for i in mix if mix[i].copies != taken[i]]
+    assert len(differ) <= 2, differ  # documents that finish at the same moment may stand either way
+    for s, ids in by_source.items():
+        assert abs(sum(mix[i].taken for i in ids) - targets[s]) <= 50
 
 
 def test_mix_of_odd_rows(spark):
-    docs = odd_docs(spark)
+    docs = odd_docs(spark).withColumns({"_source": F.lit("keep"), "number": F.lit(5), "taken": F.col("doc_id") + 100})
     mix = mixing.mix_sources(docs)
-    assert mix.count() == 10 and mix.columns[:5] == ["doc_id", "text", "lang", "source", "score"]
+    assert mix.count() == 10 and mix.columns[:6] == ["doc_id", "lang", "source", "score", "_source", "number"]
     assert {r.doc_id: r["size"] for r in mix.collect()} == {i: len((t or "").split()) for i, t in enumerate(ODD)}
-    assert mixing.mixed(docs).columns == docs.columns
-    assert mixing.mix_sources(docs.limit(0)).count() == 0
+    assert all((r["_source"], r.number, r.score) == ("keep", 5, 7.0) for r in mix.collect())
+    given = {r.doc_id: r for r in docs.collect()}
+    got = mixing.mixed(docs)
+    assert got.columns == docs.columns and got.count() > 0
+    assert all(r == given[r.doc_id] for r in got.collect())
+    assert mixing.mix_sources(docs.limit(0)).count() == 0 and mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_long_runs_of_blanks_are_counted_fast(spark):
+    blanks = spark.range(3).select(F.concat(F.lit("a b"), F.repeat(F.lit(" "), 1_000_000), F.lit("\n")).alias("text"))
+    begun = time.time()
+    assert [r[0] for r in blanks.select(mixing.word_count()).collect()] == [2, 2, 2]
+    assert time.time() - begun < 5
 
 
 def test_pieces_hold_every_token_and_fit(spark):
