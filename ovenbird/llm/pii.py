@@ -23,7 +23,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TERM = re.compile(r"[^\W\d_]{3,}")
+# Two letters or more, with the digits after them.
+_TERM = re.compile(r"[^\W\d_]{2,}[0-9]*")
 
 Span = tuple[str, int, int]
 
@@ -69,57 +70,62 @@ def distinct_words(text: str | None) -> list[str]:
     return list({w.lower() for w in _TERM.findall(text or "")})
 
 
-def word_hashes(words: Iterable[str]) -> np.ndarray:
-    """64-bit hashes of words."""
-    return np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], np.uint64).view(np.int64)
+def hashes(strings: Iterable[str]) -> np.ndarray:
+    """64-bit hashes."""
+    return np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in strings], np.uint64).view(np.int64)
 
 
-def revealing_terms(docs: DataFrame, text_col: str, disclosure: float = 0.9, unseen: float = 0.5) -> np.ndarray:
-    """Sorted :func:`word_hashes` of words that tell a protected value, judged over the whole corpus.
+def found_in_texts(texts: DataFrame, near: int) -> DataFrame:
+    """``key``, ``values``, ``terms`` and ``close`` of each of ``texts`` (key, text).
 
-    A value's information is -log2 of the share of texts that hold it. A word discloses the
-    part of it that is no longer missing once the word is seen: with a share s of the word's
-    texts holding the value, 1 + log2(s) / information. Every value counts, also one in a single
-    text. As few texts say little about a word, ``unseen`` texts with the word and without the
-    value are added to those counted: in a small corpus, a word seen once proves nothing.
-
-    All words of a text with a value are looked at, however far apart they are. Values that stand
-    in the same texts are judged as one, so a long list of addresses costs no more than one.
+    ``values`` and ``terms`` are hashes of its protected values and of its words; ``close`` are those
+    of the words within ``near`` characters of a value.
     """
 
-    def beside():
-        def compute(texts: list) -> list[tuple]:
-            found = [{f"{kind}:{text[a:b]}" for kind, a, b in base_spans(text or "")} for text in texts]
-            return [(sorted(values), word_hashes(distinct_words(text) if values else ())) for text, values in zip(texts, found, strict=True)]
+    def start():
+        def find(text: str | None) -> tuple:
+            spans = base_spans(text or "")
+            close = {w for _, a, b in spans for w in distinct_words(text[max(0, a - near) : b + near])}
+            return hashes(sorted({f"{kind}:{text[a:b]}" for kind, a, b in spans})), hashes(distinct_words(text)), hashes(close)
 
-        return compute
+        return lambda batch: [find(text) for text in batch]
+
+    lists = [StructField(c, ArrayType(LongType())) for c in ("values", "terms", "close")]
+    return map_texts(texts, "text", StructType([texts.schema["key"], *lists]), start)
 
-    def all_words():
-        return lambda texts: [(word_hashes(distinct_words(text)),) for text in texts]
 
-    terms = StructField("terms", ArrayType(LongType()))
-    texts = docs.select(text_col)
-    found = map_texts(texts, text_col, StructType([StructField("values", ArrayType(StringType())), terms]), beside)
-    found = stored(found.where(F.size("values") > 0).withColumn("text", F.monotonically_increasing_id()))
-    mentions = found.select("text", F.explode("values").alias("value"))
+def revealing_terms(found: DataFrame, share: float = 0.65, gain: float = 1.0) -> DataFrame:
+    """``term``: hashes of words that tell a protected value, judged over all texts of :func:`found_in_texts`.
+
+    A word discloses a value if it leaves little doubt about it and says more than was known before:
+    the value stands in at least ``share`` of the word's texts, and the word adds at least ``gain``
+    bits, log2 of that share over the value's share of all texts. Every value counts, also one in a
+    single text. As few texts say little about a word, unseen texts with the word and without the value
+    are added to those counted: half a text for a word that was seen close to a value, and one for
+    others. So a single text is enough for a word beside a value, others need two, and each further
+    text without the value takes more of them. None of that depends on the size of the corpus.
+
+    All words of a text with a value are looked at, however far apart they are. Values that stand
+    in the same texts are judged as one, so a long list of addresses costs no more than one.
+    """
+    beside = stored(found.where(F.size("values") > 0).withColumn("text", F.monotonically_increasing_id()))
+    mentions = beside.select("text", F.explode("values").alias("value"))
     # Values with the same texts get the same "held_in".
     held = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("holding"), F.bit_xor(F.xxhash64("text")).alias("held_in"))
     values = mentions.join(held, "value").select("text", "held_in", "holding").distinct()
+    words = beside.select("text", F.explode("terms").alias("term"), F.lit(0).alias("close"))
+    words = words.union(beside.select("text", F.explode("close"), F.lit(1))).groupBy("text", "term").agg(F.max("close").alias("close"))
     both = (
-        found.select("text", F.explode("terms").alias("term"))
-        .join(values, "text")
+        words.join(values, "text")
         .groupBy("term", "held_in", "holding")
-        .agg(F.count(F.lit(1)).alias("both"))
+        .agg(F.count(F.lit(1)).alias("both"), F.max("close").alias("close"))
     )
-    # The word discloses enough if it stands in no more texts than this.
-    most = F.col("both") * F.pow(F.lit(float(docs.count())) / F.col("holding"), F.lit(1 - disclosure)) - unseen
-    limits = stored(both.groupBy("term").agg(F.max(most).alias("most")).where("most >= 1"))
-    if limits.isEmpty():
-        return np.empty(0, np.int64)
-    counts = map_texts(texts, text_col, StructType([terms]), all_words).select(F.explode("terms").alias("term"))
-    counts = counts.groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    known = counts.join(limits, "term").where(F.col("texts") <= F.col("most")).select("term")
-    return np.sort(known.toArrow().column("term").to_numpy())
+    # The word discloses a value if it stands in no more texts than this.
+    surprising = F.col("both") * F.lit(float(found.count())) / (F.col("holding") * 2.0**gain)
+    most = F.least(F.col("both") / share, surprising) - F.when(F.col("close") == 1, 0.5).otherwise(1.0)
+    limits = both.groupBy("term").agg(F.max(most).alias("most")).where("most >= 1")
+    counts = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    return counts.join(limits, "term").where(F.col("texts") <= F.col("most")).select("term")
 
 
 def _outside(spans: list[Span], words: Iterable[tuple[int, int]]) -> list[Span]:
@@ -133,31 +139,44 @@ def _outside(spans: list[Span], words: Iterable[tuple[int, int]]) -> list[Span]:
     return free
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool = False, **options) -> DataFrame:
+def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool = False, near: int = 100, **options) -> DataFrame:
     """``docs`` with ``spans``: (kind, start, end) of all personal data in each whole text.
 
     Spans of the patterns (:func:`base_spans`) come first, then those of kind ``term``: words
     that give away a protected value (:func:`revealing_terms`, which takes ``options``) and lie
-    outside the others. With ``sanitised`` the text is returned with every span generalised to
+    outside the others; ``near`` is as in :func:`found_in_texts`. With ``sanitised`` the text is returned with every span generalised to
     its kind, such as ``[email]``; otherwise it is left out. A NULL text has no spans and stays
-    NULL. A column called ``spans`` is replaced; repeated rows are treated alike. Each task holds
-    the revealing terms, at 8 bytes a term.
+    NULL. A column called ``spans`` is replaced; repeated rows are treated alike, and an empty table
+    gives an empty table.
+
+    Words are read once, as hashes by text. Those of a text that are revealing go back to it in a
+    join, so no task holds all revealing words. Words of a language written without spaces are only
+    told apart where other characters do.
     """
-    docs = replacing(docs, "spans", "_in")
-    columns = docs.columns
-    terms = revealing_terms(docs, text_col, **options)
-    docs = docs.withColumnRenamed(text_col, "_in")
+    docs = replacing(docs, "spans")
+    key = F.xxhash64(text_col)
+    found = stored(found_in_texts(docs.select(key.alias("key"), F.col(text_col).alias("text")), near))
+    terms = stored(revealing_terms(found, **options))
+    told = found.select("key", F.explode("terms").alias("term")).join(terms, "term").distinct()
+    told = stored(told.groupBy("key").agg(F.collect_list("term").alias("told")))
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text_col]).alias("row")
+    marked = docs.select(key.alias("key"), row, F.col(text_col).alias("text")).join(told, "key", "left")
+    marked = marked.select("row", F.struct("text", "told").alias("text"))
 
     def start():
-        def compute(texts: list) -> list[tuple]:
+        def spans_of(text: str, told: list[int] | None) -> list[Span]:
+            spans = base_spans(text)
+            if told:
+                words = distinct_words(text)
+                wanted = {w for w, revealing in zip(words, np.isin(hashes(words), told), strict=True) if revealing}
+                spans += _outside(spans, (m.span() for m in _TERM.finditer(text) if m[0].lower() in wanted))
+            return spans
+
+        def compute(rows: list) -> list[tuple]:
             done = []
-            for text in texts:
-                spans = base_spans(text or "")
-                if len(terms) and (words := distinct_words(text)):
-                    hashes = word_hashes(words)
-                    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-                    if wanted := {words[i] for i in np.flatnonzero(terms[at] == hashes)}:
-                        spans += _outside(spans, (m.span() for m in _TERM.finditer(text) if m[0].lower() in wanted))
+            for row in rows:
+                text = row["text"]
+                spans = spans_of(text or "", row["told"])
                 listed = [{"kind": k, "start": a, "end": b} for k, a, b in spans]
                 done.append((listed, text if text is None else sanitise(text, spans)) if sanitised else (listed,))
             return done
@@ -165,9 +184,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool
         return compute
 
     span = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
-    new = [StructField("spans", ArrayType(span))] + [StructField(text_col, StringType())] * sanitised
-    schema = StructType([*[f for f in docs.schema.fields if f.name != "_in"], *new])
-    return map_texts(docs, "_in", schema, start).select(*[c for c in columns if c != text_col or sanitised], "spans")
+    new = [StructField("spans", ArrayType(span))] + [StructField("text", StringType())] * sanitised
+    done = map_texts(marked, "text", StructType([marked.schema["row"], *new]), start)
+    columns = [F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != text_col or sanitised]
+    return done.select(*columns, "spans")
 
 
 def sanitise(text: str, spans: list[Span]) -> str:

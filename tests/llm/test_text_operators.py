@@ -270,3 +270,48 @@ def test_conversations_can_be_read_back(spark):
         assert r.n_turns == 5 and r.loss_chars == len(loss)
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def plain_disclosures(texts, near, share=0.65, gain=1.0):
+    """Words that disclose a value, by looking at every word with every value."""
+    word = re.compile(r"[^\W\d_]{2,}[0-9]*")
+    spans = [pii.base_spans(t) for t in texts]
+    values = [{(k, t[a:b]) for k, a, b in s} for t, s in zip(texts, spans, strict=True)]
+    words = [set(word.findall(t.lower())) for t in texts]
+    close = [{w for _, a, b in s for w in word.findall(t[max(0, a - near) : b + near].lower())} for t, s in zip(texts, spans, strict=True)]
+    revealing = set()
+    for value in set().union(*values):
+        holding = [i for i, v in enumerate(values) if value in v]
+        for w in set().union(*(words[i] for i in holding)):
+            both = [i for i in holding if w in words[i]]
+            seen = sum(w in ws for ws in words) + (0.5 if any(w in close[i] for i in both) else 1)
+            if len(both) / seen >= share and len(both) / seen >= 2**gain * len(holding) / len(texts):
+                revealing.add(w)
+    return revealing
+
+
+def test_disclosures_equal_a_plain_count(spark):
+    # Made-up notes around made-up addresses.
+    random = np.random.default_rng(21)
+    names, fill = [f"name{'abcdefghijklmnop'[i]}" for i in range(16)], [f"fill{'abcdefgh'[i]}" for i in range(8)]
+    texts = []
+    for i in range(160):
+        who = random.integers(16)
+        own = list(random.choice(fill, 30)) + [names[who]] * (i % 3 == 0 or random.random() < 0.1)
+        own += [f"m{who}@x.de"] if i % 3 == 0 and random.random() < 0.9 else []
+        texts.append(" ".join(random.permutation(own)))
+    rows = spark.createDataFrame(list(enumerate([*texts, ""])), "key long, text string")
+    found = pii.found_in_texts(rows, 20)
+    got = {r.term for r in pii.revealing_terms(found).collect()}
+    expected = plain_disclosures([*texts, ""], 20)
+    assert expected and got == set(pii.hashes(expected).tolist())
+
+
+def test_personal_data_of_odd_rows(spark):
+    docs = odd_docs(spark).withColumns({"spans": F.lit(1), "key": F.lit("kept"), "row": F.lit(2)})
+    found = pii.find_personal_data(docs, sanitised=True)
+    assert found.columns == ["doc_id", "text", "lang", "source", "Size", "score", "key", "row", "spans"]
+    assert sorted((r.doc_id, r.text, r.key, r.row, r.spans) for r in found.where("doc_id > 0").collect()) == sorted(
+        (i, ODD[i], "kept", 2, []) for i in [*range(1, len(ODD)), 3]
+    )
+    assert pii.find_personal_data(docs.limit(0)).count() == 0
