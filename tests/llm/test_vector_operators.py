@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ovenbird.llm import components, cross_polytope, lattice, vectors
 
@@ -54,9 +55,56 @@ def test_most_nearest_neighbours_are_found(spark):
     assert hits >= 0.9 * len(found) and len(found) == 10 * (ids % 100 == 0).sum()
 
 
+@pytest.mark.parametrize("count", [2, 11, 40])
+def test_small_tables_give_all_candidates(spark, count):
+    random = np.random.default_rng(count)
+    x = np.round(random.normal(size=(count, 64)), 1)
+    x[1::2] = x[0]  # repeated vectors, and so ties
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in cross_polytope.nearest_neighbours(table, table).collect()}
+    assert len(got) == count * min(10, count - 1)
+    for i in range(0, count, 2) if count == 40 else range(count):
+        distance = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        order = [j for j in np.argsort(distance, kind="stable") if j != i][:10]
+        if count <= 11:
+            assert [got[i, rank + 1][0] for rank in range(len(order))] == order
+
+
+def read_share(spark, x, queries, monkeypatch, **options):
+    """Recall, and the share of all vectors that queries are compared with."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    compared, search = [], cross_polytope._searched
+
+    def counted(asked, index, parts, k):
+        compared.append(asked.groupBy("cell").count().join(index.groupBy("cell").agg(F.count("id").alias("n")), "cell").agg(F.sum(F.col("count") * F.col("n"))).first()[0] or 0)
+        return search(asked, index, parts, k)
+
+    monkeypatch.setattr(cross_polytope, "_searched", counted)
+    found = cross_polytope.nearest_neighbours(table, table.where(F.col("vec_id") < queries), **options).toPandas()
+    monkeypatch.setattr(cross_polytope, "_searched", search)
+    hits = 0
+    for i in range(queries):
+        distance = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        distance[i] = np.inf
+        hits += len(set(np.argsort(distance)[:10]) & set(found["vec_id"][found["query_id"] == i]))
+    return hits / queries / 10, sum(compared) / queries / len(x)
+
+
+def test_queries_with_close_neighbours_read_less_of_larger_tables(spark, monkeypatch):
+    shares = []
+    for clusters in (50, 800):
+        random = np.random.default_rng(5)
+        centres = random.normal(size=(clusters, 64))
+        x = centres[np.arange(clusters * 20) % clusters] + 0.1 * random.normal(size=(clusters * 20, 64))
+        recall, share = read_share(spark, x, 50, monkeypatch, cell_rows=20)
+        assert recall >= 0.9
+        shares.append(share)
+    assert shares[1] < shares[0] / 3
+
+
 def test_few_or_unusable_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, None), (4, [0.0, 0.0])], "vec_id long, embedding array<double>")
-    got = cross_polytope.nearest_neighbours(table, table, probes=4).collect()
+    got = cross_polytope.nearest_neighbours(table, table).collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in sorted(got)] == [(1, 1, 2), (2, 1, 1)]
     assert cross_polytope.nearest_neighbours(table.limit(0), table).count() == 0
     assert pytest.approx(0.1) == got[0].score
