@@ -12,8 +12,9 @@ def labelled_sample(
     """``text_col`` and ``label`` (0 or 1) of documents with one of at most ``rows`` labels.
 
     Labels are chosen by a hash of their id, before they meet the texts; with ``balanced``, half
-    of them are 1 if there are as many. Of equal texts one is used. Rows with a NULL label are
-    left out, and NULL texts count as empty.
+    of them are 1 if there are as many. Equal texts are used once, with label 1 if any has it. Rows
+    with a NULL label are left out, and NULL texts count as empty. As ``rows`` bounds the chosen
+    labels, every task gets them all and the other texts are not shuffled.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(
         id_col, (F.col(label_col) > 0).cast("int").alias("label"), F.xxhash64(id_col).alias("_order")
@@ -23,5 +24,5 @@ def labelled_sample(
     for part, n in parts:
         part = part.orderBy("_order", id_col).limit(n)
         chosen = part if chosen is None else chosen.union(part)
-    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias(text_col)).join(chosen, id_col)
-    return texts.select(text_col, "label").dropDuplicates([text_col])
+    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias(text_col)).join(F.broadcast(chosen), id_col)
+    return texts.groupBy(text_col).agg(F.max("label").alias("label"))

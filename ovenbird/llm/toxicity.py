@@ -14,8 +14,6 @@ from ovenbird.llm.storage import map_texts, replacing, stored
 
 # Labels that a model is fitted on, at most.
 SAMPLE_ROWS = 16_000
-# Features kept for fitting, those that tell most about the grade first.
-MAX_FEATURES = 2_000
 # Word scores that a task remembers.
 REMEMBERED_WORDS = 300_000
 PREFIXES = (4, 5)
@@ -109,8 +107,9 @@ def fit_severity(
     Labels only tell toxic texts from others, so grades come from the dose: toxic texts with
     at least ``doses[g - 1]`` distinct words with a stem found almost only in toxic texts get
     grade g, other toxic texts grade 1, and the rest 0. Without both toxic and other
-    texts nothing can be learned, and no text is called toxic. Only features found in toxic texts
-    for the most part are looked at, up to ``MAX_FEATURES`` of them.
+    texts nothing can be learned, and no text is called toxic. All features found in toxic texts
+    for the most part are fitted; the penalty drops those that add nothing. There are no more of
+    them than the sample has words.
     """
     chosen = sample.select(text_col, F.col(label_col).alias("toxic"), F.xxhash64(text_col).alias("_pick"))
 
@@ -135,7 +134,7 @@ def fit_severity(
         (F.col("n") >= max(5, toxic // 250)) & (F.col("t") > F.col("n") * (1 + rate) / 2)
     )
     surprise = (F.col("t") - F.col("n") * rate) ** 2 / (F.col("n") * rate * (1 - rate))
-    best = seen.withColumn("surprise", surprise).where("surprise > 20").orderBy(F.desc("surprise"), "feature").limit(MAX_FEATURES)
+    best = seen.withColumn("surprise", surprise).where("surprise > 20").orderBy("feature")
     known = best.toPandas()
     numbers = sample.sparkSession.createDataFrame([*enumerate(known["feature"].tolist())], "number int, feature string")
     used = pairs.join(F.broadcast(numbers), "feature").select("_pick", "number", "times").toPandas()
@@ -158,7 +157,8 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
     and ``toxic`` (by the model's cut).
 
     Whole texts are read. NULL and empty texts have no words and are not toxic. Rows are
-    independent of each other, and columns named like the new ones are replaced.
+    independent of each other, an empty table gives an empty table, and columns named like the new
+    ones are replaced.
     """
     docs = replacing(docs, "severity", "grade", "toxic")
     new = [StructField("severity", DoubleType()), StructField("grade", IntegerType()), StructField("toxic", BooleanType())]

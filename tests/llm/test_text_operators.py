@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ovenbird.llm import chat, mixing, packing, pii, quality, simhash, token_counts, toxicity
+from ovenbird.llm import chat, mixing, packing, pii, quality, samples, simhash, token_counts, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 ODD = [None, "", "  \n ", "one", "two words", "é ß " * 40, "long " * 9000, "same text here", "same text here"]
@@ -214,6 +214,35 @@ def test_terms_far_from_a_value_are_generalised(spark):
     assert texts[0] == f"[term] {far}[email] {far}" and texts[100] == far
 
 
+def test_the_ordinal_fit_equals_a_plain_optimiser():
+    """Small steps down the same penalised likelihood, with gradients by differences, end at the same weights."""
+    random = np.random.default_rng(8)
+    n, penalty = 150, 0.01
+    x = random.integers(0, 3, (n, 4)).astype(float)
+    grades = np.digitize(x @ [1.5, 0.6, 0.0, -1.0] + random.logistic(size=n), [1.0, 3.0])
+
+    def loss(p):
+        edges = np.concatenate([[-1e3], p[4:], [1e3]])
+        below = 1 / (1 + np.exp(-(edges[None] - (x @ p[:4])[:, None]).clip(-500, 500)))
+        return -np.log(below[np.arange(n), grades + 1] - below[np.arange(n), grades]).mean() + penalty * p[:4].sum()
+
+    plain = np.array([0.0, 0, 0, 0, 0.5, 1.5])
+    for _ in range(6000):
+        slope = np.array([(loss(plain + d) - loss(plain - d)) / 2e-5 for d in np.eye(6) * 1e-5])
+        plain = plain - 0.2 * slope
+        plain[:4] = plain[:4].clip(0)
+    rows, columns = np.nonzero(x)
+    thresholds, weights = toxicity.fit_cumulative_link(rows, columns, x[rows, columns], grades, 4, penalty=penalty)
+    assert np.allclose(weights, plain[:4], atol=0.01) and np.allclose(thresholds, plain[4:], atol=0.01)
+
+
+def test_label_samples_are_the_same_every_time(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, None), (9, 1)], "doc_id long, toxic int")
+    found = samples.labelled_sample(docs, labels, "toxic", 10).collect()
+    assert sorted(map(tuple, found)) == [("", 0), ("a", 1)]
+
+
 def test_toxic_texts_get_higher_grades(spark):
     # Made-up insults: words that start with "grumf".
     random = np.random.default_rng(3)
@@ -250,12 +279,43 @@ def test_quality_learns_from_structure(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd_docs(spark), model).collect())
 
 
-@pytest.mark.parametrize("block", [2, 6, 1 << 20])
-def test_documents_are_counted_over_block_edges(spark, block):
-    ids = [5, 6, 9, 9, 1, 2, 3, 4, 5, 9, 7]
-    files = [("a", np.array(ids, "<u2").tobytes()), ("b", b""), ("c", None), ("d", np.array([9], "<u2").tobytes())]
-    got = token_counts.document_lengths(spark.createDataFrame(files, "path string, content binary"), 9, block_bytes=block)
-    assert sorted(map(tuple, got.collect())) == [("a", 0, 3), ("a", 3, 1), ("a", 4, 6), ("a", 10, 1), ("d", 0, 1)]
+def plain_lengths(ids, end):
+    """(start, tokens) of each document of one file."""
+    edges = [0, *(i + 1 for i, v in enumerate(ids) if v == end)]
+    edges += [len(ids)] if edges[-1] < len(ids) else []
+    return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
+
+
+@pytest.mark.parametrize(("width", "end"), [(2, 9), (2, 0), (2, 257), (4, 50256), (4, 0)])
+def test_documents_are_counted_over_ranges_of_files(spark, tmp_path, width, end):
+    """One file is read by many tasks and in many blocks, and gives the lengths of the whole file."""
+    random = np.random.default_rng(end)
+    files = {
+        # Ids whose bytes look like the end mark across two of them.
+        "a": random.choice([end, end << 8 & 0xFFFF, end >> 8, 1, 256, 0], 4000).tolist(),
+        "b": [],
+        "d": [end],
+        "e": [5, 6, 7],
+        "f": [0xBBEF, 0x00BF, end, 4],
+        "g": random.integers(0, 60000, 3000).tolist(),
+    }
+    for name, ids in files.items():
+        (tmp_path / name).write_bytes(np.array(ids, f"<u{width}").tobytes())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1001)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        found = token_counts.document_lengths(spark, str(tmp_path), end, width, block_bytes=300).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    for name, ids in files.items():
+        assert sorted((r.start, r.tokens) for r in found if r.path.endswith(f"/{name}")) == plain_lengths(ids, end), name
+
+
+def test_a_file_that_is_cut_off_fails(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b"abc")
+    with pytest.raises(Exception, match="cut off within an id"):
+        token_counts.document_lengths(spark, str(tmp_path), 9).collect()
 
 
 def test_conversations_can_be_read_back(spark):
