@@ -75,40 +75,52 @@ def hashes(strings: Iterable[str]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in strings], np.uint64).view(np.int64)
 
 
-def found_in_texts(texts: DataFrame, near: int) -> DataFrame:
-    """``key``, ``values``, ``terms`` and ``close`` of each of ``texts`` (key, text).
+def words_of_texts(texts: DataFrame) -> DataFrame:
+    """``key`` and ``term``: a hash of each different word of each of ``texts`` (key, text)."""
+    start = lambda: lambda batch: [(hashes(distinct_words(text)),) for text in batch]
+    schema = StructType([texts.schema["key"], StructField("terms", ArrayType(LongType()))])
+    return map_texts(texts, "text", schema, start).select("key", F.explode("terms").alias("term"))
 
-    ``values`` and ``terms`` are hashes of its protected values and of its words; ``close`` are those
-    of the words within ``near`` characters of a value.
+
+def texts_with_values(texts: DataFrame, near: int) -> DataFrame:
+    """``key``, ``values``, ``terms`` and ``close`` of those of ``texts`` (key, text) with protected values.
+
+    ``values`` and ``terms`` are hashes of these values and of all words; ``close`` are those of the
+    words within ``near`` characters of a value.
     """
 
     def start():
         def find(text: str | None) -> tuple:
-            spans = base_spans(text or "")
+            if not (spans := base_spans(text or "")):
+                return [], [], []
+            words = set(distinct_words(text))
             close = {w for _, a, b in spans for w in distinct_words(text[max(0, a - near) : b + near])}
-            return hashes(sorted({f"{kind}:{text[a:b]}" for kind, a, b in spans})), hashes(distinct_words(text)), hashes(close)
+            values = sorted({f"{kind}:{text[a:b]}" for kind, a, b in spans})
+            return hashes(values), hashes(words), hashes(close & words)  # words may be cut off at the edges
 
         return lambda batch: [find(text) for text in batch]
 
     lists = [StructField(c, ArrayType(LongType())) for c in ("values", "terms", "close")]
-    return map_texts(texts, "text", StructType([texts.schema["key"], *lists]), start)
+    return map_texts(texts, "text", StructType([texts.schema["key"], *lists]), start).where(F.size("values") > 0)
 
 
-def revealing_terms(found: DataFrame, share: float = 0.65, gain: float = 1.0) -> DataFrame:
-    """``term``: hashes of words that tell a protected value, judged over all texts of :func:`found_in_texts`.
+def revealing_terms(texts: DataFrame, near: int = 100, share: float = 0.65, gain: float = 1.0) -> DataFrame:
+    """``key`` and ``told``: hashes of the words in each of ``texts`` (key, text) that tell a protected value.
 
     A word discloses a value if it leaves little doubt about it and says more than was known before:
     the value stands in at least ``share`` of the word's texts, and the word adds at least ``gain``
     bits, log2 of that share over the value's share of all texts. Every value counts, also one in a
     single text. As few texts say little about a word, unseen texts with the word and without the value
-    are added to those counted: half a text for a word that was seen close to a value, and one for
-    others. So a single text is enough for a word beside a value, others need two, and each further
-    text without the value takes more of them. None of that depends on the size of the corpus.
+    are added to those counted: half a text for a word that was seen within ``near`` characters of a
+    value, and one for others. So a single text is enough for a word beside a value, others need two,
+    and each further text without the value takes more of them. None of that depends on the size of
+    the corpus. Texts without such words are left out.
 
     All words of a text with a value are looked at, however far apart they are. Values that stand
-    in the same texts are judged as one, so a long list of addresses costs no more than one.
+    in the same texts are judged as one, so a long list of addresses costs no more than one. Texts
+    without any value are only looked through for words that were also counted outside the others.
     """
-    beside = stored(found.where(F.size("values") > 0).withColumn("text", F.monotonically_increasing_id()))
+    beside = stored(texts_with_values(texts, near).withColumn("text", F.monotonically_increasing_id()))
     mentions = beside.select("text", F.explode("values").alias("value"))
     # Values with the same texts get the same "held_in".
     held = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("holding"), F.bit_xor(F.xxhash64("text")).alias("held_in"))
@@ -121,11 +133,17 @@ def revealing_terms(found: DataFrame, share: float = 0.65, gain: float = 1.0) ->
         .agg(F.count(F.lit(1)).alias("both"), F.max("close").alias("close"))
     )
     # The word discloses a value if it stands in no more texts than this.
-    surprising = F.col("both") * F.lit(float(found.count())) / (F.col("holding") * 2.0**gain)
+    surprising = F.col("both") * F.lit(float(texts.count())) / (F.col("holding") * 2.0**gain)
     most = F.least(F.col("both") / share, surprising) - F.when(F.col("close") == 1, 0.5).otherwise(1.0)
     limits = both.groupBy("term").agg(F.max(most).alias("most")).where("most >= 1")
-    counts = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    return counts.join(limits, "term").where(F.col("texts") <= F.col("most")).select("term")
+    known = words.groupBy("term").agg(F.count(F.lit(1)).alias("known"))
+    counts = words_of_texts(texts).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    terms = stored(counts.join(limits, "term").where(F.col("texts") <= F.col("most")).join(known, "term").select("term", "texts", "known"))
+    told = beside.select("key", F.explode("terms").alias("term")).join(terms, "term").select("key", "term")
+    elsewhere = terms.where("texts > known").select("term")
+    if not elsewhere.isEmpty():
+        told = told.union(words_of_texts(texts).join(elsewhere, "term").select("key", "term"))
+    return told.groupBy("key").agg(F.collect_set("term").alias("told"))
 
 
 def _outside(spans: list[Span], words: Iterable[tuple[int, int]]) -> list[Span]:
@@ -139,26 +157,22 @@ def _outside(spans: list[Span], words: Iterable[tuple[int, int]]) -> list[Span]:
     return free
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool = False, near: int = 100, **options) -> DataFrame:
+def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool = False, **options) -> DataFrame:
     """``docs`` with ``spans``: (kind, start, end) of all personal data in each whole text.
 
     Spans of the patterns (:func:`base_spans`) come first, then those of kind ``term``: words
     that give away a protected value (:func:`revealing_terms`, which takes ``options``) and lie
-    outside the others; ``near`` is as in :func:`found_in_texts`. With ``sanitised`` the text is returned with every span generalised to
+    outside the others. With ``sanitised`` the text is returned with every span generalised to
     its kind, such as ``[email]``; otherwise it is left out. A NULL text has no spans and stays
     NULL. A column called ``spans`` is replaced; repeated rows are treated alike, and an empty table
     gives an empty table.
 
-    Words are read once, as hashes by text. Those of a text that are revealing go back to it in a
-    join, so no task holds all revealing words. Words of a language written without spaces are only
+    The revealing words of a text go back to it in a join, so no task holds those of all texts. Words of a language written without spaces are only
     told apart where other characters do.
     """
     docs = replacing(docs, "spans")
     key = F.xxhash64(text_col)
-    found = stored(found_in_texts(docs.select(key.alias("key"), F.col(text_col).alias("text")), near))
-    terms = stored(revealing_terms(found, **options))
-    told = found.select("key", F.explode("terms").alias("term")).join(terms, "term").distinct()
-    told = stored(told.groupBy("key").agg(F.collect_list("term").alias("told")))
+    told = stored(revealing_terms(docs.select(key.alias("key"), F.col(text_col).alias("text")), **options))
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text_col]).alias("row")
     marked = docs.select(key.alias("key"), row, F.col(text_col).alias("text")).join(told, "key", "left")
     marked = marked.select("row", F.struct("text", "told").alias("text"))

@@ -361,10 +361,11 @@ def test_disclosures_equal_a_plain_count(spark):
         own += [f"m{who}@x.de"] if i % 3 == 0 and random.random() < 0.9 else []
         texts.append(" ".join(random.permutation(own)))
     rows = spark.createDataFrame(list(enumerate([*texts, ""])), "key long, text string")
-    found = pii.found_in_texts(rows, 20)
-    got = {r.term for r in pii.revealing_terms(found).collect()}
-    expected = plain_disclosures([*texts, ""], 20)
-    assert expected and got == set(pii.hashes(expected).tolist())
+    told = {r.key: set(r.told) for r in pii.revealing_terms(rows, near=20).collect()}
+    revealing = plain_disclosures([*texts, ""], 20)
+    own = {i: set(pii.hashes(revealing & set(t.split())).tolist()) for i, t in enumerate(texts)}
+    assert revealing and told == {i: words for i, words in own.items() if words}
+    assert any(not pii.base_spans(texts[i]) for i in told)
 
 
 def test_personal_data_of_odd_rows(spark):
