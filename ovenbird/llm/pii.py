@@ -82,8 +82,8 @@ def words_of_texts(texts: DataFrame) -> DataFrame:
     return map_texts(texts, "text", schema, start).select("key", F.explode("terms").alias("term"))
 
 
-def texts_with_values(texts: DataFrame, near: int) -> DataFrame:
-    """``key``, ``values``, ``terms`` and ``close`` of those of ``texts`` (key, text) with protected values.
+def texts_with_values(docs: DataFrame, near: int) -> DataFrame:
+    """Those of ``docs`` (.., text) with protected values, and ``values``, ``terms`` and ``close``.
 
     ``values`` and ``terms`` are hashes of these values and of all words; ``close`` are those of the
     words within ``near`` characters of a value.
@@ -92,43 +92,42 @@ def texts_with_values(texts: DataFrame, near: int) -> DataFrame:
     def start():
         def find(text: str | None) -> tuple:
             if not (spans := base_spans(text or "")):
-                return [], [], []
+                return None, [], [], []
             words = set(distinct_words(text))
             close = {w for _, a, b in spans for w in distinct_words(text[max(0, a - near) : b + near])}
             values = sorted({f"{kind}:{text[a:b]}" for kind, a, b in spans})
-            return hashes(values), hashes(words), hashes(close & words)  # words may be cut off at the edges
+            return text, hashes(values), hashes(words), hashes(close & words)  # words may be cut off at the edges
 
         return lambda batch: [find(text) for text in batch]
 
-    lists = [StructField(c, ArrayType(LongType())) for c in ("values", "terms", "close")]
-    return map_texts(texts, "text", StructType([texts.schema["key"], *lists]), start).where(F.size("values") > 0)
+    kept = [f for f in docs.schema.fields if f.name != "text"]
+    new = [docs.schema["text"], *[StructField(c, ArrayType(LongType())) for c in ("values", "terms", "close")]]
+    return map_texts(docs, "text", StructType([*kept, *new]), start).where(F.col("text").isNotNull())
 
 
-def revealing_terms(texts: DataFrame, near: int = 100, share: float = 0.65, gain: float = 1.0) -> DataFrame:
-    """``key`` and ``told``: hashes of the words in each of ``texts`` (key, text) that tell a protected value.
+def revealing_terms(beside: DataFrame, texts: DataFrame, share: float = 0.65, gain: float = 1.0) -> DataFrame:
+    """``term``, ``texts`` and ``known``: hashes of words that tell a protected value, and how many of
+    ``texts`` (key, text) have them, in all and ``beside`` a value (:func:`texts_with_values`, with a ``number``).
 
     A word discloses a value if it leaves little doubt about it and says more than was known before:
     the value stands in at least ``share`` of the word's texts, and the word adds at least ``gain``
     bits, log2 of that share over the value's share of all texts. Every value counts, also one in a
     single text. As few texts say little about a word, unseen texts with the word and without the value
-    are added to those counted: half a text for a word that was seen within ``near`` characters of a
-    value, and one for others. So a single text is enough for a word beside a value, others need two,
-    and each further text without the value takes more of them. None of that depends on the size of
-    the corpus. Texts without such words are left out.
+    are added to those counted: half a text for a word that was seen close to a value, and one for
+    others. So a single text is enough for a word beside a value, others need two, and each further
+    text without the value takes more of them. None of that depends on the size of the corpus.
 
     All words of a text with a value are looked at, however far apart they are. Values that stand
-    in the same texts are judged as one, so a long list of addresses costs no more than one. Texts
-    without any value are only looked through for words that were also counted outside the others.
+    in the same texts are judged as one, so a long list of addresses costs no more than one.
     """
-    beside = stored(texts_with_values(texts, near).withColumn("text", F.monotonically_increasing_id()))
-    mentions = beside.select("text", F.explode("values").alias("value"))
+    mentions = beside.select("number", F.explode("values").alias("value"))
     # Values with the same texts get the same "held_in".
-    held = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("holding"), F.bit_xor(F.xxhash64("text")).alias("held_in"))
-    values = mentions.join(held, "value").select("text", "held_in", "holding").distinct()
-    words = beside.select("text", F.explode("terms").alias("term"), F.lit(0).alias("close"))
-    words = words.union(beside.select("text", F.explode("close"), F.lit(1))).groupBy("text", "term").agg(F.max("close").alias("close"))
+    held = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("holding"), F.bit_xor(F.xxhash64("number")).alias("held_in"))
+    values = mentions.join(held, "value").select("number", "held_in", "holding").distinct()
+    words = beside.select("number", F.explode("terms").alias("term"), F.lit(0).alias("close"))
+    words = words.union(beside.select("number", F.explode("close"), F.lit(1))).groupBy("number", "term").agg(F.max("close").alias("close"))
     both = (
-        words.join(values, "text")
+        words.join(values, "number")
         .groupBy("term", "held_in", "holding")
         .agg(F.count(F.lit(1)).alias("both"), F.max("close").alias("close"))
     )
@@ -138,12 +137,7 @@ def revealing_terms(texts: DataFrame, near: int = 100, share: float = 0.65, gain
     limits = both.groupBy("term").agg(F.max(most).alias("most")).where("most >= 1")
     known = words.groupBy("term").agg(F.count(F.lit(1)).alias("known"))
     counts = words_of_texts(texts).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    terms = stored(counts.join(limits, "term").where(F.col("texts") <= F.col("most")).join(known, "term").select("term", "texts", "known"))
-    told = beside.select("key", F.explode("terms").alias("term")).join(terms, "term").select("key", "term")
-    elsewhere = terms.where("texts > known").select("term")
-    if not elsewhere.isEmpty():
-        told = told.union(words_of_texts(texts).join(elsewhere, "term").select("key", "term"))
-    return told.groupBy("key").agg(F.collect_set("term").alias("told"))
+    return counts.join(limits, "term").where(F.col("texts") <= F.col("most")).join(known, "term").select("term", "texts", "known")
 
 
 def _outside(spans: list[Span], words: Iterable[tuple[int, int]]) -> list[Span]:
@@ -157,51 +151,68 @@ def _outside(spans: list[Span], words: Iterable[tuple[int, int]]) -> list[Span]:
     return free
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool = False, **options) -> DataFrame:
-    """``docs`` with ``spans``: (kind, start, end) of all personal data in each whole text.
-
-    Spans of the patterns (:func:`base_spans`) come first, then those of kind ``term``: words
-    that give away a protected value (:func:`revealing_terms`, which takes ``options``) and lie
-    outside the others. With ``sanitised`` the text is returned with every span generalised to
-    its kind, such as ``[email]``; otherwise it is left out. A NULL text has no spans and stays
-    NULL. A column called ``spans`` is replaced; repeated rows are treated alike, and an empty table
-    gives an empty table.
-
-    The revealing words of a text go back to it in a join, so no task holds those of all texts. Words of a language written without spaces are only
-    told apart where other characters do.
-    """
-    docs = replacing(docs, "spans")
-    key = F.xxhash64(text_col)
-    told = stored(revealing_terms(docs.select(key.alias("key"), F.col(text_col).alias("text")), **options))
-    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text_col]).alias("row")
-    marked = docs.select(key.alias("key"), row, F.col(text_col).alias("text")).join(told, "key", "left")
-    marked = marked.select("row", F.struct("text", "told").alias("text"))
+def _with_spans(rows: DataFrame, sanitised: bool, values: bool) -> DataFrame:
+    """``row``, ``spans`` and the ``text`` of ``rows`` (row, text, told), which either all have protected
+    values or are returned if they have none. ``told`` are hashes of the revealing words of a text."""
+    rows = rows.select("row", F.struct("text", "told").alias("text"))
 
     def start():
-        def spans_of(text: str, told: list[int] | None) -> list[Span]:
+        def find(text: str, told: list[int] | None) -> list[Span] | None:
             spans = base_spans(text)
+            if spans and not values:
+                return None
             if told:
                 words = distinct_words(text)
                 wanted = {w for w, revealing in zip(words, np.isin(hashes(words), told), strict=True) if revealing}
                 spans += _outside(spans, (m.span() for m in _TERM.finditer(text) if m[0].lower() in wanted))
             return spans
 
-        def compute(rows: list) -> list[tuple]:
-            done = []
-            for row in rows:
-                text = row["text"]
-                spans = spans_of(text or "", row["told"])
-                listed = [{"kind": k, "start": a, "end": b} for k, a, b in spans]
-                done.append((listed, text if text is None else sanitise(text, spans)) if sanitised else (listed,))
-            return done
+        def result(text: str | None, spans: list[Span] | None) -> tuple:
+            if spans is None:
+                return None, None
+            listed = [{"kind": k, "start": a, "end": b} for k, a, b in spans]
+            return listed, sanitise(text, spans) if sanitised and text is not None else None
 
-        return compute
+        return lambda batch: [result(r["text"], find(r["text"] or "", r["told"])) for r in batch]
 
     span = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
-    new = [StructField("spans", ArrayType(span))] + [StructField("text", StringType())] * sanitised
-    done = map_texts(marked, "text", StructType([marked.schema["row"], *new]), start)
+    new = [StructField("spans", ArrayType(span)), StructField("text", StringType())]
+    return map_texts(rows, "text", StructType([rows.schema["row"], *new]), start).where(F.col("spans").isNotNull())
+
+
+def find_personal_data(docs: DataFrame, text_col: str = "text", sanitised: bool = False, near: int = 100, **options) -> DataFrame:
+    """``docs`` with ``spans``: (kind, start, end) of all personal data in each whole text.
+
+    Spans of the patterns (:func:`base_spans`) come first, then those of kind ``term``: words
+    that give away a protected value (:func:`revealing_terms`, which takes ``options``) and lie
+    outside the others; ``near`` is as in :func:`texts_with_values`. With ``sanitised`` the text is
+    returned with every span generalised to its kind, such as ``[email]``; otherwise it is left out. A
+    NULL text has no spans and stays NULL. A column called ``spans`` is replaced; repeated rows are
+    treated alike, and an empty table gives an empty table.
+
+    Only texts with values are stored again, with their words. Their revealing words go back to them in
+    a join, so no task holds those of all texts. The other texts are looked through for the few
+    revealing words that were also counted there. Words of a language written without spaces are
+    only told apart where other characters do.
+    """
+    docs = replacing(docs, "spans")
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text_col]).alias("row")
+    rows = docs.select(row, F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    texts = rows.select("key", "text")
+    beside = stored(texts_with_values(rows.drop("key"), near).withColumn("number", F.monotonically_increasing_id()))
+    terms = stored(revealing_terms(beside, texts, **options))
+    told = beside.select("number", F.explode("terms").alias("term")).join(terms, "term")
+    told = told.groupBy("number").agg(F.collect_list("term").alias("told"))
+    found = _with_spans(beside.join(told, "number", "left"), sanitised, values=True)
+    elsewhere = terms.where("texts > known").select("term")
+    if elsewhere.isEmpty():
+        others = rows.withColumn("told", F.lit(None).cast("array<long>"))
+    else:
+        told = words_of_texts(texts).join(elsewhere, "term").groupBy("key").agg(F.collect_set("term").alias("told"))
+        others = rows.join(stored(told), "key", "left")
+    found = found.union(_with_spans(others, sanitised, values=False))
     columns = [F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != text_col or sanitised]
-    return done.select(*columns, "spans")
+    return found.select(*columns, "spans")
 
 
 def sanitise(text: str, spans: list[Span]) -> str:

@@ -360,12 +360,13 @@ def test_disclosures_equal_a_plain_count(spark):
         own = list(random.choice(fill, 30)) + [names[who]] * (i % 3 == 0 or random.random() < 0.1)
         own += [f"m{who}@x.de"] if i % 3 == 0 and random.random() < 0.9 else []
         texts.append(" ".join(random.permutation(own)))
-    rows = spark.createDataFrame(list(enumerate([*texts, ""])), "key long, text string")
-    told = {r.key: set(r.told) for r in pii.revealing_terms(rows, near=20).collect()}
+    rows = spark.createDataFrame(list(enumerate([*texts, ""])), "doc_id long, text string")
+    spans = {r.doc_id: [s for s in r.spans if s.kind == "term"] for r in pii.find_personal_data(rows, near=20).collect()}
+    told = {i: {texts[i][s.start : s.end] for s in own} for i, own in spans.items() if own}
     revealing = plain_disclosures([*texts, ""], 20)
-    own = {i: set(pii.hashes(revealing & set(t.split())).tolist()) for i, t in enumerate(texts)}
+    own = {i: revealing & set(t.split()) for i, t in enumerate(texts)}
     assert revealing and told == {i: words for i, words in own.items() if words}
-    assert any(not pii.base_spans(texts[i]) for i in told)
+    assert any(not pii.base_spans(texts[i]) for i in told) and len(spans) == len(texts) + 1
 
 
 def test_personal_data_of_odd_rows(spark):
