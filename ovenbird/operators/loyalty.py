@@ -393,3 +393,46 @@ SELECT join_month, COUNT(*) AS members,
        {round2_sql("100 * COUNT(CASE WHEN gap <= 90 THEN 1 END)", "COUNT(*)")} AS bought_within_90_days_pct
 FROM m GROUP BY join_month ORDER BY join_month
 """
+
+
+def sales_history(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every sale with its product, whether the buyer was a member that day, and the number of the visit.
+
+    A customer is a member from their earliest join date on. Visits are the different days a named
+    customer bought anything on, from 1; ``member_visit`` counts those as a member only. Repeated sales
+    are kept, and a sale without a customer or date has no visit.
+
+    Visits are numbered over one row per customer and day, so a customer's sales may be any number.
+    """
+    joined = members.groupBy("customer_id").agg(F.min("join_date").alias("joined"))
+    days = sales.select("customer_id", "order_date").where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).distinct()
+    is_member = F.coalesce(F.col("order_date") >= F.col("joined"), F.lit(False))
+    so_far = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
+    visits = days.join(joined, "customer_id", "left").withColumn("is_member", is_member).select(
+        "customer_id",
+        "order_date",
+        "is_member",
+        F.count(F.lit(1)).over(so_far).alias("visit"),
+        F.when(F.col("is_member"), F.count_if("is_member").over(so_far)).alias("member_visit"),
+    )
+    return (
+        sales.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
+        .join(visits, ["customer_id", "order_date"], "left")
+        .select(
+            "customer_id", "order_date", "product_id", "product_name", "price",
+            F.coalesce("is_member", F.lit(False)).alias("is_member"), "visit", "member_visit",
+        )
+    )
+
+
+SALES_HISTORY_SQL = """
+WITH j AS (SELECT customer_id, MIN(join_date) AS joined FROM members GROUP BY customer_id),
+d AS (SELECT DISTINCT customer_id, order_date, COALESCE(order_date >= joined, FALSE) AS is_member
+      FROM diner_sales LEFT JOIN j USING (customer_id) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+v AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date) AS visit,
+             row_number() OVER (PARTITION BY customer_id, is_member ORDER BY order_date) AS own FROM d)
+SELECT s.customer_id, s.order_date, s.product_id, m.product_name, m.price, COALESCE(v.is_member, FALSE) AS is_member,
+       v.visit, CASE WHEN v.is_member THEN v.own END AS member_visit
+FROM diner_sales s LEFT JOIN menu m USING (product_id)
+LEFT JOIN v ON v.customer_id = s.customer_id AND v.order_date = s.order_date
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.operators import activity, approx, cleaning, delivery, ingredients, orders, pricing
+from ovenbird.operators import activity, approx, cleaning, delivery, ingredients, orders, planning, pricing
 from ovenbird.operators import ratings as rating_ops
 from ovenbird.operators.scorecard import runner_scorecard as scorecard
 from ovenbird.plans import ratings as rating_jobs
@@ -270,3 +270,22 @@ def order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     days = store.write(run_id, "days", activity.daily_ids(raw_lines(spark, data_dir), "order_id", "customer_id"))
     store.commit(run_id)
     return activity.order_activity(days)
+
+
+def hourly_runner_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.hourly_runner_demand(runs(spark, data_dir))
+
+
+def delivery_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how long deliveries take, store that as ``learned``, and estimate the later ones.
+
+    ``errors`` is stored beside it: the mean absolute error of the estimates.
+    """
+    store = StageStore(spark, output_dir(spark, "delivery_time_estimates", data_dir))
+    run_id = store.new_run()
+    deliveries = planning.timed_deliveries(runs(spark, data_dir))
+    learned = store.write(run_id, "learned", planning.learn_delivery_minutes(deliveries))
+    estimates = planning.estimated_minutes(deliveries, learned)
+    store.write(run_id, "errors", planning.estimate_errors(estimates, learned))
+    store.commit(run_id)
+    return estimates

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.operators import approx, loyalty
-from ovenbird.sources.tables import read_table
+from ovenbird.sources.stages import StageStore
+from ovenbird.sources.tables import output_dir, read_table
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,13 @@ def approx_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_product(_sales(spark, data_dir), _menu(spark, data_dir))
+
+
+def restaurant_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every sale with its product, membership and visit number as ``sales``, in place of the last run's."""
+    store = StageStore(spark, output_dir(spark, "restaurant_sales_history", data_dir))
+    run_id = store.new_run()
+    history = loyalty.sales_history(_sales(spark, data_dir), _menu(spark, data_dir), _members(spark, data_dir))
+    store.write(run_id, "sales", history)
+    store.commit(run_id)
+    return store.read("sales", run_id)

@@ -1,4 +1,4 @@
-"""Streaming versions of the order-line, volume, success-rate, spend, revenue and ratings jobs.
+"""Streaming versions of the order-line, volume, success-rate, spend, revenue and ratings jobs, and alerts for late orders.
 
 Every job reads its feed as a stream, keeps its state in Spark's checkpointed state store
 and writes through an idempotent sink, so stopping and restarting at any point neither
@@ -13,17 +13,20 @@ checkpoint. Pass ``trigger={"processingTime": "1 minute"}`` to keep it running i
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ovenbird.functions.columns import is_completed, money_text, percent
 from ovenbird.operators import cleaning
+from ovenbird.operators.planning import late_orders
 from ovenbird.operators.pricing import PREMIUM_PIZZA, PREMIUM_PRICE, STANDARD_PRICE
 from ovenbird.operators.relational import with_total
 from ovenbird.sources.schemas import CUSTOMER_ORDERS
-from ovenbird.sources.stages import read_parquet_or_none
+from ovenbird.sources.stages import StageStore, read_parquet_or_none
 from ovenbird.sources.tables import output_dir, read_table
 from ovenbird.streaming.io import Changelog, disk_backed_state, read_stream, run_to_end
 from ovenbird.streaming.ratings import StreamedRatings
@@ -183,6 +186,56 @@ def streaming_runner_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_runner_revenue(spark, data_dir, output_dir(spark, "streaming_runner_revenue", data_dir))
 
 
+# Late orders.
+_PLACED = StructType(
+    [StructField("order_id", LongType()), StructField("order_time", TimestampNTZType()), StructField("latest", TimestampNTZType())]
+)
+_PICKED = StructType([StructField("order_id", LongType()), StructField("pickup_time", StringType())])
+# An order that waits longer for its pickup is late.
+PICKUP_LIMIT = dt.timedelta(minutes=30)
+
+
+def _order_logs(spark: SparkSession, root: str) -> tuple[Changelog, Changelog]:
+    return Changelog(spark, f"{root}/placed", ["order_id"], _PLACED), Changelog(spark, f"{root}/picked", ["order_id"], _PICKED)
+
+
+def start_late_orders(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> list[StreamingQuery]:
+    """Follow order lines and deliveries as two streams, so that :func:`late_order_alerts` stays current."""
+    placed_log, picked_log = _order_logs(spark, root)
+    time = F.col("order_time")
+    placed = read_stream(spark, data_dir, "customer_orders", max_files).groupBy("order_id").agg(F.min(time).alias("order_time"), F.max(time).alias("latest"))
+    runs = cleaning.clean_deliveries(read_stream(spark, data_dir, "runner_orders", max_files))
+    picked = runs.groupBy("order_id").agg(F.max("pickup_time").alias("pickup_time"))
+    return [
+        _start(placed, placed_log.write_batch, f"{root}/_checkpoint_lines", trigger=trigger),
+        _start(picked, picked_log.write_batch, f"{root}/_checkpoint_runs", trigger=trigger),
+    ]
+
+
+def late_order_alerts(spark: SparkSession, root: str, limit: dt.timedelta = PICKUP_LIMIT) -> DataFrame:
+    """The orders known to be late by now, also while the streams run.
+
+    The alert of an order without a delivery is withdrawn when a delivery arrives that was in time.
+    """
+    placed, picked = _order_logs(spark, root)
+    return late_orders(placed.latest(), picked.latest(), limit)
+
+
+def run_late_orders(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> DataFrame:
+    """Take in what has arrived, store the late orders as ``late_orders`` and return them."""
+    for query in start_late_orders(spark, data_dir, root, trigger, max_files):
+        run_to_end(query)
+    store = StageStore(spark, f"{root}/alerts")
+    run_id = store.new_run()
+    store.write(run_id, "late_orders", late_order_alerts(spark, root))
+    store.commit(run_id)
+    return store.read("late_orders", run_id)
+
+
+def streaming_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_late_orders(spark, data_dir, output_dir(spark, "streaming_late_orders", data_dir))
+
+
 # Ratings.
 def start_ratings_load(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> StreamingQuery:
     """Validate and store rating batches as submissions stream in.

@@ -20,6 +20,7 @@ CASES = [
     ("member_promo_points", restaurant.member_promo_points, loyalty.MEMBER_PROMO_POINTS_SQL),
     ("customer_loyalty_summary", restaurant.customer_loyalty_summary, loyalty.CUSTOMER_LOYALTY_SUMMARY_SQL),
     ("member_purchase_split", restaurant.member_purchase_split, loyalty.MEMBER_PURCHASE_SPLIT_SQL),
+    ("restaurant_sales_history", restaurant.restaurant_sales_history, loyalty.SALES_HISTORY_SQL),
     ("member_retention", restaurant.member_retention, loyalty.MEMBER_RETENTION_SQL),
 ]
 

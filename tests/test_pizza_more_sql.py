@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck_for
-from ovenbird.operators import activity, ingredients, pricing, ratings, scorecard
+from ovenbird.operators import activity, ingredients, planning, pricing, ratings, scorecard
 from ovenbird.operators.cleaning import STAGES_CTE
 from ovenbird.plans import pizza
 from ovenbird.plans import ratings as rating_jobs
@@ -17,6 +17,7 @@ CASES = [
     ("top_exclusion", pizza.top_exclusion, ingredients.TOP_EXCLUSION_SQL),
     ("order_item_labels", pizza.order_item_labels, ingredients.ORDER_ITEM_LABELS_SQL),
     ("order_activity", pizza.order_activity, activity.ORDER_ACTIVITY_SQL),
+    ("hourly_runner_demand", pizza.hourly_runner_demand, planning.HOURLY_RUNNER_DEMAND_SQL),
     ("topping_pairs", pizza.topping_pairs, ingredients.TOPPING_PAIRS_SQL),
     ("order_extra_labels", pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
     ("order_extra_counts", pizza.order_extra_counts, ingredients.ORDER_EXTRA_COUNTS_SQL),

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise
+from ovenbird.operators.planning import late_orders
 from ovenbird.plans import pizza, restaurant
 from ovenbird.plans import ratings as rating_jobs
-from ovenbird.sources.schemas import CUSTOMER_ORDERS, RATING_SUBMISSIONS
+from ovenbird.sources.schemas import CUSTOMER_ORDERS, RATING_SUBMISSIONS, RUNNER_ORDERS
 from ovenbird.sources.stages import RatingsTable
+from ovenbird.sources.tables import read_table
 from ovenbird.streaming import jobs
 from ovenbird.streaming.ratings import StreamedRatings
 
@@ -61,6 +63,7 @@ def test_streams_resume_and_match_batch(spark, feeds, tmp_path):
         "spend": jobs.run_customer_spend,
         "revenue": jobs.run_runner_revenue,
         "ratings": jobs.run_ratings_load,
+        "late": jobs.run_late_orders,
     }
     for key, run in runners.items():
         run(spark, data, str(tmp_path / key), max_files=1)
@@ -73,6 +76,11 @@ def test_streams_resume_and_match_batch(spark, feeds, tmp_path):
     assert _rows(results["spend"]) == _rows(restaurant.customer_spend(spark, data))
     assert _rows(results["revenue"]) == _rows(pizza.runner_revenue(spark, data))
 
+    late = results["late"]
+    placed = read_table(spark, data, "customer_orders").groupBy("order_id").agg(F.min("order_time").alias("order_time"), F.max("order_time").alias("latest"))
+    picked = pizza.runs(spark, data).select("order_id", "pickup_time").distinct()
+    assert _rows(late) == _rows(late_orders(placed, picked, jobs.PICKUP_LIMIT)) and not late.isEmpty()
+
     batch = rating_jobs.load_submissions(
         spark, spark.read.parquet(f"{data}/rating_submissions.parquet"), RatingsTable(spark, str(tmp_path / "batch"))
     )
@@ -85,6 +93,21 @@ def test_streams_resume_and_match_batch(spark, feeds, tmp_path):
     assert _rows(again) == _rows(results["spend"])
 
 
+def test_alerts_are_withdrawn_when_a_delivery_was_in_time(spark, tmp_path):
+    """Made-up orders: 1 is picked up in time but reported late, 2 is late, 3 is called off, 4 is new."""
+    noon, feeds, root = dt.datetime(2021, 3, 1, 12), str(tmp_path / "in"), str(tmp_path / "out")
+    orders = [(i, 1, 1, None, None, noon + dt.timedelta(minutes=m)) for i, m in ((1, 0), (2, 0), (3, 5), (4, 40))]
+    spark.createDataFrame(orders, CUSTOMER_ORDERS).coalesce(1).write.parquet(f"{feeds}/customer_orders.parquet")
+
+    def deliver(*rows):
+        made = spark.createDataFrame([(*row, "1", "5", None) for row in rows], RUNNER_ORDERS)
+        made.coalesce(1).write.mode("append").parquet(f"{feeds}/runner_orders.parquet")
+        return sorted((r.order_id, r.wait_minutes) for r in jobs.run_late_orders(spark, feeds, root).collect())
+
+    assert deliver((3, 7, "null")) == [(1, None), (2, None)]
+    assert deliver((1, 7, "2021-03-01 12:30:00"), (2, 7, "2021-03-01 12:30:30")) == [(2, 30.5)]
+
+
 def test_late_rows_count_in_their_batch(spark, tmp_path):
     schema = spark.createDataFrame([], RATING_SUBMISSIONS).schema
     day = dt.datetime(2021, 1, 1)
