@@ -146,9 +146,9 @@ def late_orders(placed: DataFrame, picked: DataFrame, limit: dt.timedelta) -> Da
 
 LATE_ORDERS_SQL = STAGES_CTE + """
 , o AS (SELECT order_id, MIN(order_time) AS order_time FROM customer_orders GROUP BY order_id),
-p AS (SELECT DISTINCT order_id, pickup_time, CAST(pickup_time AS TIMESTAMP) AS at FROM runs)
-SELECT o.order_id, order_time, pickup_time, (epoch_us(at) - epoch_us(order_time)) / 60000000.0 AS wait_minutes
+p AS (SELECT DISTINCT order_id, pickup_time, CAST(pickup_time AS TIMESTAMP) AS picked FROM runs)
+SELECT o.order_id, order_time, pickup_time, (epoch_us(picked) - epoch_us(order_time)) / 60000000.0 AS wait_minutes
 FROM o LEFT JOIN p ON p.order_id = o.order_id
-WHERE at - order_time > INTERVAL 30 MINUTE
+WHERE picked - order_time > INTERVAL 30 MINUTE
    OR (p.order_id IS NULL AND (SELECT MAX(order_time) FROM customer_orders) - order_time > INTERVAL 30 MINUTE)
 """

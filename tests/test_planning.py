@@ -2,11 +2,16 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from compare import assert_same_rows
+from conftest import data_root, duck_for
 from ovenbird.operators import cleaning, planning
 from ovenbird.plans import pizza
 from ovenbird.sources import schemas
 from ovenbird.sources.stages import StageStore
-from ovenbird.sources.tables import output_dir
+from ovenbird.sources.tables import output_dir, read_table
 
 
 def made_runs(spark, rows):
@@ -39,6 +44,16 @@ def test_estimates_beat_the_median_and_ignore_later_durations(spark, sf_dir):
     assert slower.select("order_id", "estimated_minutes").exceptAll(estimates.select("order_id", "estimated_minutes")).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_late_orders_match_sql(spark, name):
+    data = f"{data_root()}/{name}"
+    time = F.col("order_time")
+    placed = read_table(spark, data, "customer_orders").groupBy("order_id").agg(F.min(time).alias("order_time"), F.max(time).alias("latest"))
+    picked = pizza.runs(spark, data).select("order_id", "pickup_time").distinct()
+    late = planning.late_orders(placed, picked, dt.timedelta(minutes=30))
+    assert_same_rows(late, duck_for(data), planning.LATE_ORDERS_SQL)
+
+
 def test_estimates_without_a_past(spark):
     runs = planning.timed_deliveries(made_runs(spark, [(1, 7, "2021-11-01 10:00:00", "3", "9", None)]))
     learned = planning.learn_delivery_minutes(runs)
