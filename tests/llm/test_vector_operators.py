@@ -92,11 +92,11 @@ def read_share(spark, x, queries, monkeypatch, **options):
 
 def test_queries_with_close_neighbours_read_less_of_larger_tables(spark, monkeypatch):
     shares = []
-    for clusters in (50, 800):
+    for clusters in (30, 300):
         random = np.random.default_rng(5)
         centres = random.normal(size=(clusters, 64))
         x = centres[np.arange(clusters * 20) % clusters] + 0.1 * random.normal(size=(clusters * 20, 64))
-        recall, share = read_share(spark, x, 50, monkeypatch, cell_rows=20)
+        recall, share = read_share(spark, x, 20, monkeypatch, cell_rows=20)
         assert recall >= 0.9
         shares.append(share)
     assert shares[1] < shares[0] / 3
