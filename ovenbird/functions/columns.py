@@ -142,9 +142,8 @@ def rounded_units(num: str | Column, den: str | Column, places: int = 2) -> Colu
     result must fit a long. A zero ``den`` (such as a zero delivery duration) fails the job
     whatever the ANSI setting.
     """
-    n, d = F.abs(col(num)), F.abs(col(den))
-    rest = (n % d) * F.lit(2 * 10**places) + d
-    size = F.call_function("div", n, d) * F.lit(10**places) + F.call_function("div", rest, d * F.lit(2))
+    n, d = (F.abs(col(c)).cast("decimal(38,0)") for c in (num, den))
+    size = F.call_function("div", n * F.lit(2 * 10**places) + d, d * F.lit(2))
     signed = F.when((col(num) < 0) != (col(den) < 0), -size).otherwise(size)
     return F.when(d == 0, F.raise_error(F.lit("division by zero in a rounded ratio"))).otherwise(signed)
 
