@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import id_list, measurement, measurement_units, nullify, token_list
+from ovenbird.operators.relational import deal, parts_for
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 RUN_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
@@ -47,10 +48,11 @@ def dedupe_order_lines(clean_lines: DataFrame, partitions: int | None = None) ->
     """Whole-row distinct of cleaned lines (NULL equals NULL): the ``lines`` stage.
 
     Equal lines are of one order, so lines are dealt by order, and later joins and groupings
-    by order need no further shuffle. An order has few lines. ``partitions`` fixes their number.
+    by order need no further shuffle. An order has few lines. ``partitions`` fixes the number of
+    parts; otherwise a part has a bounded number of lines, however many there are in all.
     """
-    by_order = [partitions, "order_id"] if partitions else ["order_id"]
-    return clean_lines.select(*LINE_COLUMNS).repartition(*by_order).distinct()
+    lines = clean_lines.select(*LINE_COLUMNS)
+    return deal(lines, partitions or parts_for(lines), "order_id").distinct()
 
 
 def clean_deliveries(runner_orders: DataFrame) -> DataFrame:

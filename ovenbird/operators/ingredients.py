@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.columns import id_list, is_completed
 from ovenbird.operators.cleaning import STAGES_CTE, list_rows, weighted_entries
-from ovenbird.operators.relational import pairs_in_baskets, top_one
+from ovenbird.operators.relational import pairs_in_baskets, sort_rows, top_one
 
 
 def sorted_list(column: str, alias: str) -> Column:
@@ -128,9 +128,9 @@ def order_extra_labels(lines: DataFrame, recipe: DataFrame, toppings: DataFrame,
     )
 
 
-def order_extra_counts(lines: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
+def order_extra_counts(lines: DataFrame, toppings: DataFrame, names: DataFrame, parts: int | None = None) -> DataFrame:
     """Distinct extra ids per (order, pizza name, extra name); a line without extras gives
-    ``qty`` 0 under a NULL name. Sorted by ``qty`` descending."""
+    ``qty`` 0 under a NULL name. Sorted by ``qty`` descending, in ``parts`` ranges if given."""
     rows = (
         weighted_entries(lines, "extras", "extra")
         .join(_names_of(toppings, "extra", "ext_name"), "extra", "left")
@@ -138,14 +138,14 @@ def order_extra_counts(lines: DataFrame, toppings: DataFrame, names: DataFrame)
         .select("order_id", "pizza_name", "extra", "ext_name")
         .distinct()
     )
-    return (
+    counts = (
         rows.groupBy("order_id", "pizza_name", "ext_name")
         .agg(F.count("extra").alias("qty"))
         .select("order_id", "pizza_name", "qty", "ext_name")
-        # qty takes very few values; the group columns as further sort keys let the range
-        # partitioning of the sort split each qty value over many tasks.
-        .orderBy(F.desc("qty"), "order_id", F.asc_nulls_last("pizza_name"), F.asc_nulls_last("ext_name"))
     )
+    # qty takes very few values; the group columns as further sort keys let the range
+    # partitioning of the sort split each qty value over many tasks.
+    return sort_rows(counts, parts, F.desc("qty"), "order_id", F.asc_nulls_last("pizza_name"), F.asc_nulls_last("ext_name"))
 
 
 def ingredient_usage_totals(lines: DataFrame, runs: DataFrame, recipe: DataFrame, toppings: DataFrame) -> DataFrame:

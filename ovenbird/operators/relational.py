@@ -17,6 +17,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows that one task handles at a time when a large table is dealt out, on average.
+ROWS_PER_TASK = 250_000
+
+
+def parts_for(df: DataFrame, rows: int | None = None) -> int | None:
+    """How many parts to deal ``df`` into, so that a part does not grow with the table.
+
+    What a task keeps in memory to tell rows apart, join or sort them follows the size of its part.
+    Spark merges small parts until there is one per core, or until their compressed size is large,
+    which can be millions of short rows. So a table with more than ``rows`` (``ROWS_PER_TASK``) for
+    each core gets a fixed number of parts; None leaves a smaller one to Spark. The rows are counted,
+    which reads no data of a Parquet table.
+    """
+    spark = df.sparkSession
+    parts = -(-df.count() // (rows or ROWS_PER_TASK))
+    if parts <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def deal(df: DataFrame, parts: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` into ``parts``, or into as many as Spark finds fit."""
+    return df.repartition(parts, *keys) if parts else df.repartition(*keys)
+
+
+def sort_rows(df: DataFrame, parts: int | None, *order: str | Column) -> DataFrame:
+    """``df`` in the order ``order``, sorted in ``parts`` ranges, or in as many as Spark finds fit."""
+    return df.repartitionByRange(parts, *order).sortWithinPartitions(*order) if parts else df.orderBy(*order)
+
+
 def top_one(df: DataFrame, by_desc: str, *tiebreak_asc: str) -> DataFrame:
     """The row with the largest ``by_desc``, ties broken by ascending ``tiebreak_asc``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.operators import activity, approx, cleaning, delivery, ingredients, orders, planning, pricing
 from ovenbird.operators import ratings as rating_ops
+from ovenbird.operators.relational import parts_for
 from ovenbird.operators.scorecard import runner_scorecard as scorecard
 from ovenbird.plans import ratings as rating_jobs
 from ovenbird.plans import staging
@@ -193,7 +194,8 @@ def order_extra_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_extra_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingredients.order_extra_counts(lines(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir))
+    parts = parts_for(raw_lines(spark, data_dir))
+    return ingredients.order_extra_counts(lines(spark, data_dir), toppings(spark, data_dir), names(spark, data_dir), parts)
 
 
 def ingredient_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
