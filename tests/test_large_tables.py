@@ -14,6 +14,7 @@ from ovenbird.plans import pizza
 CASES = [
     (pizza.order_extra_counts, ingredients.ORDER_EXTRA_COUNTS_SQL),
     (pizza.ingredient_usage_totals, ingredients.INGREDIENT_USAGE_TOTALS_SQL),
+    (pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
 ]
 
 
