@@ -1,7 +1,9 @@
 """Audit of the raw feeds: keys that point to nothing in the table they refer to.
 
 Entries are counted per key before they meet the other table, so a key that a third of all
-rows share reaches the join as one row.
+rows share reaches the join as one row. Runners, products and toppings have few keys, which each
+task counts in its own rows first. Orders have nearly as many keys as rows, so those are dealt by
+key instead, and no task holds more of them when the feeds grow.
 """
 
 from __future__ import annotations
@@ -50,43 +52,63 @@ def _keys(table: DataFrame, name: str, **lists: Column) -> DataFrame:
     return table.select(F.explode(F.concat(*found)).alias("e")).select("e.*").where("key IS NOT NULL")
 
 
+def _one(column: str) -> Column:
+    return F.array(F.col(column))
+
+
 def reference_entries(
     customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame, submissions: DataFrame, sales: DataFrame
 ) -> DataFrame:
-    """(source, target, key): every key that the feeds hold, repeated rows and list entries included."""
-    one = lambda column: F.array(F.col(column))
+    """(source, target, key): every key that the feeds hold but those of orders, repeated rows and
+    list entries included. There are few different ones."""
     lists = {c: id_list(nullify(c)) for c in ("exclusions", "extras")}
-    rated = {"order_id": one("order_id"), "runner_id": one("runner_id"), "order_id__runner_id": F.array(_both("order_id", "runner_id"))}
     tables = [
-        _keys(customer_orders, "customer_orders", pizza_id=one("pizza_id"), **lists),
-        _keys(runner_orders, "runner_orders", order_id=one("order_id"), runner_id=one("runner_id")),
+        _keys(customer_orders, "customer_orders", pizza_id=_one("pizza_id"), **lists),
+        _keys(runner_orders, "runner_orders", runner_id=_one("runner_id")),
         _keys(pizza_recipes, "pizza_recipes", toppings=id_list("toppings")),
-        _keys(submissions, "rating_submissions", **rated),
-        _keys(sales, "diner_sales", product_id=one("product_id")),
+        _keys(submissions, "rating_submissions", runner_id=_one("runner_id")),
+        _keys(sales, "diner_sales", product_id=_one("product_id")),
     ]
     return reduce(DataFrame.union, tables)
 
 
-def known_keys(
-    customer_orders: DataFrame, runner_orders: DataFrame, runners: DataFrame, names: DataFrame, toppings: DataFrame, menu: DataFrame
-) -> DataFrame:
-    """(target, key): the distinct keys that can be referred to."""
-    tables = [
-        ("customer_orders", customer_orders, ["order_id"]),
-        ("runner_orders", runner_orders, ["order_id"]),
-        ("runner_orders", runner_orders, ["order_id", "runner_id"]),
+def order_entries(runner_orders: DataFrame, submissions: DataFrame) -> DataFrame:
+    """(source, target, key): every key of an order that the feeds hold, repeated rows included."""
+    both = F.array(_both("order_id", "runner_id"))
+    rated = _keys(submissions, "rating_submissions", order_id=_one("order_id"), order_id__runner_id=both)
+    return _keys(runner_orders, "runner_orders", order_id=_one("order_id")).union(rated)
+
+
+def _target_keys(*tables: tuple[str, DataFrame, list[str]]) -> DataFrame:
+    return reduce(DataFrame.union, [t.select(F.lit(n).alias("target"), _both(*c).alias("key")) for n, t, c in tables])
+
+
+def known_keys(runners: DataFrame, names: DataFrame, toppings: DataFrame, menu: DataFrame) -> DataFrame:
+    """(target, key): the keys that can be referred to, but those of orders."""
+    return _target_keys(
         ("runners", runners, ["runner_id"]),
         ("pizza_names", names, ["pizza_id"]),
         ("pizza_toppings", toppings, ["topping_id"]),
         ("menu", menu, ["product_id"]),
-    ]
-    return reduce(DataFrame.union, [t.select(F.lit(n).alias("target"), _both(*c).alias("key")) for n, t, c in tables]).distinct()
+    )
+
+
+def known_orders(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """(target, key): the keys of orders that can be referred to, repeated rows included."""
+    return _target_keys(
+        ("customer_orders", customer_orders, ["order_id"]),
+        ("runner_orders", runner_orders, ["order_id"]),
+        ("runner_orders", runner_orders, ["order_id", "runner_id"]),
+    )
 
 
 def checked_keys(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """(source, target, key, entries, known): each key once, and whether its target has it."""
+    """(source, target, key, entries, known): each key once, and whether its target has it.
+
+    If both are dealt by target and key, they are counted and joined as they lie.
+    """
     counted = entries.groupBy("source", "target", "key").agg(F.count(F.lit(1)).alias("entries"))
-    found = counted.join(known.withColumn("known", F.lit(True)), ["target", "key"], "left")
+    found = counted.join(known.distinct().withColumn("known", F.lit(True)), ["target", "key"], "left")
     return found.select("source", "target", "key", "entries", F.coalesce("known", F.lit(False)).alias("known"))
 
 

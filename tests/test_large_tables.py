@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import duck_for
-from ovenbird.operators import ingredients, relational
-from ovenbird.plans import pizza
+from ovenbird.operators import audit, ingredients, relational
+from ovenbird.plans import pizza, reports
 
 CASES = [
     (pizza.order_extra_counts, ingredients.ORDER_EXTRA_COUNTS_SQL),
@@ -37,6 +37,12 @@ def test_parts_are_fixed_and_rows_the_same(spark, sf_dir, small_parts, job, sql)
     assert_same_rows(rows, duck_for(sf_dir), sql)
 
 
+def test_audit_keeps_order_keys_in_small_parts(spark, sf_dir, small_parts):
+    report = reports.reference_audit(spark, sf_dir)
+    assert len(reports.audit_store(spark, sf_dir).read("keys").inputFiles()) > 50
+    assert_same_rows(report, duck_for(sf_dir), audit.REFERENCE_AUDIT_SQL)
+
+
 def test_sorted_parts_are_in_order(spark, sf_dir, small_parts):
     counts = [r["qty"] for r in pizza.order_extra_counts(spark, sf_dir).collect()]
     assert counts == sorted(counts, reverse=True)
