@@ -14,30 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.operators.cleaning import STAGES_CTE
+from ovenbird.operators.relational import parts_for
 
 PERIODS = ("day", "week", "month")
+# Bitmaps that one task combines at a time, on average; each has 4 KB.
+BITMAPS_PER_TASK = 4_000
 
 
 def daily_ids(lines: DataFrame, *ids: str) -> DataFrame:
     """``order_date``, ``kind``, ``bucket``, ``bitmap``: which values of the columns ``ids`` each day has.
 
-    ``kind`` names the column. Each task sets the bits of its own rows first, so a customer with
-    very many lines takes no more than one bit of each task's bitmap. NULL ids are left out.
+    ``kind`` names the column. NULL ids are left out. The ids of a large table are dealt by their
+    bitmap first, as short rows, so that each bitmap is built once and by one task.
     """
     named = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).cast("long").alias("id")) for c in ids])
-    return (
+    found = (
         lines.select(F.to_date("order_time").alias("order_date"), F.inline(named))
         .where(F.col("id").isNotNull())
-        .groupBy("order_date", "kind", F.bitmap_bucket_number("id").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bitmap"))
+        .select("order_date", "kind", F.bitmap_bucket_number("id").alias("bucket"), F.bitmap_bit_position("id").alias("bit"))
     )
+    if parts := parts_for(lines):
+        found = found.repartition(parts, "order_date", "kind", "bucket")
+    return found.groupBy("order_date", "kind", "bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
 
 
 def distinct_per_period(days: DataFrame, *ids: str, periods: Sequence[str] = PERIODS) -> DataFrame:
     """``period``, ``start`` and the number of distinct ``ids`` in it, from :func:`daily_ids` only.
 
-    Weeks start on Monday. A period without any id is left out.
+    Weeks start on Monday. A period without any id is left out. Many bitmaps are dealt by the ids
+    they stand for, so a task combines those of few ids over all days.
     """
+    if parts := parts_for(days, BITMAPS_PER_TASK):
+        days = days.repartition(parts, "kind", "bucket")
     start = lambda p: F.date_trunc(p, F.col("order_date").cast("timestamp_ntz")).cast("date")
     within = F.array(*[F.struct(F.lit(p).alias("period"), start(p).alias("start")) for p in periods])
     counts = (

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import duck_for
-from ovenbird.operators import audit, ingredients, relational
+from ovenbird.operators import activity, audit, ingredients, relational
 from ovenbird.plans import pizza, reports
 
 CASES = [
     (pizza.order_extra_counts, ingredients.ORDER_EXTRA_COUNTS_SQL),
     (pizza.ingredient_usage_totals, ingredients.INGREDIENT_USAGE_TOTALS_SQL),
     (pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
+    (pizza.order_activity, activity.ORDER_ACTIVITY_SQL),
 ]
 
 
 @pytest.fixture
 def small_parts(monkeypatch):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(activity, "BITMAPS_PER_TASK", 20)
 
 
 def test_order_lines_lie_in_parts_of_bounded_size(spark, sf_dir, small_parts):
