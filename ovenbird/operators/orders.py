@@ -26,12 +26,19 @@ from ovenbird.functions.columns import (
     rounded_ratio_half_even,
 )
 from ovenbird.operators.cleaning import STAGES_CTE, round2_sql
-from ovenbird.operators.relational import top_one, with_total
+from ovenbird.operators.relational import parts_for, sort_rows, top_one, with_total
+
+
+def _by_order(runs: DataFrame) -> DataFrame:
+    """Delivery rows to be grouped by order. There are nearly as many orders as rows, so those of a
+    large table are dealt by order first, and no task holds more orders when the table grows."""
+    parts = parts_for(runs)
+    return runs.repartition(parts, "order_id") if parts else runs
 
 
 def not_cancelled_runs_per_order(runs: DataFrame) -> DataFrame:
     """(order_id, runs): number of not-cancelled delivery rows of each order."""
-    return runs.where(is_not_cancelled("cancellation")).groupBy("order_id").agg(F.count(F.lit(1)).alias("runs"))
+    return _by_order(runs).where(is_not_cancelled("cancellation")).groupBy("order_id").agg(F.count(F.lit(1)).alias("runs"))
 
 
 def _delivered_lines(lines: DataFrame, names: DataFrame, runs: DataFrame) -> DataFrame:

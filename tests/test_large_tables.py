@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import duck_for
-from ovenbird.operators import activity, audit, ingredients, relational
+from ovenbird.operators import activity, audit, ingredients, orders, relational
 from ovenbird.plans import pizza, reports
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (pizza.ingredient_usage_totals, ingredients.INGREDIENT_USAGE_TOTALS_SQL),
     (pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
     (pizza.order_activity, activity.ORDER_ACTIVITY_SQL),
+    (pizza.delivered_by_item, orders.DELIVERED_BY_ITEM_SQL),
 ]
 
 
