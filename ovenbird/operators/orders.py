@@ -138,7 +138,7 @@ def daily_order_volume(lines: DataFrame, runs: DataFrame) -> DataFrame:
     per_order = lines.groupBy(F.to_date("order_time").alias("order_date"), "order_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    flags = runs.groupBy("order_id").agg(
+    flags = _by_order(runs).groupBy("order_id").agg(
         F.max(is_completed("cancellation").cast("int")).alias("done"),
         F.max(is_cancelled("cancellation").cast("int")).alias("cancelled"),
     )
