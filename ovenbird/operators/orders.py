@@ -171,12 +171,13 @@ def customer_order_summary(lines: DataFrame, names: DataFrame, runs: DataFrame)
     """One row per customer: orders, lines, delivered and changed lines, mean duration.
 
     Computed in one pass: deduplicated lines meet per-order delivery statistics (not
-    cancelled run count, duration sum and count) and the pizza names once, then a single
-    per-customer aggregation yields every column. The change counts follow
+    cancelled run count, duration sum and count) and the pizza names once. They are added up per
+    order first, where they lie, so a customer's orders are counted without telling them apart
+    again. The change counts follow
     ``customer_change_counts`` (known pizzas, not-cancelled runs) and ``avg_dist`` follows
     ``customer_avg_duration`` (every line, every run, ties to even).
     """
-    per_order = runs.groupBy("order_id").agg(
+    per_order = _by_order(runs).groupBy("order_id").agg(
         F.count_if(is_not_cancelled("cancellation")).alias("k"),
         F.sum("duration_units").alias("dur_sum"),
         F.count("duration").alias("dur_n"),
@@ -184,19 +185,26 @@ def customer_order_summary(lines: DataFrame, names: DataFrame, runs: DataFrame)
     known = names.select("pizza_id", F.lit(True).alias("_known"))
     changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
     delivered = F.when(F.col("_known").isNotNull(), F.coalesce("k", F.lit(0))).otherwise(F.lit(0))
-    agg = (
+    customer_orders = (
         lines.join(per_order, "order_id", "left")
         .join(known, "pizza_id", "left")
-        .groupBy("customer_id")
+        .groupBy("order_id", "customer_id")
         .agg(
-            F.count_distinct("order_id").alias("orders"),
             F.count(F.lit(1)).alias("lines"),
-            F.sum(F.when(changed, delivered).otherwise(0)).cast("long").alias("change_in_pizza"),
-            F.sum(F.when(~changed, delivered).otherwise(0)).cast("long").alias("no_change_in_pizza"),
+            F.sum(F.when(changed, delivered).otherwise(0)).alias("change"),
+            F.sum(F.when(~changed, delivered).otherwise(0)).alias("no_change"),
             F.sum("dur_sum").alias("s"),
             F.sum("dur_n").alias("c"),
         )
     )
+    agg = customer_orders.groupBy("customer_id").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("change").cast("long").alias("change_in_pizza"),
+        F.sum("no_change").cast("long").alias("no_change_in_pizza"),
+        F.sum("s").alias("s"),
+        F.sum("c").alias("c"),
+    )
     return agg.select(
         "customer_id",
         "orders",

@@ -15,6 +15,7 @@ CASES = [
     (pizza.order_extra_counts, ingredients.ORDER_EXTRA_COUNTS_SQL),
     (pizza.ingredient_usage_totals, ingredients.INGREDIENT_USAGE_TOTALS_SQL),
     (pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
+    (pizza.customer_order_summary, orders.CUSTOMER_ORDER_SUMMARY_SQL),
     (pizza.order_activity, activity.ORDER_ACTIVITY_SQL),
     (pizza.daily_order_volume, orders.DAILY_ORDER_VOLUME_SQL),
     (pizza.delivered_by_item, orders.DELIVERED_BY_ITEM_SQL),
