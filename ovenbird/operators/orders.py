@@ -75,14 +75,16 @@ def delivered_by_item(lines: DataFrame, names: DataFrame, runs: DataFrame) -> Da
     )
 
 
-def customer_item_counts(lines: DataFrame, names: DataFrame) -> DataFrame:
-    """Lines per customer and exact pizza name, cancelled orders included."""
-    return (
-        lines.join(names, "pizza_id")
-        .groupBy("customer_id", "pizza_name")
-        .agg(F.count(F.lit(1)).alias("orders_count"))
-        .orderBy(F.asc_nulls_last("customer_id"))
-    )
+def customer_item_counts(lines: DataFrame, names: DataFrame, parts: int | None = None) -> DataFrame:
+    """Lines per customer and exact pizza name, cancelled orders included, sorted by customer.
+
+    With ``parts``, lines are dealt into so many before they are counted, and sorted in so many ranges.
+    """
+    named = lines.join(names, "pizza_id").select("customer_id", "pizza_name")
+    if parts:
+        named = named.repartition(parts, "customer_id", "pizza_name")
+    counts = named.groupBy("customer_id", "pizza_name").agg(F.count(F.lit(1)).alias("orders_count"))
+    return sort_rows(counts, parts, F.asc_nulls_last("customer_id"))
 
 
 def largest_delivery(lines: DataFrame, names: DataFrame, runs: DataFrame) -> DataFrame:

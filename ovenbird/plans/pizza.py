@@ -94,7 +94,8 @@ def delivered_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.customer_item_counts(lines(spark, data_dir), names(spark, data_dir))
+    parts = parts_for(raw_lines(spark, data_dir))
+    return orders.customer_item_counts(lines(spark, data_dir), names(spark, data_dir), parts)
 
 
 def largest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ CASES = [
     (pizza.order_extra_labels, ingredients.ORDER_EXTRA_LABELS_SQL),
     (pizza.customer_order_summary, orders.CUSTOMER_ORDER_SUMMARY_SQL),
     (pizza.order_activity, activity.ORDER_ACTIVITY_SQL),
+    (pizza.customer_item_counts, orders.CUSTOMER_ITEM_COUNTS_SQL),
     (pizza.daily_order_volume, orders.DAILY_ORDER_VOLUME_SQL),
     (pizza.delivered_by_item, orders.DELIVERED_BY_ITEM_SQL),
 ]
@@ -51,3 +52,5 @@ def test_audit_keeps_order_keys_in_small_parts(spark, sf_dir, small_parts):
 def test_sorted_parts_are_in_order(spark, sf_dir, small_parts):
     counts = [r["qty"] for r in pizza.order_extra_counts(spark, sf_dir).collect()]
     assert counts == sorted(counts, reverse=True)
+    customers = [r["customer_id"] for r in pizza.customer_item_counts(spark, sf_dir).collect()]
+    assert customers == sorted(customers)
