streaming_runner_revenue: store sums per micro-batch instead of keeping them as state

Symptom: streaming_runner_revenue spent most of its CPU time on state: it looked up and saved a total for every order and every delivery, and then stored the same totals again in its result log.
Evidence: on 3.7 M order lines and 1.7 M deliveries (0.06 GB), two of its three state stores took about 41 of 99 CPU seconds; they only held sums, which can be added up later.
Fix: the new RunningSums log stores what each micro-batch adds to an order, and the report adds it up while it joins both logs. Only the lines seen so far are still kept as state, to tell repeats. The logs and checkpoints have new names, so a result folder from an earlier version is filled again from the first file of the feeds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1562 -> 803 s, shuffle 2.11 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 7362 -> 4354 s, shuffle 12.71 -> 12.15 GB, spill 1.02 -> 0.00 GB, read 4.54 -> 5.00 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1464 -> 951 s, shuffle 2.17 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -89,6 +89,7 @@ class Changelog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.values = [c for c in schema.fieldNames() if c not in keys]
         self.schema = schema
         self.compact_every = compact_every
 
@@ -126,9 +127,10 @@ class Changelog:
         return self._committed("changes")
 
     def compact(self, upto: int) -> None:
-        self._write_once("snapshots", upto, lambda: self._current(upto).drop("epoch"))
+        self._write_once("snapshots", upto, lambda: self._merged(self._rows(upto)))
 
-    def _current(self, upto: int | None = None) -> DataFrame | None:
+    def _rows(self, upto: int | None = None) -> DataFrame | None:
+        """The newest snapshot and the changes after it, with their ``epoch``."""
         changes = self.history()
         if changes is None:
             return None
@@ -139,15 +141,31 @@ class Changelog:
         if base is not None and (upto is None or base <= upto):
             snapshot = self._committed("snapshots").where(F.col("epoch") == base)
             changes = snapshot.unionByName(changes.where(F.col("epoch") > base))
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        return (
-            changes.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("_v"))
-            .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.epoch").alias("epoch"))
-        )
+        return changes
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        newest = F.max_by(F.struct(*self.values, "epoch"), "epoch").alias("_v")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.values])
+
+    def latest(self) -> DataFrame:
+        rows = self._rows()
+        return self.spark.createDataFrame([], self.schema) if rows is None else self._merged(rows)
+
+
+class RunningSums(Changelog):
+    """Sums per key over all rows of a stream, which keeps no state for them.
+
+    Each micro-batch stores its own sums. ``latest()`` returns rows that add up to the sums so far: a
+    key has one for each micro-batch with rows of it since the newest snapshot, and one from there.
+    """
+
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        super().write_batch(self._merged(batch), epoch_id)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.values])
 
     def latest(self) -> DataFrame:
-        current = self._current()
-        if current is None:
-            return self.spark.createDataFrame([], self.schema)
-        return current.drop("epoch")
+        rows = self._rows()
+        return self.spark.createDataFrame([], self.schema) if rows is None else rows.drop("epoch")

@@ -28,7 +28,7 @@ from ovenbird.operators.relational import with_total
 from ovenbird.sources.schemas import CUSTOMER_ORDERS
 from ovenbird.sources.stages import StageStore, read_parquet_or_none
 from ovenbird.sources.tables import output_dir, read_table
-from ovenbird.streaming.io import Changelog, disk_backed_state, read_stream, run_to_end
+from ovenbird.streaming.io import Changelog, RunningSums, disk_backed_state, read_stream, run_to_end
 from ovenbird.streaming.ratings import StreamedRatings
 
 
@@ -150,26 +150,23 @@ _ORDER_RUNS = StructType(
 def run_runner_revenue(spark: SparkSession, data_dir: str, root: str, trigger=None, max_files=None) -> DataFrame:
     """Revenue per runner while lines and delivery rows stream in any interleaving.
 
-    Two streaming aggregations keep per-order state: the priced amount of each order's
-    modifier rows (over deduplicated lines), and each order's delivery rows with their
-    copy counts. The report joins the two current per-order tables, so a line whose
-    delivery row arrives later moves from the NULL runner to its runner, and orders that
-    never get a delivery row stay under the NULL runner.
+    Two logs take in what each micro-batch adds to an order: the priced amount of its lines'
+    modifier rows (over deduplicated lines), and the copies of its delivery rows. Only the lines
+    seen so far are kept as state. The report joins both logs, so a line whose delivery row
+    arrives later moves from the NULL runner to its runner, and orders that never get a delivery
+    row stay under the NULL runner. An order may have several rows in each log: every amount
+    times every number of copies adds up to the same as their totals would.
     """
     names = read_table(spark, data_dir, "pizza_names")
     lines = deduplicated_lines(read_stream(spark, data_dir, "customer_orders", max_files))
     price = F.when(F.col("pizza_name") == F.lit(PREMIUM_PIZZA), F.lit(PREMIUM_PRICE)).otherwise(F.lit(STANDARD_PRICE))
-    amounts = (
-        lines.join(names, "pizza_id", "left")
-        .groupBy("order_id")
-        .agg(F.sum(price * cleaning.modifier_rows()).cast("long").alias("amount"))
-    )
+    amounts = lines.join(names, "pizza_id", "left").select("order_id", (price * cleaning.modifier_rows()).alias("amount"))
     runs = cleaning.clean_deliveries(read_stream(spark, data_dir, "runner_orders", max_files))
-    order_runs = runs.groupBy("order_id", "runner_id", "cancellation").agg(F.count(F.lit(1)).alias("copies"))
-    amount_log = Changelog(spark, f"{root}/order_amounts", ["order_id"], _ORDER_AMOUNTS)
-    runs_log = Changelog(spark, f"{root}/order_runs", ["order_id", "runner_id", "cancellation"], _ORDER_RUNS)
-    q1 = _start(amounts, amount_log.write_batch, f"{root}/_checkpoint_lines", trigger=trigger)
-    q2 = _start(order_runs, runs_log.write_batch, f"{root}/_checkpoint_runs", trigger=trigger)
+    order_runs = runs.select("order_id", "runner_id", "cancellation", F.lit(1).cast("long").alias("copies"))
+    amount_log = RunningSums(spark, f"{root}/line_amounts", ["order_id"], _ORDER_AMOUNTS)
+    runs_log = RunningSums(spark, f"{root}/delivery_rows", ["order_id", "runner_id", "cancellation"], _ORDER_RUNS)
+    q1 = _start(amounts, amount_log.write_batch, f"{root}/_checkpoint_line_amounts", mode="append", trigger=trigger)
+    q2 = _start(order_runs, runs_log.write_batch, f"{root}/_checkpoint_delivery_rows", mode="append", trigger=trigger)
     run_to_end(q1)
     run_to_end(q2)
     joined = amount_log.latest().join(runs_log.latest(), "order_id", "left").where(is_completed("cancellation"))

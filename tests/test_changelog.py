@@ -1,8 +1,9 @@
 """The streaming changelog: idempotent per micro-batch, and compaction keeps the answer."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ovenbird.streaming.io import Changelog
+from ovenbird.streaming.io import Changelog, RunningSums
 
 SCHEMA = StructType([StructField("k", LongType()), StructField("v", LongType())])
 
@@ -35,3 +36,17 @@ def test_a_stopped_write_is_repeated_in_full(spark, tmp_path):
     log.write_batch(rows, 2)
     assert sorted(map(tuple, log.latest().collect())) == [(1, 1), (2, 2)]
     assert log.history().count() == 2
+
+
+def test_sums_count_each_micro_batch_once(spark, tmp_path):
+    """Keys that come back in a batch or a later one, replays and snapshots all add up, also for a NULL key."""
+    log = RunningSums(spark, str(tmp_path / "log"), ["k"], SCHEMA, compact_every=2)
+    assert log.latest().isEmpty()
+    for epoch in range(4):
+        batch = spark.createDataFrame([(1, 1), (1, 10), (None, epoch), (epoch + 2, 5)], SCHEMA)
+        for _ in range(2):  # the second time is a replay
+            log.write_batch(batch, epoch)
+    sums = log.latest().groupBy("k").agg(F.sum("v").alias("v"), F.count("*").alias("rows"))
+    found = {r.k: (r.v, r.rows) for r in sums.collect()}
+    # The snapshot of epoch 2 has a row per key, and epoch 3 adds one.
+    assert found == {None: (6, 2), 1: (44, 2), 2: (5, 1), 3: (5, 1), 4: (5, 1), 5: (5, 1)}

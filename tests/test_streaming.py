@@ -11,7 +11,7 @@ from compare import normalise
 from ovenbird.operators.planning import late_orders
 from ovenbird.plans import pizza, restaurant
 from ovenbird.plans import ratings as rating_jobs
-from ovenbird.sources.schemas import CUSTOMER_ORDERS, RATING_SUBMISSIONS, RUNNER_ORDERS
+from ovenbird.sources.schemas import CUSTOMER_ORDERS, PIZZA_NAMES, RATING_SUBMISSIONS, RUNNER_ORDERS
 from ovenbird.sources.stages import RatingsTable
 from ovenbird.sources.tables import read_table
 from ovenbird.streaming import jobs
@@ -161,3 +161,22 @@ def test_state_is_kept_on_disk_and_picked_up_again(spark, odd_dir, tmp_path):
     assert all("RocksDBStateStoreProvider" in text for text in started)
     assert list((root / "_checkpoint" / "state").rglob("*.changelog"))
     assert spark.conf.get(provider, None) == before
+
+
+def test_revenue_keeps_state_for_lines_only(spark, tmp_path):
+    """Made-up orders: a repeated line counts once and a repeated delivery twice, in whichever file they come."""
+    noon, feeds, root = dt.datetime(2021, 3, 1, 12), tmp_path / "in", tmp_path / "out"
+    spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")], PIZZA_NAMES).write.parquet(f"{feeds}/pizza_names.parquet")
+
+    def arrive(lines, runs):
+        lines = [(order, 1, pizza, None, extras, noon) for order, pizza, extras in lines]
+        runs = [(order, runner, None, None, None, note) for order, runner, note in runs]
+        for name, rows, schema in (("customer_orders", lines, CUSTOMER_ORDERS), ("runner_orders", runs, RUNNER_ORDERS)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{feeds}/{name}.parquet")
+        return {r.runner_id: r.earnings for r in jobs.run_runner_revenue(spark, str(feeds), str(root)).collect()}
+
+    first = arrive([(1, 1, None), (1, 2, "1, 4"), (2, 1, None), (None, 2, None)], [(1, 7, None), (3, 8, None), (None, 9, None)])
+    assert first == {7: "$32", None: "$22"}
+    later = arrive([(1, 1, ""), (1, 2, None), (3, None, None), (4, 1, None)], [(1, 7, "null"), (2, 7, "Customer Cancellation"), (4, None, "")])
+    assert later == {7: "$84", 8: "$10", None: "$22"}
+    assert [p.name for p in root.glob("*/state/*")] == ["0"]
