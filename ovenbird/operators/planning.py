hourly_runner_demand: count deliveries and runners in one pass over each hour

Symptom: hourly_runner_demand shuffled 258 MB for 1.7 M deliveries, far more than it reads.
Evidence: the plan had 8 exchanges. Deliveries and runners took separate ways, each with its own rows for the start and end of every delivery, and a runner's overlapping deliveries were first made distinct and then grouped into stretches.
Fix: one window per runner and hour finds from when on a delivery is the only reason to count its runner, so both counts change in the same rows. Times are kept from the full hour on, which makes shorter rows. What happens at the same moment is still added up before an hour is put in order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 686 -> 496 s, shuffle 2.42 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 2859 -> 2179 s, shuffle 12.69 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 65 -> 58 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 675 -> 567 s, shuffle 2.33 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -18,11 +18,22 @@ LEARN_UNTIL = dt.datetime(2021, 10, 1)
 MINUTES_UNKNOWN = 30.0
 
 
-def _moments(presence: DataFrame, kind: str) -> DataFrame:
-    """(hour, kind, at, change): by how many ``presence`` (hour, start, end) grows or shrinks at each moment."""
-    changes = F.array(*[F.struct(F.col(c).alias("at"), F.lit(by).alias("change")) for c, by in (("start", 1), ("end", -1))])
-    moments = presence.select("hour", F.lit(kind).alias("kind"), F.inline(changes))
-    return moments.groupBy("hour", "kind", "at").agg(F.sum("change").alias("change"))
+def _moments(presence: DataFrame) -> DataFrame:
+    """(hour, at, deliveries, runners): by how many each of the two grows or shrinks at each moment.
+
+    ``presence`` has the ``start`` and ``end`` of deliveries, and ``alone``, from when on a delivery is
+    the only reason to count its runner. That may be its start, or never if it is not before the end.
+    """
+    start, alone, end = F.col("start"), F.col("alone"), F.col("end")
+    change = lambda at, deliveries, runners: F.struct(at.alias("at"), deliveries.alias("deliveries"), runners.alias("runners"))
+    counts = lambda when: F.when(when, 1).otherwise(0)
+    changes = F.array(
+        change(start, F.lit(1), counts(alone == start)),
+        change(end, F.lit(-1), -counts(alone < end)),
+        F.when((alone > start) & (alone < end), change(alone, F.lit(0), F.lit(1))),
+    )
+    moments = presence.select("hour", F.inline(F.array_compact(changes)))
+    return moments.groupBy("hour", "at").agg(F.sum("deliveries").alias("deliveries"), F.sum("runners").alias("runners"))
 
 
 def hourly_runner_demand(runs: DataFrame) -> DataFrame:
@@ -33,39 +44,31 @@ def hourly_runner_demand(runs: DataFrame) -> DataFrame:
 
     Deliveries are cut at full hours, so each hour is counted by itself. What happens at the same
     moment is added up before an hour is put in order, which leaves no more rows than it has different
-    moments. A runner's overlapping deliveries are joined to one stretch first.
+    moments. Of a runner's overlapping deliveries, each counts the runner only after the earlier ones end.
     """
     start = wait_micros("pickup_time", _time(_EPOCH))
     lasts = F.call_function("div", F.col("duration_units") * F.lit(60_000_000), measured(1))
     trips = (
         runs.where(F.col("pickup_time").isNotNull() & F.col("duration_units").isNotNull())
-        .select("order_id", "runner_id", start.alias("start"), (start + lasts).alias("end"))
+        .select("order_id", "runner_id", start.alias("start"), lasts.alias("lasts"))
         .distinct()
+        .select("runner_id", "start", (F.col("start") + F.col("lasts")).alias("end"))
         .where(F.col("end") > F.col("start"))
     )
     hour = lambda at: F.floor(at / F.lit(_HOUR_MICROS))
     hours = F.explode(F.sequence(hour(F.col("start")), hour(F.col("end") - 1))).alias("hour")
+    since_full_hour = lambda at: F.col(at) - F.col("hour") * _HOUR_MICROS
     within = trips.select("runner_id", "start", "end", hours).select(
         "hour",
         "runner_id",
-        F.greatest("start", F.col("hour") * _HOUR_MICROS).alias("start"),
-        F.least("end", (F.col("hour") + 1) * _HOUR_MICROS).alias("end"),
-    )
-    own = Window.partitionBy("hour", "runner_id").orderBy("start", "end")
-    busy_until = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    stretch = F.count_if(F.col("free")).over(own.rowsBetween(Window.unboundedPreceding, 0))
-    stretches = (
-        within.distinct()
-        .withColumn("free", busy_until.isNull() | (F.col("start") > busy_until))
-        .withColumn("stretch", stretch)
-        .groupBy("hour", "runner_id", "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        F.greatest(since_full_hour("start"), F.lit(0)).alias("start"),
+        F.least(since_full_hour("end"), F.lit(_HOUR_MICROS)).alias("end"),
     )
-    moments = _moments(within, "deliveries").union(_moments(stretches, "runners"))
-    in_time = Window.partitionBy("hour", "kind").orderBy("at")
-    counted = moments.withColumn("n", F.sum("change").over(in_time))
-    peak = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("n"))).alias(f"peak_{kind}")
-    peaks = counted.groupBy("hour").agg(peak("deliveries"), peak("runners"))
+    earlier = Window.partitionBy("hour", "runner_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    moments = _moments(within.withColumn("alone", F.greatest("start", F.max("end").over(earlier))))
+    in_time = Window.partitionBy("hour").orderBy("at")
+    counted = moments.select("hour", *[F.sum(c).over(in_time).alias(c) for c in ("deliveries", "runners")])
+    peaks = counted.groupBy("hour").agg(*[F.max(c).alias(f"peak_{c}") for c in ("deliveries", "runners")])
     return peaks.select(F.timestamp_add("HOUR", "hour", _time(_EPOCH)).alias("hour_start"), "peak_deliveries", "peak_runners")
 
 

@@ -32,6 +32,21 @@ def test_demand_counts_runners_once_and_leaves_out_the_end(spark):
     assert got == [(dt.datetime(2021, 3, 14, 1), 2, 1), (dt.datetime(2021, 3, 14, 2), 2, 1)]
 
 
+def test_demand_joins_overlapping_deliveries_of_a_runner(spark):
+    at = lambda order, runner, minute, lasts: (order, runner, f"2021-03-14 05:{minute:02}:00", "1", str(lasts), None)
+    runs = made_runs(spark, [
+        at(1, 7, 0, 20), at(2, 7, 5, 5), at(3, 7, 5, 5),  # two within the first one
+        at(4, 7, 15, 10),  # goes on after it
+        at(5, 7, 25, 5),  # starts as that one ends
+        at(6, None, 16, 12), at(7, None, 26, 4), at(None, 8, 27, 1),
+        at(8, 9, 40, 0),
+    ])
+    demand = planning.hourly_runner_demand(runs)
+    # Repeats, a runner's hour, the changes of a moment and an hour are each brought together once.
+    assert demand._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    assert list(map(tuple, demand.collect())) == [(dt.datetime(2021, 3, 14, 5), 4, 3)]
+
+
 def test_estimates_beat_the_median_and_ignore_later_durations(spark, sf_dir):
     estimates = pizza.delivery_time_estimates(spark, sf_dir)
     store = StageStore(spark, output_dir(spark, "delivery_time_estimates", sf_dir))
