@@ -38,10 +38,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-# State on the executors' disks; each micro-batch saves its changes only.
+# State on the executors' disks; each micro-batch saves its changes only. Counting the stored rows for
+# the progress reports would look up every key once more as it is saved.
 _DISK_STATE = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,7 +53,8 @@ def disk_backed_state(spark: SparkSession) -> Iterator[None]:
 
     A query takes the session's settings over when it starts, and the session gets its own back
     afterwards. A state store that the session names itself is left as it is, and so is the one
-    that a query's checkpoint was made with.
+    that a query's checkpoint was made with. Progress reports give no total of the state's rows
+    (``numRowsTotal``) unless the session names RocksDB itself.
     """
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     before = {key: spark.conf.get(key, None) for key in _DISK_STATE}

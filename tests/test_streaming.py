@@ -14,7 +14,7 @@ from ovenbird.plans import ratings as rating_jobs
 from ovenbird.sources.schemas import CUSTOMER_ORDERS, PIZZA_NAMES, RATING_SUBMISSIONS, RUNNER_ORDERS
 from ovenbird.sources.stages import RatingsTable
 from ovenbird.sources.tables import read_table
-from ovenbird.streaming import jobs
+from ovenbird.streaming import io, jobs
 from ovenbird.streaming.ratings import StreamedRatings
 
 STREAMED = {"customer_orders": "order_time", "runner_orders": "order_id", "diner_sales": "order_date",
@@ -180,3 +180,22 @@ def test_revenue_keeps_state_for_lines_only(spark, tmp_path):
     later = arrive([(1, 1, ""), (1, 2, None), (3, None, None), (4, 1, None)], [(1, 7, "null"), (2, 7, "Customer Cancellation"), (4, None, "")])
     assert later == {7: "$84", 8: "$10", None: "$22"}
     assert [p.name for p in root.glob("*/state/*")] == ["0"]
+
+
+def test_state_with_counted_rows_goes_on_uncounted(spark, tmp_path, monkeypatch):
+    """Made-up lines: the second file repeats two of the first one's, and brings one late."""
+    feed, root = str(tmp_path / "in"), str(tmp_path / "out")
+    at = lambda order, hour: (order, 1, 1, None, None, dt.datetime(2021, 3, 1, hour))
+    started, start = [], jobs._start
+    monkeypatch.setattr(jobs, "_start", lambda *a, **b: started.append(start(*a, **b)) or started[-1])
+
+    def arrive(*lines):
+        spark.createDataFrame(lines, CUSTOMER_ORDERS).coalesce(1).write.mode("append").parquet(f"{feed}/customer_orders.parquet")
+        return [(r.hr, r.orders) for r in jobs.run_hourly_volume(spark, feed, root).collect()]
+
+    with monkeypatch.context() as earlier:
+        earlier.setitem(io._DISK_STATE, "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+        assert arrive(at(1, 12), at(2, 12), at(None, 13)) == [(12, 2), (13, 1)]
+    assert arrive(at(1, 12), at(None, 13), at(3, 11)) == [(11, 1), (12, 2), (13, 1)]
+    kept = [max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) for query in started]
+    assert kept == [3, 0]
